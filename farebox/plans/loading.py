@@ -106,7 +106,10 @@ def ingest_new_files(spark: SparkSession, source: DataFrame, table_path: str) ->
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
-    """The committed rows of an ingested table (runs listed in its log)."""
+    """The committed rows of an ingested table (runs listed in its log).
+
+    The run list has one entry per ingest run, so it stays small.
+    """
     try:
         committed = spark.read.parquet(f"{table_path}/_loaded")
     except AnalysisException:
@@ -117,8 +120,11 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
                                     ("pickup_datetime", "timestamp_ntz"),
                                     ("tolls_amount", "decimal(10,2)"),
                                     ("total_amount", "decimal(10,2)")]))
-    data = spark.read.option("basePath", f"{table_path}/data").parquet(f"{table_path}/data")
-    return (data.join(committed, ["src_file", "run"], "left_semi").select(*INGEST_COLUMNS))
+    # Only folders of committed runs are read; a stopped run's folder is never listed.
+    runs = sorted(r[0] for r in committed.select("run").distinct().collect())
+    data = (spark.read.option("basePath", f"{table_path}/data")
+            .parquet(*[f"{table_path}/data/run={run}" for run in runs]))
+    return data.join(committed, ["src_file", "run"], "left_semi").select(*INGEST_COLUMNS)
 
 
 def incremental_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
