@@ -75,13 +75,21 @@ def driver_key_sums(trips: DataFrame, fares: DataFrame, x: str = "trip_time_in_s
 
 def unmatched_lines(trips: DataFrame, fares: DataFrame,
                     keys: Sequence[str] = TRIP_KEY) -> DataFrame:
-    """Lines of either side with no line of equal key on the other side."""
+    """Lines of either side with no line of equal key on the other side.
+
+    A line with a null key part matches nothing, so it is unmatched without
+    a join; keeping those lines out of the anti-joins also keeps a common
+    null key from landing in one task.
+    """
     cols = ["src_file", "line_no", *keys]
-    t = trips.select(*cols)
-    f = fares.select(*cols)
-    return (t.join(f.select(*keys), list(keys), "left_anti").withColumn("side", F.lit("trip"))
-            .unionByName(f.join(t.select(*keys), list(keys), "left_anti")
-                         .withColumn("side", F.lit("fare")))
+    full = _all_not_null(keys)
+
+    def side(name: str, this: DataFrame, other: DataFrame) -> DataFrame:
+        this = this.select(*cols)
+        keyed = this.where(full).join(other.where(full).select(*keys), list(keys), "left_anti")
+        return keyed.unionByName(this.where(~full)).withColumn("side", F.lit(name))
+
+    return (side("trip", trips, fares).unionByName(side("fare", fares, trips))
             .select("side", *cols))
 
 

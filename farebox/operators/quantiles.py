@@ -144,11 +144,13 @@ def sorted_values(freqs: DataFrame, k: int, value: str = "value", freq: str = "f
 
 
 def approx_deciles(df: DataFrame, value: str, by: Sequence[str] = (), parts: int = 10,
-                   accuracy: int = 100000, out: str = "value") -> DataFrame:
+                   accuracy: int = 10000, out: str = "value") -> DataFrame:
     """Deciles in one bounded-memory pass (Greenwald-Khanna sketch).
 
     Interior deciles have rank error at most ``n / accuracy``; deciles 0 and
-    ``parts`` are the exact minimum and maximum.
+    ``parts`` are the exact minimum and maximum.  The sketch keeps about
+    ``accuracy`` entries per task whatever n is, so partial sketches stay
+    small to merge.
     """
     probs = [d / parts for d in range(1, parts)]
     kept = df.where(F.col(value).isNotNull())

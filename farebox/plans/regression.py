@@ -16,6 +16,7 @@ from farebox.operators.regression import (
     regression_terms, sufficient_stats,
 )
 from farebox.operators.regression import regression_terms_long as tagged_terms
+from farebox.operators.regression import hc0_standard_errors
 from farebox.operators.regression import ols_two_predictors as two_predictor_fit
 from farebox.plans.common import PAIR_ID, joined_pairs, output_folder, regression_pairs
 from farebox.schemas import TRIP_DATA_LINES, TRIP_FARE_LINES, TRIP_KEY, check_schema
@@ -268,3 +269,11 @@ def fixed_schedule_descent_fit(spark: SparkSession, tables_dir: str) -> DataFram
     w, b, done = descent_schedule(stats)
     return spark.createDataFrame([("slope", w, done), ("intercept", b, done)],
                                  "term string, estimate double, iterations int")
+
+
+def ols_hc0_standard_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heteroscedasticity-consistent (HC0) standard errors of the joined-trip line.
+
+    The analytic counterpart of the bootstrap: ``term, estimate, se``.
+    """
+    return hc0_standard_errors(regression_pairs(spark, tables_dir), "x", "y")

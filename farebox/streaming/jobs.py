@@ -105,7 +105,11 @@ def _pair_stream(spark: SparkSession, source: str, max_files: int | None) -> Dat
              .select(*TRIP_KEY, "tolls_amount", "total_amount",
                      F.col("src_file").alias("fare_src_file"),
                      F.col("line_no").alias("fare_line_no")))
-    return trips.join(fares, TRIP_KEY, "inner").select(*JOIN_COLUMNS)
+    # A null key part matches nothing: such lines never enter the join state.
+    keyed = F.lit(True)
+    for k in TRIP_KEY:
+        keyed = keyed & F.col(k).isNotNull()
+    return trips.where(keyed).join(fares.where(keyed), TRIP_KEY, "inner").select(*JOIN_COLUMNS)
 
 
 def stream_trip_fare_join(spark: SparkSession, source: str, out: str,
