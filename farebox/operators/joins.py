@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.schemas import DRIVER_KEY, TRIP_KEY
+from farebox.schemas import DRIVER_KEY, LINE_ID, TRIP_KEY
 
 
 def _side(df: DataFrame, prefix: str, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
@@ -24,26 +24,39 @@ def _side(df: DataFrame, prefix: str, keys: Sequence[str], cols: Sequence[str])
 
 
 def join_trip_fare(trips: DataFrame, fares: DataFrame, trip_cols: Sequence[str] = (),
-                   fare_cols: Sequence[str] = (), keys: Sequence[str] = TRIP_KEY) -> DataFrame:
+                   fare_cols: Sequence[str] = (), keys: Sequence[str] = TRIP_KEY,
+                   distinct: bool = True) -> DataFrame:
     """Inner equi-join of trip lines and fare lines on ``keys``.
 
-    ``trips`` and ``fares`` must already hold distinct lines.  Each pair is
-    identified by ``trip_src_file, trip_line_no, fare_src_file, fare_line_no``;
-    a key on a trip lines and b fare lines gives a*b rows.
+    Each pair is identified by ``trip_src_file, trip_line_no, fare_src_file,
+    fare_line_no``; a key on a trip lines and b fare lines gives a*b rows.
+
+    With ``distinct`` the inputs may hold copies of a line; copies are removed
+    by line id first, with partial de-duplication in every task before the
+    shuffle, so even a line repeated very many times costs one row per task.
+    Lines with a null key part never match and are dropped before any shuffle.
     """
-    left = _side(trips.where(_all_not_null(keys)), "trip", keys, trip_cols)
-    right = _side(fares.where(_all_not_null(keys)), "fare", keys, fare_cols)
-    return left.join(right, list(keys), "inner")
+    def side(df: DataFrame, prefix: str, cols: Sequence[str]) -> DataFrame:
+        kept = df.where(_all_not_null(keys)).select(*keys, *cols, *LINE_ID)
+        if distinct:
+            kept = kept.dropDuplicates(LINE_ID)
+        return _side(kept, prefix, keys, cols)
+
+    return side(trips, "trip", trip_cols).join(side(fares, "fare", fare_cols), list(keys), "inner")
 
 
 def join_driver_keys(trips: DataFrame, fares: DataFrame, trip_cols: Sequence[str] = (),
                      fare_cols: Sequence[str] = ()) -> DataFrame:
     """Every trip-fare pair sharing medallion, driver and vendor (pickup time ignored).
 
-    The output is quadratic in lines per key; when only sums are wanted use
-    :func:`driver_key_sums`, which never forms the pairs.
+    ``trips`` and ``fares`` must hold distinct lines.  One driver-cab key can
+    hold a large share of all lines, so copies are removed by line id before
+    this join (evenly spread), and the join's own shuffle is left for adaptive
+    execution to split when a key is skewed.  The output is quadratic in lines
+    per key; when only sums are wanted use :func:`driver_key_sums`, which never
+    forms the pairs.
     """
-    return join_trip_fare(trips, fares, trip_cols, fare_cols, keys=DRIVER_KEY)
+    return join_trip_fare(trips, fares, trip_cols, fare_cols, keys=DRIVER_KEY, distinct=False)
 
 
 def driver_key_sums(trips: DataFrame, fares: DataFrame, x: str = "trip_time_in_secs",

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from farebox.functions import net_fare
 from farebox.operators.joins import join_trip_fare
-from farebox.sources.tables import fare_lines_typed, trip_lines
+from farebox.sources.tables import read_table
 from farebox.session import job_folder
 
 #: The four source-line columns that identify a joined pair.
@@ -19,8 +19,8 @@ def joined_pairs(spark: SparkSession, tables_dir: str,
                  trip_cols: tuple[str, ...] = ("trip_time_in_secs",),
                  fare_cols: tuple[str, ...] = ("tolls_amount", "total_amount")) -> DataFrame:
     """Distinct trip lines inner-joined to distinct fare lines on the trip key."""
-    return join_trip_fare(trip_lines(spark, tables_dir), fare_lines_typed(spark, tables_dir),
-                          trip_cols, fare_cols)
+    return join_trip_fare(read_table(spark, tables_dir, "trip_data"),
+                          read_table(spark, tables_dir, "trip_fare"), trip_cols, fare_cols)
 
 
 def regression_pairs(spark: SparkSession, tables_dir: str,

@@ -29,7 +29,7 @@ from farebox.sources.tables import fare_lines_typed, read_table, trip_lines, wit
 def trip_fare_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips joined to fares on the four-part key, with the fields the analyses use."""
     pairs = join_trip_fare(
-        trip_lines(spark, tables_dir), fare_lines_typed(spark, tables_dir),
+        read_table(spark, tables_dir, "trip_data"), read_table(spark, tables_dir, "trip_fare"),
         ["trip_time_in_secs", "trip_distance"],
         ["payment_type", "fare_amount", "surcharge", "tip_amount", "tolls_amount",
          "total_amount"])
