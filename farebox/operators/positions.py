@@ -112,3 +112,32 @@ def keys_differ(prefix_a: str = "trip_", prefix_b: str = "fare_",
 
 def trip_file_of_pair(pair: Column) -> Column:
     return F.regexp_replace(pair, "trip_([0-9]+[^/_]*)$", "trip_data_$1")
+
+
+def number_lines_in_file_order(scanned: DataFrame, saved_path: str) -> DataFrame:
+    """Add ``line_no`` (1-based data line in its file) to rows of a delimited-file scan.
+
+    Text scans carry no line numbers, and a DataFrame has no order, so the
+    position comes from the scan itself: each input split reads one byte range
+    of one file, in order, and ``monotonically_increasing_id`` numbers rows
+    within a split in read order.  The ids are fixed by saving the scan (so a
+    recomputed task cannot renumber), then per (file, split start) the row
+    count and first id give, with a running sum over splits of a file, the
+    line number ``offset + id - first_id + 1``.  Blank lines get no number.
+    Returns the saved rows with ``src_file`` (the full file path) and ``line_no``.
+    """
+    from farebox.sources.sinks import save_intermediate
+
+    tagged = scanned.select("*", F.col("_metadata.file_path").alias("_path"),
+                            F.col("_metadata.file_block_start").alias("_split"),
+                            F.monotonically_increasing_id().alias("_id"))
+    saved = save_intermediate(tagged, saved_path)
+    splits = saved.groupBy("_path", "_split").agg(F.count(F.lit(1)).alias("_n"),
+                                                  F.min("_id").alias("_first"))
+    order = Window.partitionBy("_path").orderBy("_split").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    splits = splits.withColumn("_offset", F.sum("_n").over(order) - F.col("_n"))
+    return (saved.join(splits, ["_path", "_split"])
+            .withColumn("line_no", F.col("_offset") + F.col("_id") - F.col("_first") + F.lit(1))
+            .withColumn("src_file", F.col("_path"))
+            .drop("_path", "_split", "_id", "_n", "_first", "_offset"))
