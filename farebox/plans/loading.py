@@ -20,8 +20,8 @@ def load_trip_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Both schemas are checked before writing; copies of a line load once;
     nothing else is filtered.  Each table gets ``file_month`` and is stored
-    partitioned by it.  Returns the loaded fare table.  The rows loaded per
-    file are in :func:`load_report`.
+    partitioned by it.  Returns the loaded fare table; the rows loaded per
+    file (:func:`load_report`) are saved next to the tables.
     """
     base = output_folder(spark, "load_trip_tables", tables_dir)
     trips = read_table(spark, tables_dir, "trip_data")
@@ -32,6 +32,7 @@ def load_trip_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
                partition_by=["file_month"])
     loaded = load_table(with_file_month(distinct_lines(fares)), "trip_fare",
                         f"{base}/trip_fare", partition_by=["file_month"])
+    load_report(spark).write.mode("overwrite").parquet(f"{base}/report")
     columns = [f.name for f in TRIP_FARE_FIELDS] + ["src_file", "line_no", "file_month"]
     return loaded.select(*columns)
 
