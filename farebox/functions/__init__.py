@@ -3,6 +3,7 @@
 from farebox.functions.columns import (
     ascii_trim,
     decimal_key,
+    field_at,
     fields_of,
     file_month,
     is_plain_decimal,
@@ -14,6 +15,6 @@ from farebox.functions.columns import (
 )
 
 __all__ = [
-    "ascii_trim", "decimal_key", "fields_of", "file_month", "is_plain_decimal",
+    "ascii_trim", "decimal_key", "field_at", "fields_of", "file_month", "is_plain_decimal",
     "net_fare", "pair_of", "parse_money", "strip_trailing_cr", "uniform01",
 ]

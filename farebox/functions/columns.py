@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
-_ASCII_WS = r"[ \t\n\x0B\f\r]"
+#: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
+ASCII_WHITESPACE = " \t\n\x0b\f\r"
 
 #: A plain decimal: optional sign, one to eight digits, optional point and at
 #: most two fraction digits.  Anything else (exponents, ``nan``, ``\N``,
@@ -41,17 +41,28 @@ def pair_of(src_file: str | Column = "src_file") -> Column:
 
 
 def strip_trailing_cr(line: str | Column) -> Column:
-    return F.regexp_replace(col_of(line), "\r+$", "")
+    """Remove every carriage return at the end of a line."""
+    return F.rtrim(col_of(line), F.lit("\r"))
 
 
 def ascii_trim(text: str | Column) -> Column:
     """Trim ASCII white space (unlike ``trim``, this also removes tabs and CRs)."""
-    return F.regexp_replace(col_of(text), f"^{_ASCII_WS}+|{_ASCII_WS}+$", "")
+    return F.btrim(col_of(text), F.lit(ASCII_WHITESPACE))
 
 
 def fields_of(line: str | Column, sep: str = ",") -> Column:
-    """Split a line on ``sep`` (a regex), trimming each field; empty fields are kept."""
-    return F.transform(F.split(col_of(line), sep, -1), ascii_trim)
+    """Split a line on ``sep`` (a regex) after removing trailing CRs; empty fields are kept.
+
+    Fields are left untrimmed: pick them with :func:`field_at`, which trims
+    only the fields used (a per-field lambda over the whole array would leave
+    whole-stage code generation).
+    """
+    return F.split(strip_trailing_cr(line), sep, -1)
+
+
+def field_at(fields: str | Column, pos: int) -> Column:
+    """Field ``pos`` (1-based; negative counts from the back), trimmed; null outside the line."""
+    return ascii_trim(F.try_element_at(col_of(fields), F.lit(pos)))
 
 
 def is_plain_decimal(text: str | Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions import (
-    ascii_trim, fields_of, is_plain_decimal, parse_money, strip_trailing_cr,
+    ascii_trim, field_at, fields_of, is_plain_decimal, parse_money, strip_trailing_cr,
 )
 from farebox.functions.columns import RECORD_NUMBER
 from farebox.schemas import TRIP_FARE_FIELDS
@@ -27,8 +27,8 @@ NULL_TOKEN = r"\N"
 
 def split_line(lines: DataFrame, line: str = "line", sep: str = ",",
                out: str = "_fields") -> DataFrame:
-    """Strip trailing CRs, split on ``sep`` (a regex) and trim each field."""
-    return lines.withColumn(out, fields_of(strip_trailing_cr(F.col(line)), sep))
+    """Strip trailing CRs and split on ``sep`` (a regex); fields are trimmed when picked."""
+    return lines.withColumn(out, fields_of(F.col(line), sep))
 
 
 def pick_fields(lines: DataFrame, positions: dict[str, int], line: str = "line",
@@ -38,8 +38,7 @@ def pick_fields(lines: DataFrame, positions: dict[str, int], line: str = "line",
     ``n_fields``.
     """
     split = split_line(lines, line, sep)
-    picked = [F.try_element_at(F.col("_fields"), F.lit(p)).alias(name)
-              for name, p in positions.items()]
+    picked = [field_at("_fields", p).alias(name) for name, p in positions.items()]
     return split.select(*[c for c in lines.columns if c != line],
                         F.size("_fields").cast(T.IntegerType()).alias("n_fields"), *picked)
 
@@ -56,8 +55,8 @@ def net_fare_from_lines(lines: DataFrame, on_error: str = "drop", line: str = "l
         raise ValueError(f"unknown on_error {on_error!r}")
     split = split_line(lines, line)
     n = F.size("_fields")
-    total_txt = F.when(n >= 1, F.try_element_at("_fields", F.lit(-1)))
-    tolls_txt = F.when(n >= 2, F.try_element_at("_fields", F.lit(-2)))
+    total_txt = F.when(n >= 1, field_at("_fields", -1))
+    tolls_txt = F.when(n >= 2, field_at("_fields", -2))
     total, tolls = parse_money(total_txt), parse_money(tolls_txt)
     dtype = T.DecimalType(12, 2)
     if on_error == "zero":
@@ -88,9 +87,8 @@ def classify_fare_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     kept as trimmed text.
     """
     text = F.regexp_replace(strip_trailing_cr(F.col(line)), "^\ufeff", "")
-    fields = F.transform(F.split(text, ",", -1), ascii_trim)
-    staged = lines.withColumn("_f", fields)
-    f = [F.try_element_at(F.col("_f"), F.lit(i + 1)) for i in range(len(FARE_FIELDS))]
+    staged = lines.withColumn("_f", F.split(text, ",", -1))
+    f = [field_at("_f", i + 1) for i in range(len(FARE_FIELDS))]
     pickup_txt = f[3]
     pickup = F.when(pickup_txt.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
                     pickup_txt.try_cast(T.TimestampNTZType()))

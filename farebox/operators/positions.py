@@ -110,10 +110,6 @@ def keys_differ(prefix_a: str = "trip_", prefix_b: str = "fare_",
     return F.when(same, 0).otherwise(1).cast(T.IntegerType())
 
 
-def trip_file_of_pair(pair: Column) -> Column:
-    return F.regexp_replace(pair, "trip_([0-9]+[^/_]*)$", "trip_data_$1")
-
-
 def number_lines_in_file_order(scanned: DataFrame, saved_path: str) -> DataFrame:
     """Add ``line_no`` (1-based data line in its file) to rows of a delimited-file scan.
 
