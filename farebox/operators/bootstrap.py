@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.operators.ranking import sample_per_group
+from farebox.functions import uniform01
 from farebox.operators.regression import ols_from_sums, weighted_stats
 
 TERMS = ["slope", "intercept"]
@@ -39,15 +39,34 @@ def bag_size(n: int, gamma: float = 0.6) -> int:
 
 
 def subsamples(population: DataFrame, id_cols: Sequence[str], m: int, bags: int = 10,
-               seed: int = 0) -> DataFrame:
-    """``bag, slot, <ids>, <other columns>``: m distinct rows per bag, bags independent."""
+               seed: int = 0, n: int | None = None, prefilter: bool = True) -> DataFrame:
+    """``bag, slot, <ids>, <other columns>``: m distinct rows per bag, bags independent.
+
+    Every (bag, row) gets u = a hash of (seed, bag, ids); each bag takes its m
+    rows of smallest u, numbered 1..m by ``slot``.  Knowing n, only rows with
+    ``u < (m + 6*sqrt(m) + 20) / n`` are ranked, about m per bag, in a single
+    pass; a bag keeps fewer than m such rows with probability below 1e-8, and
+    :func:`short_bags` finds it, after which ``prefilter=False`` ranks all rows.
+    """
     exploded = population.withColumn("bag", F.explode(F.sequence(F.lit(1), F.lit(bags))))
-    drawn = sample_per_group(exploded, ["bag"], id_cols, m, seed, out="slot")
+    hashed = exploded.withColumn(
+        "_u", uniform01(F.lit(seed), F.col("bag"), *[F.col(c) for c in id_cols]))
+    if prefilter and n:
+        threshold = min(1.0, (m + 6.0 * math.sqrt(m) + 20.0) / n)
+        hashed = hashed.where(F.col("_u") < F.lit(threshold))
+    order = Window.partitionBy("bag").orderBy("_u", *id_cols)
+    drawn = hashed.withColumn("slot", F.row_number().over(order)).where(F.col("slot") <= m)
     return drawn.select(F.col("bag").cast(T.IntegerType()),
                         F.col("slot").cast(T.IntegerType()),
                         *[c for c in population.columns])
 
 
+def short_bags(samples: DataFrame, m: int, bags: int = 10) -> bool:
+    """True when some bag holds fewer than m rows (the pre-filter kept too few)."""
+    full = samples.groupBy("bag").count().where(F.col("count") == m).count()
+    return full < bags
+
+
 _CHUNK_SCHEMA = "rep int, chunk int, first_slot int, size int, total long"
 _WEIGHT_SCHEMA = "rep int, slot int, w long"
 
@@ -105,10 +124,15 @@ def resample_weights(spark: SparkSession, n: int, m: int, bags: int = 10, reps:
         raise ValueError(f"unknown weight method {method!r}")
     total_reps = bags * reps
     parallel = max(1, min(total_reps, spark.sparkContext.defaultParallelism * 2))
-    plan = (spark.range(1, total_reps + 1, numPartitions=parallel)
-            .select(F.col("id").cast(T.IntegerType()).alias("rep"))
-            .mapInPandas(_chunk_totals(n, m, chunk, seed, method), _CHUNK_SCHEMA))
+    reps_df = (spark.range(1, total_reps + 1, numPartitions=parallel)
+               .select(F.col("id").cast(T.IntegerType()).alias("rep")))
     n_chunks = max(1, math.ceil(m / chunk))
+    if n_chunks == 1:
+        # One chunk holds every slot: its total is n, no first draw needed.
+        plan = reps_df.select("rep", F.lit(0).alias("chunk"), F.lit(1).alias("first_slot"),
+                              F.lit(m).alias("size"), F.lit(n).cast(T.LongType()).alias("total"))
+    else:
+        plan = reps_df.mapInPandas(_chunk_totals(n, m, chunk, seed, method), _CHUNK_SCHEMA)
     tasks = max(1, min(total_reps * n_chunks, spark.sparkContext.defaultParallelism * 4))
     weights = (plan.repartition(tasks, "rep", "chunk")
                .mapInPandas(_chunk_weights(n, m, seed, method), _WEIGHT_SCHEMA))

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from farebox.operators import bootstrap as blb
 from farebox.operators.regression import ols_fit
 from farebox.plans.common import PAIR_ID, output_folder, regression_pairs
-from farebox.sources.sinks import saved_or_compute
+from farebox.sources.sinks import save_intermediate, saved_or_compute
 
 BAGS = 10
 REPS = 100
@@ -48,9 +48,15 @@ class LittleBootstrap:
         return blb.bag_size(self.n, self.gamma)
 
     def subsamples(self) -> DataFrame:
-        return saved_or_compute(
-            self.spark, f"{self.base}/subsamples",
-            lambda: blb.subsamples(self.population, PAIR_ID, self.m, self.bags, self.seed))
+        path = f"{self.base}/subsamples"
+        saved = saved_or_compute(
+            self.spark, path,
+            lambda: blb.subsamples(self.population, PAIR_ID, self.m, self.bags, self.seed, self.n))
+        if blb.short_bags(saved, self.m, self.bags):
+            saved = save_intermediate(
+                blb.subsamples(self.population, PAIR_ID, self.m, self.bags, self.seed,
+                               prefilter=False), f"{path}_full")
+        return saved
 
     def weights(self) -> DataFrame:
         return saved_or_compute(
