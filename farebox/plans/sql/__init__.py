@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns.
+"""SQL statements (DuckDB dialect) of what each job returns.
 
 Each file ``<job>.sql`` runs over the tables registered as views under their
 own names (``trip_data``, ``trip_fare``, ``fare_lines``, ``term_lines``,
@@ -12,11 +12,11 @@ from importlib import resources
 
 
 def names() -> list[str]:
-    """Jobs that have a reference statement."""
+    """Jobs that have a statement."""
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir()
                   if p.name.endswith(".sql"))
 
 
 def load(name: str) -> str:
-    """The reference statement of job ``name``."""
+    """The statement of job ``name``."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()
