@@ -78,49 +78,67 @@ def exact_deciles(freqs: DataFrame, value: str = "value", freq: str = "freq",
     """Deciles ``by..., decile, <out>`` of a frequency table by ``rule``.
 
     One row per group and decile 0..parts; no rows for an empty group.
+
+    Each decile d reads one 0-based position p(d) of the sorted values:
+    ``(2*d*(n-1) + parts) div (2*parts)`` for the rank rule, and
+    ``d*(n-1) div parts`` (the last position the cumulative-frequency rule may
+    reach) for the other.  p(d) never decreases with d, so every bucket
+    ``[lo, hi)`` of positions knows from lo, hi and n which deciles it holds;
+    no decile is paired with buckets that do not hold it.
     """
     if rule not in ("rank", "cumfreq"):
         raise ValueError(f"unknown decile rule {rule!r}")
     groups, base = _grouped(freqs.where(F.col(freq) > 0), by)
-    bucketed, stats = _bucketize(base, groups, value, freq, max_buckets)
+    bucketed, n = _bucketize(base, groups, value, freq, max_buckets)
     totals = _bucket_totals(bucketed, groups, value, freq)
-    d = F.col("decile").cast(T.LongType())
-    n1 = F.col("_n") - F.lit(1)
-    targets = stats.select(*groups, "_n",
-                           F.explode(F.sequence(F.lit(0), F.lit(parts))).alias("decile"))
+    if n is not None:
+        totals = totals.withColumn("_n", n)
+    else:
+        stats = base.groupBy(*groups).agg(F.sum(freq).cast(T.LongType()).alias("_n"))
+        totals = totals.join(stats, groups)
+    lo, hi, n1 = F.col("_lo"), F.col("_hi"), F.col("_n") - F.lit(1)
+    P = F.lit(parts).cast(T.LongType())
     if rule == "rank":
-        targets = targets.withColumn("_t", F.floor((F.lit(2) * d * n1 + F.lit(parts))
-                                                   / F.lit(2 * parts)).cast(T.LongType()))
-        # The bucket holding position t: lo <= t < hi.
-        hit = (targets.join(totals, groups)
-               .where((F.col("_lo") <= F.col("_t")) & (F.col("_t") < F.col("_hi")))
-               .select(*groups, "decile", "_t", "_bucket", "_lo"))
-        rows = _open_buckets(bucketed, hit, groups, value, freq)
-        found = (rows.join(hit.select(*groups, "_bucket", "decile", "_t"), [*groups, "_bucket"])
-                 .where(F.col("_cum") > F.col("_t"))
-                 .groupBy(*groups, "decile").agg(F.min(value).alias(out)))
-        result = targets.select(*groups, "decile").join(found, [*groups, "decile"], "left")
+        first = _ceil_div(F.lit(2) * P * lo - P, F.lit(2) * n1)
+        last = _ceil_div(F.lit(2) * P * hi - P, F.lit(2) * n1) - F.lit(1)
+        position = F.floor((F.lit(2) * F.col("decile") * n1 + P) / (F.lit(2) * P))
     else:
-        targets = targets.withColumn(
-            "_c", F.floor((F.lit(parts) + d * n1) / F.lit(parts)).cast(T.LongType()))
-        joined = targets.join(totals, groups)
-        whole = (joined.where(F.col("_hi") <= F.col("_c"))
-                 .groupBy(*groups, "decile").agg(F.max("_bmax").alias("_v_whole")))
-        hit = (joined.where((F.col("_lo") < F.col("_c")) & (F.col("_c") < F.col("_hi")))
-               .select(*groups, "decile", "_c", "_bucket", "_lo"))
-        rows = _open_buckets(bucketed, hit, groups, value, freq)
-        part = (rows.join(hit.select(*groups, "_bucket", "decile", "_c"), [*groups, "_bucket"])
-                .where(F.col("_cum") <= F.col("_c"))
-                .groupBy(*groups, "decile").agg(F.max(value).alias("_v_part")))
-        result = (targets.select(*groups, "decile")
-                  .join(whole, [*groups, "decile"], "left")
-                  .join(part, [*groups, "decile"], "left")
-                  .select(*groups, "decile",
-                          F.greatest("_v_whole", "_v_part").alias(out)))
+        first = _ceil_div(lo * P, n1)
+        last = _ceil_div(hi * P, n1) - F.lit(1)
+        position = F.floor(F.col("decile") * n1 / P)
+    # With n = 1 every decile reads position 0.
+    first = F.when(n1 == 0, F.when(lo == 0, F.lit(0)).otherwise(F.lit(parts + 1))).otherwise(first)
+    last = F.when(n1 == 0, F.lit(parts)).otherwise(last)
+    first, last = F.greatest(first, F.lit(0)), F.least(last, F.lit(parts))
+    hit = (totals.where(first <= last)
+           .select(*groups, "_bucket", "_lo", "_prev_bmax", "_n",
+                   F.explode(F.sequence(first.cast(T.IntegerType()),
+                                        last.cast(T.IntegerType()))).alias("decile"))
+           .withColumn("_p", position.cast(T.LongType())))
+    rows = _open_buckets(bucketed, hit, groups, value, freq)
+    found = rows.join(hit.select(*groups, "_bucket", "decile", "_p", "_prev_bmax"),
+                      [*groups, "_bucket"])
+    if rule == "rank":
+        # The value at position p: the first whose running count passes p.
+        result = (found.where(F.col("_cum") > F.col("_p"))
+                  .groupBy(*groups, "decile").agg(F.min(value).alias(out)))
+    else:
+        # The largest value whose running count stays within p + 1, else the
+        # largest value of the buckets before.
+        within = F.when(F.col("_cum") <= F.col("_p") + F.lit(1), F.col(value))
+        result = (found.groupBy(*groups, "decile", "_prev_bmax")
+                  .agg(F.max(within).alias("_v"))
+                  .select(*groups, "decile", F.greatest("_v", "_prev_bmax").alias(out)))
     result = result.withColumn("decile", F.col("decile").cast(T.IntegerType()))
     return _ungrouped(result, by, ["decile", out])
 
 
+def _ceil_div(a: Column, b: Column) -> Column:
+    """Exact ceiling of a / b for integers, b > 0."""
+    floor_div = (-a - F.pmod(-a, b)) / b
+    return -(floor_div.cast(T.LongType()))
+
+
 def deciles_of(df: DataFrame, value: str, by: Sequence[str] = (), rule: str = "rank",
                parts: int = 10, out: str = "value") -> DataFrame:
     """Exact deciles of a column: frequency table, then :func:`exact_deciles`."""
@@ -178,21 +196,30 @@ def _ungrouped(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFra
 
 
 def _bucketize(df: DataFrame, groups: list[str], value: str, freq: str,
-               max_buckets: int) -> tuple[DataFrame, DataFrame]:
-    key = decimal_key(value, df.schema[value].dataType)
-    keyed = df.withColumn("_key", key)
-    stats = keyed.groupBy(*groups).agg(
-        F.sum(freq).cast(T.LongType()).alias("_n"),
-        F.min("_key").alias("_kmin"), F.max("_key").alias("_kmax"))
-    stats = stats.withColumn("_width", F.greatest(F.lit(1), F.ceil(
-        (F.col("_kmax") - F.col("_kmin") + F.lit(1)) / F.lit(max_buckets))).cast(T.LongType()))
+               max_buckets: int) -> tuple[DataFrame, Column | None]:
+    """Add ``_bucket``: at most ``max_buckets`` equal-width key ranges per group.
+
+    Without groups the range and count are scalar subqueries (one row each);
+    with groups they are a per-group table joined on the group key.  Returns
+    the bucketed rows and, without groups, the count n as a column.
+    """
+    keyed = df.withColumn("_key", decimal_key(value, df.schema[value].dataType))
+
+    def width(lo: Column, hi: Column) -> Column:
+        return F.greatest(F.lit(1), F.ceil((hi - lo + F.lit(1)) / F.lit(max_buckets))).cast(T.LongType())
     if groups == [_ALL]:
-        # One row: a proven size bound.
-        stats = F.broadcast(stats)
-    bucketed = (keyed.join(stats.select(*groups, "_kmin", "_width"), groups)
+        stats = keyed.agg(F.min("_key").alias("_kmin"), F.max("_key").alias("_kmax"),
+                          F.sum(freq).cast(T.LongType()).alias("_n"))
+        kmin = stats.select("_kmin").scalar()
+        w = stats.select(width(F.col("_kmin"), F.col("_kmax"))).scalar()
+        bucketed = keyed.withColumn("_bucket", F.floor((F.col("_key") - kmin) / w))
+        return bucketed.drop("_key"), stats.select("_n").scalar()
+    stats = keyed.groupBy(*groups).agg(F.min("_key").alias("_kmin"), F.max("_key").alias("_kmax"))
+    stats = stats.select(*groups, "_kmin", width(F.col("_kmin"), F.col("_kmax")).alias("_width"))
+    bucketed = (keyed.join(stats, groups)
                 .withColumn("_bucket", F.floor((F.col("_key") - F.col("_kmin")) / F.col("_width")))
                 .drop("_key", "_kmin", "_width"))
-    return bucketed, stats
+    return bucketed, None
 
 
 def _bucket_totals(bucketed: DataFrame, groups: list[str], value: str, freq: str) -> DataFrame:
@@ -200,8 +227,10 @@ def _bucket_totals(bucketed: DataFrame, groups: list[str], value: str, freq: str
         F.sum(freq).cast(T.LongType()).alias("_cnt"), F.max(value).alias("_bmax"))
     running = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
+    previous = Window.partitionBy(*groups).orderBy("_bucket")
     return (totals.withColumn("_hi", F.sum("_cnt").over(running))
-            .withColumn("_lo", F.col("_hi") - F.col("_cnt")))
+            .withColumn("_lo", F.col("_hi") - F.col("_cnt"))
+            .withColumn("_prev_bmax", F.lag("_bmax").over(previous)))
 
 
 def _open_buckets(bucketed: DataFrame, hit: DataFrame, groups: list[str],

@@ -5,6 +5,8 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from farebox.operators.quantiles import (
@@ -107,3 +109,29 @@ def test_approx_deciles_within_rank_error(spark, sf001):
         t = (d * (n - 1) + 5) // 10
         window = values[max(0, int(t - 0.001 * n)): int(t + 0.001 * n) + 1]
         assert got[d] in window
+
+
+def _brute(xs, rule, parts=10):
+    s = sorted(xs)
+    n = len(s)
+    if rule == "rank":
+        return [s[(2 * d * (n - 1) + parts) // (2 * parts)] for d in range(parts + 1)]
+    cum = {}
+    for i, v in enumerate(s, start=1):
+        cum[v] = i
+    out = []
+    for d in range(parts + 1):
+        ok = [v for v, c in cum.items() if parts * c <= parts + d * (n - 1)]
+        out.append(max(ok) if ok else None)
+    return out
+
+
+
+@settings(max_examples=12, deadline=None)
+@given(xs=st.lists(st.integers(-300, 300), min_size=1, max_size=60),
+       buckets=st.sampled_from([1, 2, 3, 7, 64]), rule=st.sampled_from(["rank", "cumfreq"]))
+def test_deciles_equal_brute_force(spark, xs, buckets, rule):
+    freqs = value_frequencies(_values(spark, xs), "v")
+    got = [r["value"] for r in exact_deciles(freqs, rule=rule, max_buckets=buckets)
+           .orderBy("decile").collect()]
+    assert got == _brute(xs, rule)
