@@ -15,7 +15,7 @@ from farebox.operators.ranking import sample_per_group
 from farebox.operators.regression import SUMS, merge_stats, ols_from_sums, sufficient_stats
 from farebox.plans.common import output_folder
 from farebox.schemas import TRIP_KEY
-from farebox.sources.sinks import save_intermediate
+from farebox.plans.outputs import save_intermediate
 from farebox.sources.tables import fare_lines_typed, trip_lines
 
 

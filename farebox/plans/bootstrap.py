@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from farebox.operators import bootstrap as blb
 from farebox.operators.regression import ols_fit
 from farebox.plans.common import PAIR_ID, output_folder, regression_pairs
-from farebox.sources.sinks import save_intermediate, saved_or_compute
+from farebox.plans.outputs import save_intermediate, saved_or_compute
 
 BAGS = 10
 REPS = 100

@@ -13,7 +13,7 @@ from farebox.operators.quantiles import (
 )
 from farebox.plans.common import joined_pairs, output_folder
 from farebox.schemas import TRIP_FARE_LINES, check_schema
-from farebox.sources.sinks import save_intermediate, write_result_text
+from farebox.plans.outputs import save_intermediate, write_result_text
 from farebox.sources.tables import fare_lines_typed, read_table, trip_lines
 
 

@@ -12,7 +12,7 @@ from farebox.operators.parsing import (
 from farebox.operators.quantiles import deciles_of, value_frequencies
 from farebox.operators.regression import fit_from_sums
 from farebox.plans.common import output_folder
-from farebox.sources.sinks import save_intermediate, write_result_text
+from farebox.plans.outputs import save_intermediate, write_result_text
 from farebox.sources.tables import raw_fare_lines, raw_term_lines
 
 

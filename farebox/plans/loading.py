@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from farebox.functions import file_month
 from farebox.plans.common import output_folder
 from farebox.schemas import TRIP_DATA_LINES, TRIP_FARE_LINES, TRIP_FARE_FIELDS, check_schema
-from farebox.sources.sinks import load_table
+from farebox.plans.outputs import load_table
 from farebox.sources.tables import distinct_lines, read_table, with_file_month
 
 

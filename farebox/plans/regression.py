@@ -20,7 +20,7 @@ from farebox.operators.regression import hc0_standard_errors
 from farebox.operators.regression import ols_two_predictors as two_predictor_fit
 from farebox.plans.common import PAIR_ID, joined_pairs, output_folder, regression_pairs
 from farebox.schemas import TRIP_DATA_LINES, TRIP_FARE_LINES, TRIP_KEY, check_schema
-from farebox.sources.sinks import (
+from farebox.plans.outputs import (
     load_table, save_intermediate, write_delimited, write_result_text,
 )
 from farebox.sources.tables import fare_lines_typed, read_table, trip_lines, with_file_month

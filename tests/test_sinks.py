@@ -33,3 +33,14 @@ def test_saved_step_is_reused(spark, scratch):
     again = saved_or_compute(spark, path, lambda: spark.range(100))
     assert again.count() == first.count() == 5
     assert save_intermediate(spark.range(3), f"{scratch}/other").count() == 3
+
+
+def test_sinks_keep_existing_output_unless_asked(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    path = f"{scratch}/kept"
+    save_intermediate(spark.range(2), path)
+    with pytest.raises(AnalysisException):
+        save_intermediate(spark.range(3), path)
+    assert save_intermediate(spark.range(3), path, mode="overwrite").count() == 3
