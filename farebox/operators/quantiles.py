@@ -91,11 +91,10 @@ def exact_deciles(freqs: DataFrame, value: str = "value", freq: str = "freq",
     groups, base = _grouped(freqs.where(F.col(freq) > 0), by)
     bucketed, n = _bucketize(base, groups, value, freq, max_buckets)
     totals = _bucket_totals(bucketed, groups, value, freq)
-    if n is not None:
+    if isinstance(n, Column):
         totals = totals.withColumn("_n", n)
     else:
-        stats = base.groupBy(*groups).agg(F.sum(freq).cast(T.LongType()).alias("_n"))
-        totals = totals.join(stats, groups)
+        totals = totals.join(n, groups)
     lo, hi, n1 = F.col("_lo"), F.col("_hi"), F.col("_n") - F.lit(1)
     P = F.lit(parts).cast(T.LongType())
     if rule == "rank":
@@ -196,12 +195,13 @@ def _ungrouped(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFra
 
 
 def _bucketize(df: DataFrame, groups: list[str], value: str, freq: str,
-               max_buckets: int) -> tuple[DataFrame, Column | None]:
+               max_buckets: int) -> tuple[DataFrame, Column | DataFrame]:
     """Add ``_bucket``: at most ``max_buckets`` equal-width key ranges per group.
 
     Without groups the range and count are scalar subqueries (one row each);
     with groups they are a per-group table joined on the group key.  Returns
-    the bucketed rows and, without groups, the count n as a column.
+    the bucketed rows and the count n: a column without groups, else a
+    per-group table.
     """
     keyed = df.withColumn("_key", decimal_key(value, df.schema[value].dataType))
 
@@ -214,12 +214,14 @@ def _bucketize(df: DataFrame, groups: list[str], value: str, freq: str,
         w = stats.select(width(F.col("_kmin"), F.col("_kmax"))).scalar()
         bucketed = keyed.withColumn("_bucket", F.floor((F.col("_key") - kmin) / w))
         return bucketed.drop("_key"), stats.select("_n").scalar()
-    stats = keyed.groupBy(*groups).agg(F.min("_key").alias("_kmin"), F.max("_key").alias("_kmax"))
-    stats = stats.select(*groups, "_kmin", width(F.col("_kmin"), F.col("_kmax")).alias("_width"))
-    bucketed = (keyed.join(stats, groups)
+    stats = keyed.groupBy(*groups).agg(F.min("_key").alias("_kmin"), F.max("_key").alias("_kmax"),
+                                       F.sum(freq).cast(T.LongType()).alias("_n"))
+    stats = stats.select(*groups, "_kmin", "_n",
+                         width(F.col("_kmin"), F.col("_kmax")).alias("_width"))
+    bucketed = (keyed.join(stats.drop("_n"), groups)
                 .withColumn("_bucket", F.floor((F.col("_key") - F.col("_kmin")) / F.col("_width")))
                 .drop("_key", "_kmin", "_width"))
-    return bucketed, None
+    return bucketed, stats.select(*groups, "_n")
 
 
 def _bucket_totals(bucketed: DataFrame, groups: list[str], value: str, freq: str) -> DataFrame:
