@@ -6,11 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.plans import alignment, bootstrap, deciles, lines, loading, regression, streams
+from farebox.plans import (
+    alignment, bootstrap, deciles, lines, loading, quality, regression, streams,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [deciles, lines, regression, alignment, bootstrap, loading, streams]
+_MODULES = [deciles, lines, regression, alignment, bootstrap, loading, quality, streams]
 _HELPERS = {"net_fares", "export_join", "read_export_points", "iterative_fit",
             "ols_two_predictors_of", "descent_schedule", "write_fare_outcomes", "load_report",
             "reload_month", "ingest_new_files", "read_ingested"}
