@@ -244,6 +244,3 @@ def _open_buckets(bucketed: DataFrame, hit: DataFrame, groups: list[str],
     return (bucketed.join(wanted, [*groups, "_bucket"])
             .withColumn("_cum", F.col("_lo") + F.sum(freq).over(running)))
 
-
-def col_or_name(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c

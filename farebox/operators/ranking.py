@@ -10,7 +10,6 @@ rows inside each block.  No task sorts more than one block.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -80,9 +79,3 @@ def sample_per_group(df: DataFrame, group_by: Sequence[str], id_cols: Sequence[s
             .where(F.col(out) <= F.col("_k"))
             .drop("_u", "_k"))
 
-
-def block_bits_for(n_rows: int, rows_per_block: int = 1 << 16) -> int:
-    """Block width (in bits of a 63-bit hash key) giving about ``rows_per_block`` rows."""
-    if n_rows <= rows_per_block:
-        return 62
-    return max(0, 63 - math.ceil(math.log2(n_rows / rows_per_block)))

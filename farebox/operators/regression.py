@@ -114,9 +114,7 @@ def ols_fit(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     out = fit.select(*by, F.col("n").cast(T.LongType()).alias("n"),
                      F.when(ok, F.col("_slope")).alias("slope"),
                      F.when(ok, F.col("_icpt")).alias("intercept"))
-    if not by:
-        # A global aggregate yields one row even for empty input: keep it (n = 0).
-        return out
+    # Without groups a global aggregate yields one row even for empty input (n = 0).
     return out
 
 

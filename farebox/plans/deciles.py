@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from farebox.functions import ascii_trim, file_month, net_fare
 from farebox.operators.quantiles import (

@@ -7,7 +7,6 @@ from decimal import Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from farebox.operators.quantiles import (
     approx_deciles, cumulative_frequencies, deciles_of, exact_deciles, merge_frequencies,
