@@ -142,3 +142,34 @@ def test_hc0_matches_numpy(spark):
     cov = bread @ (X.T * e ** 2) @ X @ bread
     assert got["intercept"] == pytest.approx(math.sqrt(cov[0, 0]), rel=1e-6)
     assert got["slope"] == pytest.approx(math.sqrt(cov[1, 1]), rel=1e-6)
+
+
+def _fits_by_bag(run):
+    fits = {}
+    for r in run.fits().collect():
+        fits.setdefault(r["bag"], []).append((r["slope"], r["intercept"]))
+    return {b: np.array(v) for b, v in fits.items()}
+
+
+def test_standard_errors_replay(spark, sf001, run):
+    from farebox.plans.bootstrap import blb_standard_errors
+    got = {r["term"]: r for r in blb_standard_errors(spark, sf001).collect()}
+    by_bag = _fits_by_bag(run)
+    sd = np.mean([np.std(v, axis=0, ddof=1) for v in by_bag.values()], axis=0)
+    for i, term in enumerate(["slope", "intercept"]):
+        assert got[term]["se"] == pytest.approx(sd[i], rel=1e-9)
+        assert got[term]["se_of_mean"] == pytest.approx(sd[i] / 10, rel=1e-9)
+
+
+def test_confidence_intervals_replay(spark, sf001, run):
+    from farebox.plans.bootstrap import blb_confidence_intervals
+    got = {r["term"]: r for r in blb_confidence_intervals(spark, sf001).collect()}
+    est = {r["term"]: r["estimate"] for r in run.estimates().collect()}
+    by_bag = _fits_by_bag(run)
+    for i, term in enumerate(["slope", "intercept"]):
+        lo = np.mean([np.percentile(v[:, i] - v[:, i].mean(), 2.5) for v in by_bag.values()])
+        hi = np.mean([np.percentile(v[:, i] - v[:, i].mean(), 97.5) for v in by_bag.values()])
+        assert got[term]["estimate"] == pytest.approx(est[term], rel=1e-12)
+        assert got[term]["lo"] == pytest.approx(est[term] + lo, rel=1e-9)
+        assert got[term]["hi"] == pytest.approx(est[term] + hi, rel=1e-9)
+        assert got[term]["lo"] < got[term]["estimate"] < got[term]["hi"]
