@@ -15,7 +15,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 _MODULES = [deciles, lines, regression, alignment, bootstrap, loading, quality, streams]
 _HELPERS = {"net_fares", "export_join", "read_export_points", "iterative_fit",
             "ols_two_predictors_of", "descent_schedule", "write_fare_outcomes", "load_report",
-            "reload_month", "ingest_new_files", "read_ingested"}
+            "reload_month", "reload_months", "ingest_new_files", "read_ingested"}
 
 
 def jobs() -> dict[str, Job]:

@@ -49,27 +49,34 @@ TRIP_TABLE_COLUMNS = ["src_file", "line_no", "file_month", "medallion", "hack_li
                       "vendor_id", "pickup_datetime", "trip_time_in_secs"]
 
 
-def reload_month(trips: DataFrame, table_path: str, month: int) -> None:
-    """Replace month ``month`` of the month-partitioned trip table with ``trips``' rows.
+def reload_months(trips: DataFrame, table_path: str, months: list[int] | None = None) -> None:
+    """Replace the given months (default: every month in ``trips``) of the trip table.
 
-    Dynamic partition overwrite replaces only that month's folder, and only
-    when the write commits, so a rerun or a run after a stop leaves the same
-    table.
+    One pass over ``trips``: dynamic partition overwrite replaces exactly the
+    month folders that receive rows, and only when the write commits, so
+    other months are untouched and a rerun or a run after a stop leaves the
+    same table.
     """
-    rows = (with_file_month(distinct_lines(trips.where(file_month(F.col("src_file")) == month)))
-            .select(*TRIP_TABLE_COLUMNS))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_month").parquet(table_path))
+    rows = with_file_month(distinct_lines(trips))
+    if months is not None:
+        rows = rows.where(F.col("file_month").isin(list(months)))
+    (rows.select(*TRIP_TABLE_COLUMNS).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("file_month").parquet(table_path))
+
+
+def reload_month(trips: DataFrame, table_path: str, month: int) -> None:
+    """Replace month ``month`` of the month-partitioned trip table with ``trips``' rows."""
+    reload_months(trips, table_path, [month])
 
 
 def month_partition_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load each of the twelve months in turn into the month-partitioned trip table."""
+    """Reload every month of trip files into the month-partitioned trip table.
+
+    All months are reloaded in one pass over the trip lines, which leaves the
+    same table as reloading them one at a time.
+    """
     path = f"{output_folder(spark, 'month_partition_reload', tables_dir)}/trip_data"
-    trips = read_table(spark, tables_dir, "trip_data")
-    months = [r[0] for r in trips.select(file_month(F.col("src_file"))).distinct().collect()
-              if r[0] is not None]
-    for month in sorted(months):
-        reload_month(trips, path, month)
+    reload_months(read_table(spark, tables_dir, "trip_data"), path)
     return spark.read.parquet(path).select(*TRIP_TABLE_COLUMNS)
 
 

@@ -35,6 +35,9 @@ def test_month_reload_is_idempotent(spark, sf0001, scratch):
     for month in range(1, 13):
         loading.reload_month(trips, path, month)
     before = sorted(map(tuple, spark.read.parquet(path).collect()))
+    # Reloading every month in one pass leaves the same table.
+    loading.reload_months(trips, path)
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == before
     loading.reload_month(trips, path, 3)
     loading.reload_month(trips, path, 3)
     after = sorted(map(tuple, spark.read.parquet(path).collect()))
