@@ -12,7 +12,7 @@ from farebox.operators.parsing import (
 from farebox.operators.quantiles import deciles_of, value_frequencies
 from farebox.operators.regression import fit_from_sums
 from farebox.plans.common import output_folder
-from farebox.plans.outputs import save_intermediate, write_result_text
+from farebox.plans.outputs import load_table, save_intermediate, write_result_text
 from farebox.sources.tables import raw_fare_lines, raw_term_lines
 
 
@@ -72,11 +72,12 @@ def quarantine_fare_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_fare_outcomes(classified: DataFrame, base: str) -> None:
-    """Write the typed table of ``ok`` rows and the quarantine of ``bad`` lines."""
+    """Write the typed table ``fare_lines_ok`` of ``ok`` rows and the quarantine
+    table ``fare_lines_quarantine`` of ``bad`` lines, unchanged, below ``base``."""
     ok = classified.where(F.col("status") == "ok").drop("status", "line")
-    ok.write.mode("overwrite").parquet(f"{base}/fares")
+    load_table(ok, "fare_lines_ok", f"{base}/fares")
     bad = classified.where(F.col("status") == "bad").select("src_file", "line_no", "line")
-    bad.write.mode("overwrite").parquet(f"{base}/quarantine")
+    load_table(bad, "fare_lines_quarantine", f"{base}/quarantine")
 
 
 def fare_lines_parse_check(spark: SparkSession, tables_dir: str) -> DataFrame:
