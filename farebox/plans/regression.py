@@ -42,7 +42,8 @@ EXPORT_COLUMNS = ["medallion", "trip_time_in_secs", "tolls_amount", "total_amoun
 
 
 def export_join(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
-    """Load both tables, join them on the trip key and export four columns as text.
+    """Load both tables (``export_trip_data``, ``export_trip_fare``), join them on the
+    trip key and export four columns as text.
 
     Returns the saved pairs and the folder of the exported text.
     """
@@ -52,9 +53,9 @@ def export_join(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
     check_schema(trips_raw.schema, TRIP_DATA_LINES, "trip_data")
     check_schema(fares_raw.schema, TRIP_FARE_LINES, "trip_fare")
     trips = load_table(with_file_month(trips_raw.dropDuplicates(["src_file", "line_no"])),
-                       "trip_data", f"{base}/tables/trip_data")
+                       "export_trip_data", f"{base}/tables/trip_data")
     fares = load_table(with_file_month(fares_raw.dropDuplicates(["src_file", "line_no"])),
-                       "trip_fare", f"{base}/tables/trip_fare")
+                       "export_trip_fare", f"{base}/tables/trip_fare")
     pairs = join_trip_fare(trips, fares, ["trip_time_in_secs"], ["tolls_amount", "total_amount"])
     saved = save_intermediate(pairs.select(*EXPORT_COLUMNS, *PAIR_ID), f"{base}/pairs")
     write_delimited(saved.select(*EXPORT_COLUMNS), f"{base}/text")
