@@ -236,8 +236,10 @@ def descent_schedule(stats: dict, iterations: int = 200, step: float = 0.1,
 
     Weights start at 0; iteration i moves by ``step / sqrt(i)`` times the mean
     gradient, which for squared loss depends on the data only through the five
-    sums.  Stops early when the update is below ``tolerance`` relative to the
-    weights.  Unscaled seconds make this diverge; that is the schedule's result.
+    sums.  From the second iteration on it stops when the update is below
+    ``tolerance`` relative to the weights; weights that overflow are carried on
+    (as infinities or NaN) to the end of the schedule.  Unscaled seconds make
+    it diverge; that is the schedule's result.
     """
     import math
 
@@ -249,13 +251,11 @@ def descent_schedule(stats: dict, iterations: int = 200, step: float = 0.1,
     for i in range(1, iterations + 1):
         gw = (w * sxx + b * sx - sxy) / n
         gb = (w * sx + b * n - sy) / n
-        nw, nb = w - step / math.sqrt(i) * gw, b - step / math.sqrt(i) * gb
-        done = i
+        rate = step / math.sqrt(i)
+        nw, nb = w - rate * gw, b - rate * gb
         diff = math.hypot(nw - w, nb - b)
-        w, b = nw, nb
-        if not (math.isfinite(w) and math.isfinite(b)):
-            break
-        if diff < tolerance * max(math.hypot(w, b), 1.0):
+        w, b, done = nw, nb, i
+        if i >= 2 and diff < tolerance * max(math.hypot(w, b), 1.0):
             break
     return w, b, done
 

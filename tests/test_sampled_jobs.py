@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -81,5 +83,9 @@ def test_fixed_schedule_descent_fit(spark, sf0001):
     got = {r["term"]: r for r in regression.fixed_schedule_descent_fit(spark, sf0001).collect()}
     stats = sufficient_stats(regression_pairs(spark, sf0001), "x", "y").first().asDict()
     w, b, steps = regression.descent_schedule(stats)
-    assert got["slope"]["estimate"] == w and got["intercept"]["estimate"] == b
+
+    def same(a, b):
+        return (math.isnan(a) and math.isnan(b)) or a == b
+
+    assert same(got["slope"]["estimate"], w) and same(got["intercept"]["estimate"], b)
     assert got["slope"]["iterations"] == steps <= 200
