@@ -23,9 +23,14 @@ def _side(df: DataFrame, prefix: str, keys: Sequence[str], cols: Sequence[str])
                      F.col("line_no").alias(f"{prefix}_line_no"))
 
 
+#: Pairs one join task should produce at most; keys that would produce more
+#: are split over several tasks.
+PAIRS_PER_TASK = 5_000_000
+
+
 def join_trip_fare(trips: DataFrame, fares: DataFrame, trip_cols: Sequence[str] = (),
                    fare_cols: Sequence[str] = (), keys: Sequence[str] = TRIP_KEY,
-                   distinct: bool = True) -> DataFrame:
+                   distinct: bool = True, pairs_per_task: int | None = None) -> DataFrame:
     """Inner equi-join of trip lines and fare lines on ``keys``.
 
     Each pair is identified by ``trip_src_file, trip_line_no, fare_src_file,
@@ -35,6 +40,11 @@ def join_trip_fare(trips: DataFrame, fares: DataFrame, trip_cols: Sequence[str]
     by line id first, with partial de-duplication in every task before the
     shuffle, so even a line repeated very many times costs one row per task.
     Lines with a null key part never match and are dropped before any shuffle.
+    With ``pairs_per_task``, keys that would produce more pairs than that are
+    split over several tasks (:func:`salted_join`).  The four-part trip key
+    includes the pickup second, so a key holds a few lines and the default
+    is a plain join (adaptive execution still splits skewed partitions); the
+    driver-key join, whose keys can hold many lines, splits by default.
     """
     def side(df: DataFrame, prefix: str, cols: Sequence[str]) -> DataFrame:
         kept = df.where(_all_not_null(keys)).select(*keys, *cols, *LINE_ID)
@@ -42,21 +52,58 @@ def join_trip_fare(trips: DataFrame, fares: DataFrame, trip_cols: Sequence[str]
             kept = kept.dropDuplicates(LINE_ID)
         return _side(kept, prefix, keys, cols)
 
-    return side(trips, "trip", trip_cols).join(side(fares, "fare", fare_cols), list(keys), "inner")
+    left, right = side(trips, "trip", trip_cols), side(fares, "fare", fare_cols)
+    if pairs_per_task is None:
+        return left.join(right, list(keys), "inner")
+    return salted_join(left, right, keys, ["trip_src_file", "trip_line_no"], pairs_per_task)
+
+
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                left_id: Sequence[str], pairs_per_task: int) -> DataFrame:
+    """Inner equi-join that splits keys with many pairs over several tasks.
+
+    Lines per key are counted on both sides (partial aggregation, so a hot
+    key costs one row per task).  A key with a*b pairs above
+    ``pairs_per_task`` gets s = min(a, ceil(a*b / pairs_per_task)) salts: its
+    left rows are spread over the salts by a hash of their id and its right
+    rows are copied to every salt, so each salt joins a/s left rows with all
+    b right rows.  Other keys keep salt 0.  Every pair is produced exactly
+    once.  The table of split keys holds only keys above the budget; its size
+    is measured at run time before it is broadcast.
+    """
+    keys = list(keys)
+    a = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_a"))
+    b = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_b"))
+    pairs = F.col("_a") * F.col("_b")
+    splits = (a.join(b, keys)
+              .where(pairs > F.lit(pairs_per_task))
+              .select(*keys, F.least(F.col("_a"), F.ceil(pairs / F.lit(pairs_per_task)))
+                      .cast(T.IntegerType()).alias("_s")))
+    salted_left = (left.join(splits, keys, "left")
+                   .withColumn("_salt", F.when(F.col("_s").isNull(), F.lit(0)).otherwise(
+                       F.pmod(F.xxhash64(*[F.col(c) for c in left_id]), F.col("_s")))
+                       .cast(T.IntegerType()))
+                   .drop("_s"))
+    salted_right = (right.join(splits, keys, "left")
+                    .withColumn("_salt", F.explode(F.when(F.col("_s").isNull(), F.array(F.lit(0)))
+                                                   .otherwise(F.sequence(F.lit(0), F.col("_s") - 1))))
+                    .drop("_s"))
+    return salted_left.join(salted_right, [*keys, "_salt"], "inner").drop("_salt")
 
 
 def join_driver_keys(trips: DataFrame, fares: DataFrame, trip_cols: Sequence[str] = (),
-                     fare_cols: Sequence[str] = ()) -> DataFrame:
+                     fare_cols: Sequence[str] = (),
+                     pairs_per_task: int | None = PAIRS_PER_TASK) -> DataFrame:
     """Every trip-fare pair sharing medallion, driver and vendor (pickup time ignored).
 
     ``trips`` and ``fares`` must hold distinct lines.  One driver-cab key can
-    hold a large share of all lines, so copies are removed by line id before
-    this join (evenly spread), and the join's own shuffle is left for adaptive
-    execution to split when a key is skewed.  The output is quadratic in lines
-    per key; when only sums are wanted use :func:`driver_key_sums`, which never
-    forms the pairs.
+    hold a large share of all lines and its pairs grow with the product of
+    its trip and fare lines, so keys above ``pairs_per_task`` pairs are split
+    over several tasks (:func:`salted_join`).  When only sums are wanted use
+    :func:`driver_key_sums`, which never forms the pairs.
     """
-    return join_trip_fare(trips, fares, trip_cols, fare_cols, keys=DRIVER_KEY, distinct=False)
+    return join_trip_fare(trips, fares, trip_cols, fare_cols, keys=DRIVER_KEY, distinct=False,
+                          pairs_per_task=pairs_per_task)
 
 
 def driver_key_sums(trips: DataFrame, fares: DataFrame, x: str = "trip_time_in_secs",

@@ -123,3 +123,21 @@ def test_descent_schedule_follows_sums():
     stats = {"n": 4, "sx": 0.0, "sy": 16.0, "sxy": 7.0, "sxx": 5.0}
     w, b, steps = descent_schedule(stats, iterations=20000, step=1.0, tolerance=1e-12)
     assert w == pytest.approx(1.4, rel=1e-6) and b == pytest.approx(4.0, rel=1e-6)
+
+
+def test_salted_join_equals_plain_join(spark):
+    # Made-up lines: one key with many lines on both sides, others with few.
+    trips = spark.createDataFrame(
+        [("M", "H", "V", f"t{i % 3}", i, i) for i in range(60)]
+        + [("N", "H", "V", "t9", i, i) for i in range(3)],
+        "medallion string, hack_license string, vendor_id string, src_file string, line_no bigint, trip_time_in_secs int")
+    fares = spark.createDataFrame(
+        [("M", "H", "V", f"f{i % 2}", i, Decimal("0.00"), Decimal("1.00")) for i in range(40)]
+        + [("N", "H", "V", "f9", 1, Decimal("0.00"), Decimal("2.00"))],
+        "medallion string, hack_license string, vendor_id string, src_file string, line_no bigint, "
+        "tolls_amount decimal(10,2), total_amount decimal(10,2)")
+    cols = (["trip_time_in_secs"], ["tolls_amount", "total_amount"])
+    plain = join_driver_keys(trips, fares, *cols, pairs_per_task=None)
+    salted = join_driver_keys(trips, fares, *cols, pairs_per_task=50)
+    assert plain.count() == 60 * 40 + 3
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
