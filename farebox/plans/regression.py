@@ -24,6 +24,7 @@ from farebox.plans.outputs import (
     load_table, save_intermediate, write_delimited, write_result_text,
 )
 from farebox.sources.tables import fare_lines_typed, read_table, trip_lines, with_file_month
+from farebox.sources.text import scan_lines
 
 
 def trip_fare_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def read_export_points(spark: SparkSession, text_dir: str) -> DataFrame:
     label = last - second-to-last, x = third-to-last; a line whose three
     fields are not all plain numbers is skipped.
     """
-    lines = spark.read.text(text_dir).withColumnRenamed("value", "line")
+    lines = scan_lines(spark, text_dir).withColumnRenamed("value", "line")
     picked = pick_fields(lines, {"_x": -3, "_tolls": -2, "_total": -1})
     num = r"^[+-]?[0-9]+(\.[0-9]+)?$"
     ok = F.col("_x").rlike(num) & F.col("_tolls").rlike(num) & F.col("_total").rlike(num)
