@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -76,3 +78,16 @@ def test_file_positions_skip_missing_line_numbers(spark):
     lines = spark.createDataFrame([("f", n) for n in [2, 5, 9]], "src_file string, line_no bigint")
     got = sorted((r["line_no"], r["row_no"]) for r in file_positions(lines).collect())
     assert got == [(2, 1), (5, 2), (9, 3)]
+
+
+@settings(max_examples=10, deadline=None)
+@given(lines=st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(1, 10_000)),
+                      min_size=1, max_size=80, unique=True),
+       bits=st.integers(0, 14))
+def test_blocked_numbering_property(spark, lines, bits):
+    df = spark.createDataFrame(lines, "src_file string, line_no bigint")
+    got = {(f, n): r for f, n, r in
+           (tuple(x) for x in blocked_row_number(df, ["src_file"], "line_no", block_bits=bits).collect())}
+    for f in {f for f, _ in lines}:
+        numbers = sorted(n for g, n in lines if g == f)
+        assert [got[(f, n)] for n in numbers] == list(range(1, len(numbers) + 1))

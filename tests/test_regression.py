@@ -6,9 +6,11 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from farebox.operators.joins import driver_key_sums, join_driver_keys
+from farebox.operators.joins import driver_key_sums, join_driver_keys, salted_join
 from farebox.operators.regression import (
     merge_stats, ols_fit, ols_from_sums, ols_two_predictors, regression_terms_long,
     sufficient_stats, weighted_stats,
@@ -141,3 +143,16 @@ def test_salted_join_equals_plain_join(spark):
     salted = join_driver_keys(trips, fares, *cols, pairs_per_task=50)
     assert plain.count() == 60 * 40 + 3
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
+
+
+
+@settings(max_examples=8, deadline=None)
+@given(a=st.lists(st.integers(0, 3), min_size=1, max_size=40),
+       b=st.lists(st.integers(0, 3), min_size=1, max_size=40),
+       budget=st.integers(1, 30))
+def test_salted_join_property(spark, a, b, budget):
+    left = spark.createDataFrame([(k, i) for i, k in enumerate(a)], "k int, lid int")
+    right = spark.createDataFrame([(k, i) for i, k in enumerate(b)], "k int, rid int")
+    got = sorted(map(tuple, salted_join(left, right, ["k"], ["lid"], budget).collect()))
+    want = sorted((k, i, j) for i, k in enumerate(a) for j, k2 in enumerate(b) if k == k2)
+    assert got == want
