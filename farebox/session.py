@@ -8,13 +8,15 @@ from pyspark.sql import SparkSession
 
 #: Settings the jobs are tuned for.  Adaptive execution sizes shuffle
 #: partitions at run time, turns joins against small (measured) sides into
-#: broadcast joins and splits skewed join partitions.
+#: broadcast joins and splits skewed join partitions.  Partition overwrite
+#: stays static for the session: a job replacing a partitioned output
+#: replaces all of it; month reloads ask for dynamic overwrite on their own
+#: write.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
