@@ -1,8 +1,8 @@
 """Bag of Little Bootstraps for the line of net fare on trip time.
 
-The steps save their outputs (subsamples, weights) in the job folder, so a
-stopped run resumes from the last finished step and a rerun with the same
-seed reuses the same draw.
+The steps save their outputs (subsamples, weights, fits) in a folder named by
+the input, the parameters and the counted n, so a stopped run resumes from
+the last finished step and a rerun with the same seed reuses the same draw.
 """
 
 from __future__ import annotations
@@ -30,19 +30,21 @@ class LittleBootstrap:
         self.spark, self.tables_dir = spark, tables_dir
         self.bags, self.reps, self.gamma, self.seed, self.method = bags, reps, gamma, seed, method
         self.population = regression_pairs(spark, tables_dir).select(*PAIR_ID, "x", "y")
-        self.base = output_folder(spark, "blb", tables_dir, bags, gamma, seed)
         self._n: int | None = None
 
     @property
     def n(self) -> int:
-        """Rows of the joined data (saved, so a resumed run need not recount)."""
+        """Rows of the joined data, counted on every run."""
         if self._n is None:
-            counted = saved_or_compute(
-                self.spark, f"{self.base}/n",
-                lambda: self.population.agg(F.count(F.lit(1)).alias("n")))
-            self._n = int(counted.first()["n"])
+            self._n = int(self.population.count())
         return self._n
 
+    @property
+    def base(self) -> str:
+        """Folder of the saved steps; it names n, so other data never reuses them."""
+        return output_folder(self.spark, "blb", self.tables_dir, self.bags, self.gamma,
+                             self.seed, self.n)
+
     @property
     def m(self) -> int:
         return blb.bag_size(self.n, self.gamma)
