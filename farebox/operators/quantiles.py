@@ -210,10 +210,12 @@ def _bucketize(df: DataFrame, groups: list[str], value: str, freq: str,
     if groups == [_ALL]:
         stats = keyed.agg(F.min("_key").alias("_kmin"), F.max("_key").alias("_kmax"),
                           F.sum(freq).cast(T.LongType()).alias("_n"))
-        kmin = stats.select("_kmin").scalar()
-        w = stats.select(width(F.col("_kmin"), F.col("_kmax"))).scalar()
-        bucketed = keyed.withColumn("_bucket", F.floor((F.col("_key") - kmin) / w))
-        return bucketed.drop("_key"), stats.select("_n").scalar()
+        # One scalar subquery carries all three statistics.
+        one = stats.select(F.struct(F.col("_kmin").alias("kmin"),
+                                    width(F.col("_kmin"), F.col("_kmax")).alias("width"),
+                                    F.col("_n").alias("n"))).scalar()
+        bucketed = keyed.withColumn("_bucket", F.floor((F.col("_key") - one["kmin"]) / one["width"]))
+        return bucketed.drop("_key"), one["n"]
     stats = keyed.groupBy(*groups).agg(F.min("_key").alias("_kmin"), F.max("_key").alias("_kmax"),
                                        F.sum(freq).cast(T.LongType()).alias("_n"))
     stats = stats.select(*groups, "_kmin", "_n",
