@@ -1,7 +1,7 @@
 """Command line: ``python -m farebox list`` or ``python -m farebox run JOB TABLES_DIR``.
 
-``run`` prints the first rows of the job's result, or with ``--out`` writes
-the whole result as Parquet.
+``run`` prints the first rows of the job's result, with ``--out`` writes the
+whole result as Parquet, and with ``--explain`` prints the physical plan.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--show", type=int, default=20, help="rows to print")
     run.add_argument("--out", help="write the result as Parquet to this folder")
     run.add_argument("--master", help="Spark master, for example local[8]")
+    run.add_argument("--explain", action="store_true",
+                     help="print the formatted physical plan instead of running the job")
     args = parser.parse_args(argv)
 
     catalog = jobs()
@@ -33,7 +35,9 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"unknown job {args.job!r}; see 'python -m farebox list'")
     spark = build_session(args.master)
     result = catalog[args.job](spark, args.tables_dir)
-    if args.out:
+    if args.explain:
+        result.explain(mode="formatted")
+    elif args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)

@@ -15,3 +15,8 @@ def test_list_names_every_job(capsys):
 def test_run_writes_the_result(spark, sf0001, scratch):
     main(["run", "trip_time_deciles", sf0001, "--out", f"{scratch}/out"])
     assert spark.read.parquet(f"{scratch}/out").count() == 11
+
+
+def test_explain_prints_the_plan(spark, sf0001, capsys):
+    main(["run", "trip_time_deciles", sf0001, "--explain"])
+    assert "Physical Plan" in capsys.readouterr().out
