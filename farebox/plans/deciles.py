@@ -86,6 +86,12 @@ def net_fare_deciles_by_payment_type(spark: SparkSession, tables_dir: str) -> Da
     return deciles_of(fares, "y", by=["payment_type"])
 
 
+def net_fare_deciles_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rounded-rank deciles of net fare per vendor code, as stored."""
+    fares = fare_lines_typed(spark, tables_dir).select("vendor_id", net_fare().alias("y"))
+    return deciles_of(fares, "y", by=["vendor_id"])
+
+
 def joined_net_fare_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rounded-rank deciles of net fare over the trips joined to a fare."""
     pairs = joined_pairs(spark, tables_dir).select(net_fare().alias("y"))

@@ -18,7 +18,7 @@ from farebox.operators.regression import (
 from farebox.operators.regression import regression_terms_long as tagged_terms
 from farebox.operators.regression import hc0_standard_errors
 from farebox.operators.regression import ols_two_predictors as two_predictor_fit
-from farebox.plans.common import PAIR_ID, output_folder, regression_pairs
+from farebox.plans.common import PAIR_ID, joined_pairs, output_folder, regression_pairs
 from farebox.schemas import TRIP_DATA_LINES, TRIP_FARE_LINES, TRIP_KEY, check_schema
 from farebox.plans.outputs import (
     load_table, save_intermediate, write_delimited, write_result_text,
@@ -279,3 +279,9 @@ def ols_hc0_standard_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     The analytic counterpart of the bootstrap: ``term, estimate, se``.
     """
     return hc0_standard_errors(regression_pairs(spark, tables_dir), "x", "y")
+
+
+def ols_distance_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed-form least squares of net fare on trip distance over the joined trips."""
+    pairs = joined_pairs(spark, tables_dir, trip_cols=("trip_distance",))
+    return ols_fit(pairs.select("trip_distance", net_fare().alias("y")), "trip_distance", "y")
