@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 
 from farebox.functions import file_month, net_fare, pair_of
 from farebox.operators.positions import (
-    file_offsets as offsets_of, file_row_counts as counts_of, global_row_numbers as numbered,
-    keys_differ, locate_rows, zip_files,
+    file_offsets as offsets_of, file_positions, file_row_counts as counts_of,
+    global_row_numbers as numbered, keys_differ, locate_rows, with_pair, zip_files,
 )
 from farebox.operators.ranking import sample_per_group
 from farebox.operators.regression import SUMS, merge_stats, ols_from_sums, sufficient_stats
@@ -178,3 +178,43 @@ def locate_global_rows(spark: SparkSession, tables_dir: str, every: int = 97) ->
             .select("global_row", "src_file", "row_no",
                     F.col("trip_trip_time_in_secs").alias("x"),
                     net_fare("fare_total_amount", "fare_tolls_amount").alias("y")))
+
+
+def alignment_shift_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file pair, where fare lines match trip lines one position off.
+
+    A fare file missing a line matches trip line i+1 at fare position i from
+    that point on; a stray extra line matches trip line i-1.  For every fare
+    position up to the fare file's length the trip key (null equals null) is
+    compared with the trip lines at positions i, i+1 and i-1.  One row per
+    pair with both files: fare_rows, positions matching at each shift, and
+    the first position that matches only one off (``first_missing`` for +1,
+    ``first_stray`` for -1), null when there is none.
+    """
+    trips = with_pair(file_positions(trip_lines(spark, tables_dir).select(
+        "src_file", "line_no", *TRIP_KEY)))
+    fares = with_pair(file_positions(fare_lines_typed(spark, tables_dir).select(
+        "src_file", "line_no", *TRIP_KEY)))
+    t = trips.select("pair", F.col("src_file").alias("trip_src_file"), "row_no",
+                     *[F.col(k).alias(f"trip_{k}") for k in TRIP_KEY])
+    f = fares.select("pair", "row_no", *[F.col(k).alias(f"fare_{k}") for k in TRIP_KEY])
+
+    def matches(shift: int) -> DataFrame:
+        moved = t.withColumn("row_no", F.col("row_no") - F.lit(shift))
+        return (f.join(moved, ["pair", "row_no"])
+                .select("pair", "row_no", (keys_differ() == 0).alias(f"_m{shift + 1}")))
+
+    files = t.select("pair", "trip_src_file").distinct()
+    flags = (f.select("pair", "row_no").join(files, "pair")
+             .join(matches(0), ["pair", "row_no"], "left")
+             .join(matches(1), ["pair", "row_no"], "left")
+             .join(matches(-1), ["pair", "row_no"], "left"))
+    same, plus, minus = (F.coalesce(F.col(c), F.lit(False)) for c in ("_m1", "_m2", "_m0"))
+    return (flags.groupBy("pair", "trip_src_file").agg(
+        F.count(F.lit(1)).alias("fare_rows"),
+        F.count(F.when(same, 1)).alias("n_same"),
+        F.count(F.when(plus, 1)).alias("n_plus_one"),
+        F.count(F.when(minus, 1)).alias("n_minus_one"),
+        F.min(F.when(plus & ~same, F.col("row_no"))).alias("first_missing"),
+        F.min(F.when(minus & ~same, F.col("row_no"))).alias("first_stray"))
+        .drop("pair"))
