@@ -53,17 +53,15 @@ def sample_per_group(df: DataFrame, group_by: Sequence[str], id_cols: Sequence[s
     win, and ``out`` numbers them 1..k in u order.  To avoid ranking whole
     groups, only rows with ``u < (k + 6*sqrt(k) + 20) / size`` are ranked;
     that keeps at least k rows except with probability below 1e-8, and a group
-    where it does not is ranked in full, so the result is always exact.
+    where it does not is ranked in full, so the result is always exact.  The
+    final ranking sorts about k rows per group, never a whole large group.
     """
     groups = list(group_by)
     k_col = k if isinstance(k, Column) else F.lit(int(k))
     hashed = df.withColumn(
         "_u", uniform01(F.lit(seed), *salt, *[F.col(c) for c in groups + list(id_cols)]))
-    sizes = hashed.groupBy(*groups).agg(F.count(F.lit(1)).alias("_size"))
-    if isinstance(k, Column):
-        sizes = sizes.withColumn("_k", k_col)
-    else:
-        sizes = sizes.withColumn("_k", F.lit(int(k)))
+    sizes = (hashed.groupBy(*groups).agg(F.count(F.lit(1)).alias("_size"))
+             .withColumn("_k", k_col))
     margin = F.col("_k") + F.lit(6.0) * F.sqrt(F.col("_k")) + F.lit(20.0)
     sizes = sizes.withColumn("_p", F.least(F.lit(1.0), margin / F.col("_size")))
     kept = hashed.join(sizes, groups).where(F.col("_u") < F.col("_p"))
