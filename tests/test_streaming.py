@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from farebox.plans import sql
 from farebox.streaming import jobs
 from tests.compare import diff_rows, duckdb_rows
-from farebox.plans import sql
 
 
 def _land(src: str, landing: str, table: str, files: list[str], tag: str) -> None:
     """Copy the lines of ``files`` of ``table`` into one new Parquet file in ``landing``."""
     t = pq.read_table(f"{src}/{table}.parquet")
-    part = t.filter(pc.is_in(t["src_file"], value_set=__import__("pyarrow").array(files)))
+    part = t.filter(pc.is_in(t["src_file"], value_set=pa.array(files)))
     pq.write_table(part, f"{landing}/{table}_{tag}.parquet")
 
 
@@ -52,7 +55,6 @@ def _check(spark, src, df, name):
 ])
 def test_stream_over_several_runs(spark, sf0001, scratch, name, tables):
     landing, out = f"{scratch}/landing", f"{scratch}/out"
-    import os
     os.makedirs(landing)
     job = getattr(jobs, name)
     df = _arrive_in_three_runs(sf0001, landing, tables, lambda: job(spark, landing, out, max_files=1))
