@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from farebox.functions import parse_money
 from farebox.operators.parsing import (
     classify_fare_lines, net_fare_from_lines, parse_term_records, pick_fields, sum_by_key,
 )
@@ -66,3 +71,16 @@ def test_term_records(spark):
     sums = {r["key"]: (r["total"], r["n_values"])
             for r in sum_by_key(parse_term_records(_lines(spark, texts))).collect()}
     assert sums == {"X": (987.0, 2), "Y": (15.48, 2), "x2": (5.0, 1)}
+
+
+_PLAIN = re.compile(r"[+-]?[0-9]{1,8}(\.[0-9]{0,2})?")
+
+
+@settings(max_examples=10, deadline=None)
+@given(texts=st.lists(st.text(alphabet="0123456789+-. eN\\", min_size=0, max_size=12),
+                      min_size=1, max_size=40))
+def test_parse_money_matches_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_money(F.col("t"))).collect()]
+    want = [Decimal(t).quantize(Decimal("0.01")) if _PLAIN.fullmatch(t) else None for t in texts]
+    assert got == want
