@@ -84,3 +84,29 @@ def test_parse_money_matches_python(spark, texts):
     got = [r[0] for r in df.select(parse_money(F.col("t"))).collect()]
     want = [Decimal(t).quantize(Decimal("0.01")) if _PLAIN.fullmatch(t) else None for t in texts]
     assert got == want
+
+
+_NUMBER = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+
+
+@settings(max_examples=10, deadline=None)
+@given(records=st.lists(st.tuples(st.sampled_from(["X", "Y", "x2", "N ", ""]),
+                                  st.text(alphabet="0123456789.+-e \r\tna", max_size=8),
+                                  st.booleans()),
+                        min_size=1, max_size=40))
+def test_term_records_match_python(spark, records):
+    lines = [f"{k}\t{v}" if tab else f"{k}{v}" for k, v, tab in records]
+    got = {r["key"]: (r["total"], r["n_values"])
+           for r in sum_by_key(parse_term_records(_lines(spark, lines))).collect()}
+    want = {}
+    for line in lines:
+        if "\t" not in line:
+            continue
+        key, value = line.split("\t", 1)
+        value = value.strip(" \t\n\x0b\f\r")
+        if _NUMBER.fullmatch(value):
+            total, n = want.get(key, (0.0, 0))
+            want[key] = (total + float(value), n + 1)
+    assert set(got) == set(want)
+    for key, (total, n) in want.items():
+        assert got[key][1] == n and got[key][0] == pytest.approx(total, rel=1e-12, abs=1e-12)
