@@ -110,3 +110,46 @@ def test_term_records_match_python(spark, records):
     assert set(got) == set(want)
     for key, (total, n) in want.items():
         assert got[key][1] == n and got[key][0] == pytest.approx(total, rel=1e-12, abs=1e-12)
+
+
+def _status(line: str) -> str:
+    """The fare-line rule, written directly in Python for comparison."""
+    import datetime as dt
+
+    text = line.rstrip("\r")
+    if text.startswith("\ufeff"):
+        text = text[1:]
+    fields = [f.strip(" \t\n\x0b\f\r") for f in text.split(",")]
+    if fields[0] == "medallion":
+        return "header"
+    if len(fields) != 11:
+        return "bad"
+    try:
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", fields[3]):
+            return "bad"
+        dt.datetime.strptime(fields[3], "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return "bad"
+    ok = all(a in ("", "\\N") or _PLAIN.fullmatch(a) for a in fields[5:11])
+    return "ok" if ok else "bad"
+
+
+# Made-up fare lines, many of them deliberately broken.
+_AMOUNT = st.sampled_from(["", "\\N", "12", "12.5", "12.50", "-3.25", "1e3", "NA", " 7 ", "1.234", "x"])
+_PICKUP = st.sampled_from(["2013-01-05 10:00:00", "2013-02-30 10:00:00", "2013-1-5 10:00:00",
+                           "2013-01-05T10:00:00", "", "2013-12-31 23:59:59"])
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows=st.lists(st.tuples(st.sampled_from(["M1", "medallion", " m2 "]), _PICKUP,
+                               st.lists(_AMOUNT, min_size=6, max_size=6),
+                               st.integers(-2, 1), st.sampled_from(["", "\r", "\r\r"])),
+                     min_size=1, max_size=30))
+def test_fare_statuses_match_python(spark, rows):
+    lines = []
+    for med, pickup, amounts, extra, end in rows:
+        fields = [med, "H1", "AXV", pickup, "CRD", *amounts] + ["9"] * max(0, extra)
+        fields = fields[:len(fields) + min(0, extra)]
+        lines.append(",".join(fields) + end)
+    got = [r["status"] for r in classify_fare_lines(_lines(spark, lines)).orderBy("line_no").collect()]
+    assert got == [_status(line) for line in lines]
