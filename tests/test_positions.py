@@ -32,6 +32,7 @@ def _lines(spark, name, keys):
 
 
 def _keys(n):
+    """Made-up trip keys for the tests."""
     return [(f"M{i}", f"H{i}", "V", f"2013-01-01 00:00:{i:02d}") for i in range(1, n + 1)]
 
 

@@ -11,6 +11,7 @@ from farebox.sources.text import scan_lines
 
 
 def test_delimited_round_trip_keeps_nulls(spark, scratch):
+    # Made-up medallions and amounts.
     df = spark.createDataFrame([("M1", 600, Decimal("5.33"), Decimal("20.33")), (None, 60, None, Decimal("2.50"))],
                                "m string, x int, tolls decimal(10,2), total decimal(10,2)")
     write_delimited(df, f"{scratch}/out")
