@@ -39,8 +39,9 @@ def shingles(text: bytes, words: int) -> np.ndarray:
 
 def split_paragraphs(docs: DataFrame, id_col: str, text_col: str, least_words: int) -> DataFrame:
     """``id``, ``row``, ``paragraph`` (from 1), ``text`` and its hash of every line with enough words."""
-    lines = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"),
-                        F.posexplode(F.split(text_col, "\n")).alias("paragraph", "text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("lines"),
+                       F.monotonically_increasing_id().alias("row"))
+    lines = rows.select("id", "row", F.posexplode(F.split("lines", "\n")).alias("paragraph", "text"))
     spaces = F.regexp_count("text", F.lit(r"[^ \t-\r]++"))
     return lines.where(F.length("text") >= 2 * least_words - 1).where(spaces >= least_words).select(
         "id", "row", (F.col("paragraph") + 1).alias("paragraph"), "text", F.xxhash64("text").alias("hash"))
@@ -122,10 +123,9 @@ def repeated_paragraphs(docs: DataFrame, id_col: str, text_col: str, least_words
     null and empty texts have none; a row with a null id comes last in its
     class.  Other columns are ignored.
     """
-    lines = split_paragraphs(docs, id_col, text_col, least_words)
+    lines = save_step(split_paragraphs(docs, id_col, text_col, least_words), "paragraphs")
     linked = connected_components(similar_links(lines.select("hash", "text"), similarity, recall, shingle_words))
-    marked = save_step(lines.drop("text"), "paragraphs")
-    classes = marked.join(linked.withColumnRenamed("node", "hash"), "hash", "left").select(
+    classes = lines.drop("text").join(linked.withColumnRenamed("node", "hash"), "hash", "left").select(
         "id", "row", "paragraph", F.coalesce("component", "hash").alias("class_id"))
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", "row", "paragraph")
     first = classes.groupBy("class_id").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
