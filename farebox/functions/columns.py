@@ -12,11 +12,11 @@ ASCII_WHITESPACE = " \t\n\x0b\f\r"
 #: A plain decimal: optional sign, one to eight digits, optional point and at
 #: most two fraction digits.  Anything else (exponents, ``nan``, ``\N``,
 #: ``NA``, thousands separators) is not a number for money fields.
-PLAIN_DECIMAL = r"^[+-]?[0-9]{1,8}(\.[0-9]{0,2})?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]{1,8}(\.[0-9]{0,2})?\z"
 
 #: A number in a regression record: optional sign, digits with an optional
 #: point and fraction (at least one digit overall), optional exponent.
-RECORD_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+RECORD_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def col_of(c: str | Column) -> Column:

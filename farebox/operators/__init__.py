@@ -13,5 +13,5 @@
   statuses, tagged regression records.
 * ``bootstrap``  -- Bag of Little Bootstraps: bags, resample weights, replicate fits,
   standard errors, intervals.
-* ``basics``     -- projections, numeric parsing, complete cases, unions, lookups.
+* ``basics``     -- lookups of rows by position.
 """

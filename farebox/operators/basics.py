@@ -1,55 +1,10 @@
-"""Small table operators: projections, numeric parsing, complete cases, unions, lookups."""
+"""Lookups of rows by position."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from farebox.functions.columns import PLAIN_DECIMAL
-
-
-def project_columns(df: DataFrame, keep: Sequence[str] = (), **renames: str) -> DataFrame:
-    """Keep ``keep`` and the columns of ``renames`` (``new=old``), renamed."""
-    return df.select(*keep, *[F.col(old).alias(new) for new, old in renames.items()])
-
-
-def parse_numeric(df: DataFrame, cols: Sequence[str], on_error: str = "drop",
-                  dtype: T.DataType = T.DecimalType(10, 2), pattern: str = PLAIN_DECIMAL) -> DataFrame:
-    """Text columns to numbers; text not matching ``pattern`` is bad.
-
-    ``on_error``: ``'drop'`` removes rows with any bad field, ``'null'``
-    gives null, ``'zero'`` gives 0 (no numeric-prefix reading).
-    """
-    if on_error not in ("drop", "null", "zero"):
-        raise ValueError(f"unknown on_error {on_error!r}")
-    out = df
-    for c in cols:
-        value = F.when(F.coalesce(F.col(c).rlike(pattern), F.lit(False)), F.col(c).try_cast(dtype))
-        if on_error == "zero":
-            value = F.coalesce(value, F.lit(0).cast(dtype))
-        out = out.withColumn(c, value)
-    if on_error == "drop":
-        out = out.dropna(subset=list(cols))
-    return out
-
-
-def complete_cases(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows where every one of ``cols`` is present (whole rows are dropped, never single values)."""
-    return df.dropna(subset=list(cols))
-
-
-def concat_parts(*dfs: DataFrame) -> DataFrame:
-    """UNION ALL of parts with the same columns (matched by name)."""
-    return reduce(lambda a, b: a.unionByName(b), dfs)
-
-
-def distinct_union(*dfs: DataFrame) -> DataFrame:
-    """UNION DISTINCT of parts with the same columns (matched by name)."""
-    return concat_parts(*dfs).distinct()
 
 
 def gather_rows(df: DataFrame, positions: DataFrame, on: Sequence[str] = ("src_file", "row_no")) -> DataFrame:

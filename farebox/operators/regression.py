@@ -4,7 +4,8 @@ Sums are exact decimals, so partial sums from months, workers or stream
 batches add up to the same totals in any order.  Fits from rows use Spark's
 one-pass ``regr_*`` aggregates; fits from sums use the textbook formula
 ``slope = (sxy - sx*sy/n) / (sxx - sx^2/n)``, ``intercept = sy/n - slope*sx/n``
-in double precision, null when n = 0 or x is constant.
+in double precision, null when n = 0 or x is constant.  Whether x is constant
+is decided on the exact sums.
 """
 
 from __future__ import annotations
@@ -79,11 +80,29 @@ def merge_stats(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
           for c in SUMS[1:]])
 
 
-def fit_from_sums(n: Column, sx: Column, sy: Column, sxy: Column, sxx: Column) -> tuple[Column, Column]:
-    """Slope and intercept columns from the five sums (double precision)."""
+def constant_x(n: Column, sx: Column, sxx: Column) -> Column:
+    """True when all of the n whole numbers behind exact sums are equal.
+
+    They are equal to q exactly when their sum is n*q and that of their squares
+    q times their sum, which needs far fewer digits than comparing n*sxx with
+    the square of sx.
+    """
+    whole = T.DecimalType(25, 0)
+    q = F.round(sx / F.nullif(n, F.lit(0)), 0).cast(T.DecimalType(12, 0))
+    return (q * n.cast(whole) == sx) & (q * sx.cast(whole) == sxx)
+
+
+def fit_from_sums(n: Column, sx: Column, sy: Column, sxy: Column, sxx: Column,
+                  constant: Column | None = None) -> tuple[Column, Column]:
+    """Slope and intercept columns from the five sums (double precision).
+
+    ``constant`` tells where x is constant, if the sums allow an exact test.
+    """
     nd, sxd, syd, sxyd, sxxd = (c.cast(T.DoubleType()) for c in (n, sx, sy, sxy, sxx))
     den = sxxd - sxd * sxd / nd
     ok = (nd > 0) & (den != 0)
+    if constant is not None:
+        ok = ok & ~constant
     slope = F.when(ok, (sxyd - sxd * syd / nd) / den)
     intercept = F.when(ok, syd / nd - slope * sxd / nd)
     return slope, intercept
@@ -91,7 +110,8 @@ def fit_from_sums(n: Column, sx: Column, sy: Column, sxy: Column, sxx: Column) -
 
 def ols_from_sums(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``by..., n, slope, intercept`` from a table of sums."""
-    slope, intercept = fit_from_sums(*[F.col(c) for c in SUMS])
+    slope, intercept = fit_from_sums(*[F.col(c) for c in SUMS],
+                                     constant=constant_x(F.col("n"), F.col("sx"), F.col("sxx")))
     return stats.select(*by, F.col("n").cast(T.LongType()).alias("n"),
                         slope.alias("slope"), intercept.alias("intercept"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions import file_month, net_fare, pair_of
+from farebox.operators.basics import gather_rows
 from farebox.operators.positions import (
     file_offsets as offsets_of, file_positions, file_row_counts as counts_of,
     global_row_numbers as numbered, keys_differ, locate_rows, with_pair, zip_files,
@@ -156,6 +157,23 @@ def net_fare_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     return saved.select("src_file", "file_month", "line_no", "net_fare")
 
 
+def values_at(trips: DataFrame, fares: DataFrame, offsets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``global_row, src_file, row_no, x, y`` for the distinct global rows in ``wanted``.
+
+    x is the trip time there and y the net fare at the same position of the
+    paired fare file.  Both files' lines are numbered, reduced to the wanted
+    positions, and only then joined.
+    """
+    located = locate_rows(wanted, offsets).withColumn("pair", pair_of("src_file"))
+    x = gather_rows(file_positions(trips.select("src_file", "line_no", "trip_time_in_secs")), located)
+    y = gather_rows(file_positions(fares.select("src_file", "line_no", net_fare().alias("y")))
+                    .withColumn("pair", pair_of("src_file")), located, ["pair", "row_no"])
+    return (located.join(x.select("src_file", "row_no", F.col("trip_time_in_secs").alias("x")),
+                         ["src_file", "row_no"], "left")
+            .join(y.select("pair", "row_no", "y"), ["pair", "row_no"], "left")
+            .select("global_row", "src_file", "row_no", "x", "y"))
+
+
 def locate_global_rows(spark: SparkSession, tables_dir: str, every: int = 97) -> DataFrame:
     """Trip time and net fare at chosen global rows, found through the file offsets.
 
@@ -163,21 +181,11 @@ def locate_global_rows(spark: SparkSession, tables_dir: str, every: int = 97) ->
     for a bootstrap's drawn rows.
     """
     trips = trip_lines(spark, tables_dir)
-    fares = fare_lines_typed(spark, tables_dir)
     offsets = offsets_of(trips.select("src_file", "line_no"))
     n_rows = offsets.agg(F.max("hi")).first()[0] or 0
     # Positions are generated in parallel, never as one array.
     wanted = spark.range(1, n_rows + 1, every).select(F.col("id").alias("global_row"))
-    located = locate_rows(wanted, offsets)
-    z = zip_files(trips, fares, ["trip_time_in_secs"], ["tolls_amount", "total_amount"],
-                  how="left")
-    return (located.join(z.select("trip_src_file", "row_no", "trip_trip_time_in_secs",
-                                  "fare_tolls_amount", "fare_total_amount")
-                         .withColumnRenamed("trip_src_file", "src_file"),
-                         ["src_file", "row_no"], "left")
-            .select("global_row", "src_file", "row_no",
-                    F.col("trip_trip_time_in_secs").alias("x"),
-                    net_fare("fare_total_amount", "fare_tolls_amount").alias("y")))
+    return values_at(trips, fare_lines_typed(spark, tables_dir), offsets, wanted)
 
 
 def alignment_shift_repair(spark: SparkSession, tables_dir: str) -> DataFrame:

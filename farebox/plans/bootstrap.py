@@ -1,20 +1,27 @@
 """Bag of Little Bootstraps for the line of net fare on trip time.
 
 The steps save their outputs (subsamples, weights, fits) in a folder named by
-the input, the parameters and the counted n, so a stopped run resumes from
-the last finished step and a rerun with the same seed reuses the same draw.
+the input, the parameters and a fingerprint of the joined data, so a stopped
+run resumes from the last finished step, a rerun with the same seed reuses the
+same draw, and changed data is drawn anew.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.operators import bootstrap as blb
+from farebox.operators.basics import attach_values
+from farebox.operators.positions import file_offsets
 from farebox.operators.regression import ols_fit
+from farebox.plans.alignment import values_at
 from farebox.plans.common import PAIR_ID, output_folder, regression_pairs
 from farebox.plans.outputs import save_intermediate, saved_or_compute
+from farebox.sources.tables import fare_lines_typed, trip_lines
 
 BAGS = 10
 REPS = 100
@@ -30,20 +37,23 @@ class LittleBootstrap:
         self.spark, self.tables_dir = spark, tables_dir
         self.bags, self.reps, self.gamma, self.seed, self.method = bags, reps, gamma, seed, method
         self.population = regression_pairs(spark, tables_dir).select(*PAIR_ID, "x", "y")
-        self._n: int | None = None
+
+    @cached_property
+    def fingerprint(self) -> tuple[int, int | None]:
+        """Row count and order-free checksum of the joined data, taken on every run."""
+        row = self.population.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*PAIR_ID, "x", "y"))).first()
+        return row[0], row[1]
 
     @property
     def n(self) -> int:
-        """Rows of the joined data, counted on every run."""
-        if self._n is None:
-            self._n = int(self.population.count())
-        return self._n
+        """Rows of the joined data."""
+        return self.fingerprint[0]
 
     @property
     def base(self) -> str:
-        """Folder of the saved steps; it names n, so other data never reuses them."""
+        """Folder of the saved steps; other data never reuses them."""
         return output_folder(self.spark, "blb", self.tables_dir, self.bags, self.gamma,
-                             self.seed, self.n)
+                             self.seed, *self.fingerprint)
 
     @property
     def m(self) -> int:
@@ -100,6 +110,23 @@ def blb_bag_row_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (s.groupBy(*PAIR_ID).agg(F.count(F.lit(1)).cast(T.IntegerType()).alias("n_bags")))
 
 
+def blb_values_by_position(spark: SparkSession, tables_dir: str, bags: int = BAGS, gamma: float = GAMMA,
+                           seed: int = 0) -> DataFrame:
+    """Bags of global trip rows, with trip time and net fare fetched once for all bags."""
+    trips = trip_lines(spark, tables_dir)
+    offsets = file_offsets(trips.select("src_file", "line_no"))
+    n = offsets.agg(F.max("hi")).first()[0] or 0
+    rows = spark.range(1, n + 1).select(F.col("id").alias("global_row"))
+    m = blb.bag_size(n, gamma)
+    base = output_folder(spark, "blb_values_by_position", tables_dir)
+    slots = save_intermediate(blb.subsamples(rows, ["global_row"], m, bags, seed, n), f"{base}/slots")
+    if blb.short_bags(slots, m, bags):
+        slots = save_intermediate(blb.subsamples(rows, ["global_row"], m, bags, seed, prefilter=False),
+                                  f"{base}/slots")
+    values = values_at(trips, fare_lines_typed(spark, tables_dir), offsets, slots.select("global_row").distinct())
+    return attach_values(slots, values).select("bag", "slot", "global_row", "src_file", "row_no", "x", "y")
+
+
 def blb_standard_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standard errors of slope and intercept by the little bootstrap."""
     run = LittleBootstrap(spark, tables_dir)

@@ -14,8 +14,8 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = [deciles, lines, regression, alignment, bootstrap, loading, quality, streams]
 _HELPERS = {"net_fares", "export_join", "read_export_points", "iterative_fit",
-            "ols_two_predictors_of", "descent_schedule", "write_fare_outcomes", "load_report",
-            "reload_month", "reload_months", "ingest_new_files", "read_ingested"}
+            "ols_two_predictors_of", "write_fare_outcomes", "load_report",
+            "reload_month", "values_at", "reload_months", "ingest_new_files", "read_ingested"}
 
 
 def jobs() -> dict[str, Job]:

@@ -55,7 +55,7 @@ def fare_deciles_cumfreq(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deciles by the cumulative-frequency rule from saved per-file frequency tables."""
     base = output_folder(spark, "fare_deciles_cumfreq", tables_dir)
     fares = net_fares(spark, tables_dir)
-    parts = save_intermediate(value_frequencies(fares, "y", by=["src_file"]),
+    parts = save_intermediate(value_frequencies(fares, "y", by=["src_file"]).repartition("src_file"),
                               f"{base}/partials", partition_by=["src_file"])
     merged = merge_frequencies(parts.drop("src_file"))
     return exact_deciles(merged, rule="cumfreq")

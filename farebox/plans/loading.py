@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from farebox.functions import file_month
 from farebox.plans.common import output_folder
 from farebox.schemas import TRIP_DATA_LINES, TRIP_FARE_LINES, TRIP_FARE_FIELDS, check_schema
-from farebox.plans.outputs import load_table
+from farebox.plans.outputs import load_table, save_intermediate
 from farebox.sources.tables import distinct_lines, read_table, with_file_month
 
 
@@ -55,13 +55,18 @@ def reload_months(trips: DataFrame, table_path: str, months: list[int] | None =
     One pass over ``trips``: dynamic partition overwrite replaces exactly the
     month folders that receive rows, and only when the write commits, so
     other months are untouched and a rerun or a run after a stop leaves the
-    same table.
+    same table.  A given month that has no rows any more is emptied.
     """
     rows = with_file_month(distinct_lines(trips))
     if months is not None:
         rows = rows.where(F.col("file_month").isin(list(months)))
     (rows.select(*TRIP_TABLE_COLUMNS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("file_month").parquet(table_path))
+    if months is not None:
+        filled = {r[0] for r in rows.select("file_month").distinct().collect()}
+        for month in set(months) - filled:  # at most twelve
+            (rows.select(*TRIP_TABLE_COLUMNS).drop("file_month").limit(0).write.mode("overwrite")
+             .parquet(f"{table_path}/file_month={month}"))
 
 
 def reload_month(trips: DataFrame, table_path: str, month: int) -> None:
@@ -76,8 +81,8 @@ def month_partition_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     same table as reloading them one at a time.
     """
     path = f"{output_folder(spark, 'month_partition_reload', tables_dir)}/trip_data"
-    reload_months(read_table(spark, tables_dir, "trip_data"), path)
-    return spark.read.parquet(path).select(*TRIP_TABLE_COLUMNS)
+    reload_months(read_table(spark, tables_dir, "trip_data"), path, list(range(1, 13)))
+    return save_intermediate(spark.read.parquet(path).select(*TRIP_TABLE_COLUMNS), f"{path}_read")
 
 
 INGEST_COLUMNS = ["src_file", "line_no", "file_month", "medallion", "hack_license", "vendor_id",
@@ -105,7 +110,7 @@ def ingest_new_files(spark: SparkSession, source: DataFrame, table_path: str) ->
     if not new_files:
         return []
     run_id = uuid.uuid4().hex
-    rows = (with_file_month(distinct_lines(source.where(F.col("src_file").isin(new_files))))
+    rows = (with_file_month(distinct_lines(source.join(files, "src_file", "left_semi")))
             .select(*INGEST_COLUMNS))
     rows.write.mode("append").partitionBy("file_month").parquet(f"{table_path}/data/run={run_id}")
     spark.createDataFrame([(f, run_id) for f in new_files], "src_file string, run string") \

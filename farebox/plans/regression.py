@@ -21,7 +21,7 @@ from farebox.operators.regression import ols_two_predictors as two_predictor_fit
 from farebox.plans.common import PAIR_ID, joined_pairs, output_folder, regression_pairs
 from farebox.schemas import TRIP_DATA_LINES, TRIP_FARE_LINES, TRIP_KEY, check_schema
 from farebox.plans.outputs import (
-    load_table, save_intermediate, write_delimited, write_result_text,
+    load_table, of_this_run, save_intermediate, write_delimited, write_result_text,
 )
 from farebox.sources.tables import fare_lines_typed, read_table, trip_lines, with_file_month
 from farebox.sources.text import scan_lines
@@ -42,11 +42,13 @@ def trip_fare_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 EXPORT_COLUMNS = ["medallion", "trip_time_in_secs", "tolls_amount", "total_amount"]
 
 
-def export_join(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
+def export_join(spark: SparkSession, tables_dir: str,
+                own_text: bool = False) -> tuple[DataFrame, str]:
     """Load both tables (``export_trip_data``, ``export_trip_fare``), join them on the
     trip key and export four columns as text.
 
-    Returns the saved pairs and the folder of the exported text.
+    Returns the saved pairs and the folder of the exported text.  That folder
+    is replaced by every export, unless ``own_text`` asks for one of this run.
     """
     base = output_folder(spark, "join_export_text", tables_dir)
     trips_raw = read_table(spark, tables_dir, "trip_data")
@@ -59,8 +61,9 @@ def export_join(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
                        "export_trip_fare", f"{base}/tables/trip_fare")
     pairs = join_trip_fare(trips, fares, ["trip_time_in_secs"], ["tolls_amount", "total_amount"])
     saved = save_intermediate(pairs.select(*EXPORT_COLUMNS, *PAIR_ID), f"{base}/pairs")
-    write_delimited(saved.select(*EXPORT_COLUMNS), f"{base}/text")
-    return saved, f"{base}/text"
+    text_dir = of_this_run(f"{base}/text") if own_text else f"{base}/text"
+    write_delimited(saved.select(*EXPORT_COLUMNS), text_dir)
+    return saved, text_dir
 
 
 def join_export_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +80,7 @@ def read_export_points(spark: SparkSession, text_dir: str) -> DataFrame:
     """
     lines = scan_lines(spark, text_dir).withColumnRenamed("value", "line")
     picked = pick_fields(lines, {"_x": -3, "_tolls": -2, "_total": -1})
-    num = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+    num = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
     ok = F.col("_x").rlike(num) & F.col("_tolls").rlike(num) & F.col("_total").rlike(num)
     return (picked.where(F.coalesce(ok, F.lit(False)))
             .select((F.col("_total").cast(T.DecimalType(10, 2))
@@ -87,7 +90,7 @@ def read_export_points(spark: SparkSession, text_dir: str) -> DataFrame:
 
 def export_regression_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled points (net fare, trip time) parsed back from the exported join text."""
-    _, text_dir = export_join(spark, tables_dir)
+    _, text_dir = export_join(spark, tables_dir, own_text=True)
     return read_export_points(spark, text_dir)
 
 
@@ -120,7 +123,7 @@ def iterative_fit(points: DataFrame, features: list[str], label: str,
 
 def iterative_fit_from_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net fare on trip time by an iterative fit over the exported join text."""
-    _, text_dir = export_join(spark, tables_dir)
+    _, text_dir = export_join(spark, tables_dir, own_text=True)
     points = read_export_points(spark, text_dir)
     return iterative_fit(points, ["x"], "label", ["slope"])
 
@@ -143,8 +146,7 @@ def regression_terms_long(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def regression_term_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five sums as tagged records summed per tag, written as key TAB total."""
-    _, text_dir = export_join(spark, tables_dir)
-    saved = spark.read.parquet(text_dir.rsplit("/", 1)[0] + "/pairs")
+    saved, _ = export_join(spark, tables_dir)
     pairs = (saved.select(*PAIR_ID, F.col("trip_time_in_secs").alias("x"),
                           net_fare().alias("y")))
     records = tagged_terms(pairs, "x", "y")
@@ -200,6 +202,8 @@ def ols_two_predictors_of(pairs: DataFrame) -> DataFrame:
 def ols_iterative_two_predictors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net fare on trip time and surcharge by L-BFGS; reaches the closed form."""
     pairs = _two_predictor_pairs(spark, tables_dir)
+    if two_predictor_fit(pairs, "x", "surcharge", "y").isEmpty():  # collinear: no single solution
+        return spark.createDataFrame([], "term string, estimate double")
     return iterative_fit(pairs, ["x", "surcharge"], "y", ["trip_time", "surcharge"])
 
 
@@ -231,48 +235,6 @@ def trip_key_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_keys(trip_lines(spark, tables_dir))
 
 
-def descent_schedule(stats: dict, iterations: int = 200, step: float = 0.1,
-                     tolerance: float = 0.001) -> tuple[float, float, int]:
-    """Full-batch gradient descent on squared loss, as MLlib's SGD schedules it.
-
-    Weights start at 0; iteration i moves by ``step / sqrt(i)`` times the mean
-    gradient, which for squared loss depends on the data only through the five
-    sums.  From the second iteration on it stops when the update is below
-    ``tolerance`` relative to the weights; weights that overflow are carried on
-    (as infinities or NaN) to the end of the schedule.  Unscaled seconds make
-    it diverge; that is the schedule's result.
-    """
-    import math
-
-    n, sx, sy, sxy, sxx = (float(stats[c]) for c in SUMS)
-    w, b = 0.0, 0.0
-    done = 0
-    if n == 0:
-        return w, b, 0
-    for i in range(1, iterations + 1):
-        gw = (w * sxx + b * sx - sxy) / n
-        gb = (w * sx + b * n - sy) / n
-        rate = step / math.sqrt(i)
-        nw, nb = w - rate * gw, b - rate * gb
-        diff = math.hypot(nw - w, nb - b)
-        w, b, done = nw, nb, i
-        if i >= 2 and diff < tolerance * max(math.hypot(w, b), 1.0):
-            break
-    return w, b, done
-
-
-def fixed_schedule_descent_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gradient descent exactly as scheduled: 200 iterations, step 0.1, raw seconds.
-
-    ``term, estimate, iterations``.  One pass computes the sums; the schedule
-    then runs on those five numbers.
-    """
-    stats = sufficient_stats(regression_pairs(spark, tables_dir), "x", "y").collect()[0].asDict()
-    w, b, done = descent_schedule(stats)
-    return spark.createDataFrame([("slope", w, done), ("intercept", b, done)],
-                                 "term string, estimate double, iterations int")
-
-
 def ols_hc0_standard_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heteroscedasticity-consistent (HC0) standard errors of the joined-trip line.
 

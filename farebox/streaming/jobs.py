@@ -29,21 +29,29 @@ from pyspark.sql import types as T
 from farebox.functions import net_fare
 from farebox.operators.parsing import classify_fare_lines
 from farebox.operators.quantiles import exact_deciles
-from farebox.operators.regression import SUMS, fit_from_sums, merge_stats, sufficient_stats
+from farebox.operators.regression import SUMS, constant_x, fit_from_sums, merge_stats, sufficient_stats
 from farebox.schemas import LINE_ID, RAW_LINES, TRIP_DATA_LINES, TRIP_FARE_LINES, TRIP_KEY
 
 
+#: Files that one micro-batch takes at most, so that a first run works through
+#: a large backlog in bounded steps.
+MAX_FILES = 1000
+#: What may follow a table's name in the name of a landed file or folder.
+SUFFIX = "{,[-.0-9]*,_[0-9]*}"
+
+
 def read_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType,
-                max_files: int | None = None) -> DataFrame:
-    """A stream of the Parquet files of ``table`` landing in ``folder``.
+                max_files: int | None = MAX_FILES) -> DataFrame:
+    """A stream of the Parquet data of ``table`` landing in ``folder``.
 
-    Files named ``<table>*.parquet`` are picked up as they appear.
+    Picks up single files and folders of part files as they appear.  They are
+    named ``<table>.parquet``, or carry a number or date after the table's name
+    (``trip_fare_07.parquet``, ``trip_fare-2013-07.parquet``).
     """
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}{SUFFIX}.parquet")
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -70,7 +78,7 @@ FREQ_SCHEMA = "value decimal(11,2), freq bigint"
 
 
 def stream_net_fare_frequencies(spark: SparkSession, source: str, out: str,
-                                max_files: int | None = None) -> DataFrame:
+                                max_files: int | None = MAX_FILES) -> DataFrame:
     """Running frequency table of net fare over a stream of fare files."""
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/frequencies")
@@ -81,10 +89,12 @@ def stream_net_fare_frequencies(spark: SparkSession, source: str, out: str,
 
 
 def stream_net_fare_deciles(spark: SparkSession, source: str, out: str,
-                            max_files: int | None = None) -> DataFrame:
+                            max_files: int | None = MAX_FILES) -> DataFrame:
     """Exact rounded-rank deciles of net fare, updated after every batch."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        exact_deciles(batch).write.mode("overwrite").parquet(f"{out}/deciles")
+        frequencies = batch.persist()  # the deciles read it several times
+        exact_deciles(frequencies).write.mode("overwrite").parquet(f"{out}/deciles")
+        frequencies.unpersist()
 
     _run(_fare_values(spark, source, max_files).writeStream.outputMode("complete")
          .foreachBatch(publish), f"{out}/checkpoint")
@@ -113,7 +123,7 @@ def _pair_stream(spark: SparkSession, source: str, max_files: int | None) -> Dat
 
 
 def stream_trip_fare_join(spark: SparkSession, source: str, out: str,
-                          max_files: int | None = None) -> DataFrame:
+                          max_files: int | None = MAX_FILES) -> DataFrame:
     """Stream-stream inner join on the trip key; each pair appended exactly once."""
     _run(_pair_stream(spark, source, max_files).writeStream.outputMode("append")
          .format("parquet").option("path", f"{out}/pairs"), f"{out}/checkpoint")
@@ -121,7 +131,7 @@ def stream_trip_fare_join(spark: SparkSession, source: str, out: str,
 
 
 def stream_regression_sums(spark: SparkSession, source: str, out: str,
-                           max_files: int | None = None) -> DataFrame:
+                           max_files: int | None = MAX_FILES) -> DataFrame:
     """Running regression sums and fit over the streaming trip-fare join.
 
     Each batch's new pairs are summed and saved under its batch id; the
@@ -138,7 +148,8 @@ def stream_regression_sums(spark: SparkSession, source: str, out: str,
                            "n bigint, sx decimal(38,0), sy decimal(38,2), "
                            "sxy decimal(38,2), sxx decimal(38,0)")
     merged = merge_stats(parts.select(*SUMS))
-    slope, intercept = fit_from_sums(*[F.col(c) for c in SUMS])
+    slope, intercept = fit_from_sums(*[F.col(c) for c in SUMS],
+                                     constant=constant_x(F.col("n"), F.col("sx"), F.col("sxx")))
     return merged.select(*SUMS, slope.alias("slope"), intercept.alias("intercept"))
 
 
@@ -147,17 +158,18 @@ QUARANTINE_COLUMNS = ["src_file", "line_no", "status", "line", "medallion", "pic
 
 
 def stream_fare_lines_quarantine(spark: SparkSession, source: str, out: str,
-                                 max_files: int | None = None) -> DataFrame:
+                                 max_files: int | None = MAX_FILES) -> DataFrame:
     """Parse raw fare lines as they arrive; ok rows to a typed table, bad lines aside."""
     lines = read_stream(spark, source, "fare_lines", RAW_LINES, max_files).dropDuplicates(LINE_ID)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_fare_lines(batch)
+        classified = classify_fare_lines(batch).persist()  # written three times
         classified.write.mode("overwrite").parquet(f"{out}/lines/batch_id={batch_id}")
         (classified.where(F.col("status") == "ok").drop("line", "status")
          .write.mode("overwrite").parquet(f"{out}/fares/batch_id={batch_id}"))
         (classified.where(F.col("status") == "bad").select("src_file", "line_no", "line")
          .write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}"))
+        classified.unpersist()
 
     _run(lines.writeStream.outputMode("append").foreachBatch(publish), f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/lines").select(*QUARANTINE_COLUMNS)

@@ -3,37 +3,15 @@
 from __future__ import annotations
 
 import os
-from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from farebox.operators.basics import (
-    attach_values, complete_cases, concat_parts, distinct_union, gather_rows, parse_numeric,
-    project_columns,
-)
+from farebox.operators.basics import attach_values, gather_rows
 from farebox.operators.positions import number_lines_in_file_order
 from farebox.sources.text import scan_trip_fare
 
 
-def test_project_and_complete_cases(spark):
-    df = spark.createDataFrame([("M1", 1, 2), ("M2", None, 3)], "m string, a int, b int")
-    out = complete_cases(project_columns(df, ["m"], x="a", y="b"), ["x", "y"])
-    assert out.columns == ["m", "x", "y"] and [tuple(r) for r in out.collect()] == [("M1", 1, 2)]
-
-
-def test_parse_numeric_modes(spark):
-    df = spark.createDataFrame([("1", "2.5"), ("x", "3"), ("4", "\\N")], "a string, b string")
-    assert parse_numeric(df, ["a", "b"], "drop").count() == 1
-    null = sorted(map(tuple, parse_numeric(df, ["a", "b"], "null").collect()), key=str)
-    assert (None, Decimal("3.00")) in null and (Decimal("4.00"), None) in null
-    zero = {tuple(r) for r in parse_numeric(df, ["a", "b"], "zero").collect()}
-    assert (Decimal("0.00"), Decimal("3.00")) in zero
-
-
-def test_unions_and_lookups(spark):
-    a = spark.createDataFrame([(1,), (2,)], "g long")
-    b = spark.createDataFrame([(2,), (3,)], "g long")
-    assert concat_parts(a, b).count() == 4 and distinct_union(a, b).count() == 3
+def test_lookups(spark):
     rows = spark.createDataFrame([("f", 1, 10), ("f", 2, 20)], "src_file string, row_no long, x int")
     pos = spark.createDataFrame([("f", 2), ("f", 2)], "src_file string, row_no long")
     assert [r["x"] for r in gather_rows(rows, pos).collect()] == [20]

@@ -15,7 +15,7 @@ from farebox.operators.regression import (
     merge_stats, ols_fit, ols_from_sums, ols_two_predictors, regression_terms_long,
     sufficient_stats, weighted_stats,
 )
-from farebox.plans.regression import descent_schedule, iterative_fit
+from farebox.plans.regression import iterative_fit
 
 BASIC = [(1, 2.0), (2, 3.0), (3, 5.0), (4, 6.0)]
 
@@ -120,13 +120,6 @@ def test_driver_key_sums_equal_pairwise_join(spark):
     assert tuple(driver_key_sums(trips, fares).first()) == tuple(brute)
 
 
-def test_descent_schedule_follows_sums():
-    # On centred, scaled data the schedule converges to the least-squares line.
-    stats = {"n": 4, "sx": 0.0, "sy": 16.0, "sxy": 7.0, "sxx": 5.0}
-    w, b, steps = descent_schedule(stats, iterations=20000, step=1.0, tolerance=1e-12)
-    assert w == pytest.approx(1.4, rel=1e-6) and b == pytest.approx(4.0, rel=1e-6)
-
-
 def test_salted_join_equals_plain_join(spark):
     # Made-up lines: one key with many lines on both sides, others with few.
     trips = spark.createDataFrame(

@@ -77,15 +77,3 @@ def test_bag_row_union(spark, sf001):
     ids = ["trip_src_file", "trip_line_no", "fare_src_file", "fare_line_no"]
     brute = run.subsamples().groupBy(*ids).agg(F.count(F.lit(1)).alias("n_bags"))
     assert sorted(map(tuple, union.collect())) == sorted(map(tuple, brute.collect()))
-
-
-def test_fixed_schedule_descent_fit(spark, sf0001):
-    got = {r["term"]: r for r in regression.fixed_schedule_descent_fit(spark, sf0001).collect()}
-    stats = sufficient_stats(regression_pairs(spark, sf0001), "x", "y").first().asDict()
-    w, b, steps = regression.descent_schedule(stats)
-
-    def same(a, b):
-        return (math.isnan(a) and math.isnan(b)) or a == b
-
-    assert same(got["slope"]["estimate"], w) and same(got["intercept"]["estimate"], b)
-    assert got["slope"]["iterations"] == steps <= 200

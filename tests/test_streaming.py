@@ -32,10 +32,10 @@ def _arrive_in_three_runs(src, landing, tables, run_job):
         for table in tables:
             files = _files(src, table)
             chunk = files[step::3]
-            _land(src, landing, table, chunk, f"a{step}")
+            _land(src, landing, table, chunk, f"{step}")
             if step == 2:
                 # The same lines delivered again in a later file.
-                _land(src, landing, table, files[:2], f"copy{step}")
+                _land(src, landing, table, files[:2], f"{step}_again")
         result = run_job()
     return result
 
