@@ -212,6 +212,6 @@ def keep_one_of_each(docs: DataFrame, id_col: str, text_col: str, shingle_words:
     mark, place = free_name(docs, "_fingerprint"), free_name(docs, "_place")
     marked = with_fingerprint(docs, text_col, mark, shingle_words)
     kept = marked.join(first, F.col(id_col).eqNullSafe(F.col("_first_id"))
-                       & (F.col(mark) == F.col("_first_print")), "left_semi")
+                       & F.col(mark).eqNullSafe(F.col("_first_print")), "left_semi")
     order = Window.partitionBy(id_col, mark).orderBy(text_col)
     return kept.withColumn(place, F.row_number().over(order)).where(F.col(place) == 1).select(*docs.columns)
