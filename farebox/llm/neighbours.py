@@ -23,24 +23,30 @@ from farebox.llm.common import save_step
 LEAF_ROWS = 256
 
 
-def chi_square_cdf(x: np.ndarray, degrees: int) -> np.ndarray:
-    """Distribution function for an even number of degrees of freedom."""
-    half = np.asarray(x) / 2
-    term, total = np.ones_like(half), np.ones_like(half)
-    for i in range(1, degrees // 2):
-        term = term * half / i
-        total = total + term
-    return np.where(np.isinf(half), 1.0, 1 - np.exp(-half) * np.nan_to_num(total))
+def chi_square_quantile(certainty: float, degrees: int) -> float:
+    """The value that a chi-square variable stays below with probability ``certainty`` (even ``degrees``)."""
+    def below(x: float) -> float:
+        return 1 - math.exp(-x / 2) * sum((x / 2) ** i / math.factorial(i) for i in range(degrees // 2))
+
+    low, high = 0.0, 1.0
+    while below(high) < certainty:
+        high *= 2
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if below(middle) < certainty else (low, middle)
+    return high
 
 
 class ProjectedTree:
     """A kd-tree over projected vectors, kept as its leaves with their bounding boxes."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, projected: np.ndarray) -> None:
-        self.ids, self.vectors = ids, vectors
-        self.leaves = list(self._split(projected, np.arange(len(ids))))
-        self.low = np.array([projected[rows].min(axis=0) for rows in self.leaves])
-        self.high = np.array([projected[rows].max(axis=0) for rows in self.leaves])
+        leaves = list(self._split(projected, np.arange(len(ids))))
+        self.low = np.array([projected[rows].min(axis=0) for rows in leaves])
+        self.high = np.array([projected[rows].max(axis=0) for rows in leaves])
+        self.edges = np.cumsum([0, *map(len, leaves)]).tolist()
+        order = np.concatenate(leaves)
+        self.ids, self.vectors = ids[order], vectors[order]
 
     def _split(self, projected: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
         if len(rows) <= LEAF_ROWS:
@@ -52,31 +58,31 @@ class ProjectedTree:
         yield from self._split(projected, halves[len(rows) // 2:])
 
     def nearest(self, query_id: int, query: np.ndarray, projected: np.ndarray, k: int,
-                squared: float, certainty: float) -> tuple[np.ndarray, np.ndarray]:
+                squared: float, stop: float) -> tuple[np.ndarray, np.ndarray]:
         """Ids and inner products of the ``k`` best candidates, best first, ties to the smaller id.
 
         ``squared`` is the sum of the squared lengths that turns an inner
-        product ``s`` into the squared distance ``squared - 2 * s``.
+        product ``s`` into the squared distance ``squared - 2 * s``.  The search
+        ends when all that is left lies, in projection, beyond ``stop`` times
+        the squared distance of the ``k``-th candidate.
         """
         gap = np.maximum(0, np.maximum(self.low - projected, projected - self.high))
         reach = (gap ** 2).sum(axis=1)
-        ids, scores = np.empty(0, np.int64), np.empty(0)
-        for leaf in np.argsort(reach, kind="stable"):
-            if len(ids) >= k:
-                distance = max(0.0, squared - 2 * scores[k - 1])
-                if reach[leaf] > 0 and (distance == 0 or
-                                        chi_square_cdf(reach[leaf] / distance, len(projected)) >= certainty):
-                    break
-            rows = self.leaves[leaf]
-            score = (self.vectors[rows] * query).sum(axis=1)
-            worth = self.ids[rows] != query_id
-            if len(ids) >= k:
-                worth &= score >= scores[k - 1]
-            if worth.any():
-                ids = np.concatenate((ids, self.ids[rows][worth]))
-                scores = np.concatenate((scores, score[worth]))
+        order = np.argsort(reach, kind="stable")
+        ids, scores, worst = np.empty(0, np.int64), np.empty(0), -math.inf
+        slack = 1e-9 * squared  # the quick product may differ from the exact one in the last digits
+        for leaf, far in zip(order.tolist(), reach[order].tolist()):
+            if far > 0 and far >= stop * max(0.0, squared - 2 * worst):
+                break
+            rows = slice(self.edges[leaf], self.edges[leaf + 1])
+            worth = np.flatnonzero(self.vectors[rows] @ query >= worst - slack) + rows.start
+            worth = worth[self.ids[worth] != query_id]
+            if len(worth):
+                ids = np.concatenate((ids, self.ids[worth]))
+                scores = np.concatenate((scores, (self.vectors[worth] * query).sum(axis=1)))
                 best = np.lexsort((ids, -scores))[:k]
                 ids, scores = ids[best], scores[best]
+                worst = float(scores[-1]) if len(ids) == k else -math.inf
         return ids, scores
 
 
@@ -98,7 +104,7 @@ def nearest_neighbours(vectors: DataFrame, id_col: str, vector_col: str, query_e
     neighbour is missed with a probability of at most ``1 - certainty`` for
     each tree that holds one.  Vectors of unequal length are given one more
     component that makes them equally long, after which the largest inner
-    product is the smallest distance.
+    product is the smallest distance.  ``projections`` is an even number.
     """
     v = F.col("v")
     usable = (vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
@@ -115,6 +121,7 @@ def nearest_neighbours(vectors: DataFrame, id_col: str, vector_col: str, query_e
     usable = usable.where(F.size("v") == size)
     longest = usable.agg(F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))).first()[0]
     directions = np.random.default_rng(seed).normal(size=(size + 1, projections))
+    stop = chi_square_quantile(certainty, projections)
     trees = math.ceil(shape[0] / block_rows)
     tree = F.pmod(F.xxhash64("id"), F.lit(trees)).alias("tree")
     asked = usable.where(F.pmod("id", F.lit(query_every)) == 0)
@@ -134,7 +141,7 @@ def nearest_neighbours(vectors: DataFrame, id_col: str, vector_col: str, query_e
             index = ProjectedTree(stored["id"].to_numpy(), rows, rows @ directions[:-1] + np.outer(rest, directions[-1]))
             for query_id, query in zip(asking["id"].to_pylist(), matrix(asking["v"])):
                 ids, scores = index.nearest(query_id, query, query @ directions[:-1], k,
-                                            longest + float(query @ query), certainty)
+                                            longest + float(query @ query), stop)
                 out.append((np.full(len(ids), query_id), ids, scores))
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*out)))))
 
