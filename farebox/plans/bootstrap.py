@@ -29,14 +29,15 @@ GAMMA = 0.6
 
 
 class LittleBootstrap:
-    """One bootstrap run over the joined trips: population, bags, weights, fits."""
+    """One bootstrap run over the joined trips (or a given part): population, bags, weights, fits."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, bags: int = BAGS,
                  reps: int = REPS, gamma: float = GAMMA, seed: int = 0,
-                 method: str = "multinomial"):
+                 method: str = "multinomial", population: DataFrame | None = None):
         self.spark, self.tables_dir = spark, tables_dir
         self.bags, self.reps, self.gamma, self.seed, self.method = bags, reps, gamma, seed, method
-        self.population = regression_pairs(spark, tables_dir).select(*PAIR_ID, "x", "y")
+        pairs = regression_pairs(spark, tables_dir) if population is None else population
+        self.population = pairs.select(*PAIR_ID, "x", "y")
 
     @cached_property
     def fingerprint(self) -> tuple[int, int | None]:

@@ -7,12 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.plans import (
-    alignment, bootstrap, deciles, lines, loading, quality, regression, streams,
+    alignment, bootstrap, deciles, lines, loading, quality, regression, streams, trips,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [deciles, lines, regression, alignment, bootstrap, loading, quality, streams]
+_MODULES = [deciles, lines, regression, alignment, bootstrap, loading, quality, streams, trips]
 _HELPERS = {"net_fares", "export_join", "read_export_points", "iterative_fit",
             "ols_two_predictors_of", "write_fare_outcomes", "load_report",
             "reload_month", "values_at", "reload_months", "ingest_new_files", "read_ingested"}
