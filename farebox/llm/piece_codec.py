@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,12 +44,13 @@ class PieceCodec:
         self.lattice = WordLattice(vocabulary)
         self.remembered: dict[str, bytes] = {}
         size = max([*vocabulary.log_p, 0]) + 1
-        self.spelled = [b""] * size
+        spelled = [b""] * size
         for text, i in vocabulary.ids.items():
-            self.spelled[i] = text.encode()
+            spelled[i] = text.encode()
         for byte, i in enumerate(vocabulary.byte_ids):
             if i >= 0:
-                self.spelled[i] = bytes([byte])
+                spelled[i] = bytes([byte])
+        self.spelled = pa.array(spelled, pa.large_binary())
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Ids of each text, which is given a leading space as the vocabulary expects."""
@@ -77,8 +79,11 @@ class PieceCodec:
                 found = map(known.__getitem__, words)
             yield np.frombuffer(b"".join(found), np.int32)
 
-    def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.spelled.__getitem__, ids.tolist())).decode()[1:]
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids, without the leading space; null for null."""
+        pieces = pa.LargeListArray.from_arrays(ids.offsets.cast(pa.int64()), self.spelled.take(ids.values))
+        texts = pc.binary_join(pieces, pa.scalar(b"", pa.large_binary())).cast(pa.large_string())
+        return pc.if_else(ids.is_valid(), pc.utf8_slice_codeunits(texts, 1), None).cast(pa.string())
 
     def _search(self, text: str) -> bytes:
         """Ids (as 32-bit integers) of the most probable segmentation of ``text``."""
@@ -149,7 +154,8 @@ def with_piece_ids(docs: DataFrame, text_col: str, vocabulary: PieceVocabulary,
         return pa.ListArray.from_arrays(offsets, np.concatenate([*encoded, np.empty(0, np.int32)]),
                                         mask=texts.is_null())
 
-    return docs.withColumn(name, of(F.col(text_col)))
+    # Spark would otherwise encode again for every later use of the ids.
+    return docs.withColumn(name, of.asNondeterministic()(F.col(text_col)))
 
 
 def with_piece_text(docs: DataFrame, ids_col: str, vocabulary: PieceVocabulary, name: str = "text") -> DataFrame:
@@ -160,6 +166,6 @@ def with_piece_text(docs: DataFrame, ids_col: str, vocabulary: PieceVocabulary,
     def of(ids: pa.Array) -> pa.Array:
         if not codec:
             codec.append(PieceCodec(vocabulary))
-        return pa.array([codec[0].decode(x.values.to_numpy()) if x.is_valid else None for x in ids], pa.string())
+        return codec[0].decode(ids)
 
     return docs.withColumn(name, of(F.col(ids_col)))
