@@ -108,7 +108,7 @@ def alignment_verdict_sampled(spark: SparkSession, tables_dir: str, k: int = 500
 def sample_rows_per_file(spark: SparkSession, tables_dir: str, k: int = 50000,
                          seed: int = 242) -> DataFrame:
     """A repeatable uniform sample of min(k, L) positions per trip file."""
-    rows = numbered(trip_lines(spark, tables_dir))
+    rows = file_positions(trip_lines(spark, tables_dir).select("src_file", "line_no"))
     drawn = sample_per_group(rows, ["src_file"], ["row_no"], k, seed, out="_slot")
     return drawn.select("src_file", "row_no", "line_no")
 
