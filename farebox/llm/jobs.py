@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm import (
     decontamination, language, licences, neighbours, paragraphs, piece_codec, pieces, scoring, simhash,
-    surrogates, urls,
+    surrogates, urls, word_runs,
 )
 from farebox.llm.common import text_checksum
 from farebox.sources.tables import read_table
@@ -85,9 +85,16 @@ def documents_without_personal_data(spark: SparkSession, tables_dir: str, key: s
 
 
 def document_repeated_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Paragraphs that occur in several documents, and which of them deduplication removes."""
+    """Text that occurs in several documents, and which occurrences deduplication removes.
+
+    One row for each repeated paragraph (``paragraph``: its line) and, for
+    passages that begin or end inside a line, for each shared run of words
+    (``first_word``: where it begins).
+    """
     docs = read_table(spark, tables_dir, "documents")
-    return paragraphs.repeated_paragraphs(docs, "doc_id", "text").drop("row")
+    whole = paragraphs.repeated_paragraphs(docs, "doc_id", "text")
+    return whole.unionByName(word_runs.shared_runs(docs, "doc_id", "text"), allowMissingColumns=True).select(
+        "doc_id", "paragraph", "first_word", "class_id", "removed")
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:

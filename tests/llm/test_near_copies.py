@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from farebox.llm import components, paragraphs, simhash
+from farebox.llm import components, paragraphs, simhash, word_runs
 
 
 def groups_of(n, links):
@@ -86,3 +86,20 @@ def test_bucket_blocks_lose_no_link(spark):
 
 def test_odd_texts_have_no_paragraph_classes(spark, odd_texts):
     assert paragraphs.repeated_paragraphs(odd_texts, "doc_id", "text").count() == 0
+
+
+def test_passages_inside_longer_lines_are_found(spark):
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(5000)]
+    shared = rng.sample(words, 50)
+    docs = [(i, " ".join(rng.sample(words, 40 * i) + (shared if i % 2 else shared[:24]) + rng.sample(words, 70)))
+            for i in range(8)]
+    docs[3] = (3, docs[3][1].upper().replace(" ", "\n"))
+    rows = word_runs.shared_runs(spark.createDataFrame(docs, "id long, text string"), "id", "text").collect()
+    assert {r["id"] for r in rows} == {1, 3, 5, 7} and {r["id"] for r in rows if r["removed"]} == {3, 5, 7}
+    assert all(40 * r["id"] < r["first_word"] <= 40 * r["id"] + 26 for r in rows)
+
+
+def test_odd_texts_share_no_runs(spark, odd_texts):
+    assert word_runs.shared_runs(odd_texts, "doc_id", "text").count() == 0
+    assert word_runs.shared_runs(odd_texts.limit(0), "doc_id", "text").count() == 0
