@@ -5,12 +5,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.session import shared_root
 
+#: Odd factor of the polynomial hash that sums up a run of words.
+RUN_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -43,6 +46,15 @@ def text_checksum(doc_id: F.Column) -> F.Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")))
 
 
+def run_hashes(word_hashes: np.ndarray, words: int) -> np.ndarray:
+    """One hash for every run of ``words`` consecutive words, made from the words' own hashes."""
+    n = max(0, len(word_hashes) - words + 1)
+    runs = np.zeros(n, np.uint64)
+    for i in range(words):
+        runs = runs * RUN_FACTOR + word_hashes[i:i + n]
+    return runs
+
+
 def larger_batches(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """The same rows in tables of at least ``rows`` rows (the last may be smaller)."""
     held, size = [], 0

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +18,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.common import free_name, save_step
+from farebox.llm.common import free_name, run_hashes, save_step
 from farebox.llm.components import connected_components
 
 #: Minima in one band; two keep the bands few at a high recall.
 BAND_ROWS = 2
+#: Text hashed at a time, which bounds the memory of a batch of long paragraphs.
+BLOCK_BYTES = 1 << 21
 
 
 def bands_for(similarity: float, recall: float) -> int:
@@ -30,11 +32,41 @@ def bands_for(similarity: float, recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** BAND_ROWS))
 
 
-def shingles(text: bytes, words: int) -> np.ndarray:
-    """Distinct hashes of the text's runs of ``words`` words (of all its words, if fewer)."""
-    parts = text.lower().split()
-    runs = map(b" ".join, zip(*(parts[i:] for i in range(words)))) if len(parts) >= words else [b" ".join(parts)]
-    return np.unique(np.fromiter(map(xxhash.xxh64_intdigest, runs, repeat(0)), np.uint64))
+def shingle_hashes(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the texts' runs of ``words`` words, one text after the other.
+
+    Returns the hashes, where each text's begin, and which of them count: the
+    places at the end of a text, where no whole run begins, don't.  A text of
+    fewer words is one run.
+    """
+    parts = [t.lower().split() for t in texts]
+    filler = [b""] * words
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(
+        chain.from_iterable(zip(parts, repeat(filler))))), np.uint64)
+    sizes = np.array([len(p) for p in parts])
+    starts = np.cumsum(sizes + words) - sizes - words
+    runs = run_hashes(np.append(hashes, np.zeros(words - 1, np.uint64)), words)
+    place = np.arange(len(runs)) - np.repeat(starts, sizes + words)
+    return runs, starts, place < np.repeat(np.maximum(sizes - words + 1, 1), sizes + words)
+
+
+def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
+    """The distinct shingle hashes of each text."""
+    runs, starts, counts = shingle_hashes(texts, words)
+    return [np.unique(part[kept]) for part, kept in zip(np.split(runs, starts[1:]), np.split(counts, starts[1:]))]
+
+
+def in_blocks(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The texts in order, in lists of about ``BLOCK_BYTES`` at most, or of one longer text."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text.as_py())
+        size += len(held[-1])
+        if size >= BLOCK_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
 def split_paragraphs(docs: DataFrame, id_col: str, text_col: str, least_words: int) -> DataFrame:
@@ -57,17 +89,23 @@ def similar_links(texts: DataFrame, similarity: float, recall: float, shingle_wo
     texts still meet in one task.
     """
     bands = bands_for(similarity, recall)
-    mix = np.random.default_rng(7).integers(1, 2**63, (bands * BAND_ROWS, 1), np.uint64) | np.uint64(1)
+    mix = np.random.default_rng(7).integers(1, 2**63, bands * BAND_ROWS, np.uint64) | np.uint64(1)
 
     @F.arrow_udf("array<long>")
     def buckets(column: pa.Array) -> pa.Array:
-        found = []
-        for text in column:
-            hashes = shingles(text.as_py(), shingle_words)
-            mixed = hashes * mix
-            least = (mixed ^ (mixed >> np.uint64(31))).min(axis=1).reshape(bands, BAND_ROWS)
-            found.append((least * mix[:BAND_ROWS, 0]).sum(axis=1).view(np.int64) + np.arange(bands))
-        return pa.array(found, pa.list_(pa.int64()))
+        found = [np.empty((0, bands), np.uint64)]
+        for texts in in_blocks(column):
+            runs, starts, counts = shingle_hashes(texts, shingle_words)
+            least = np.empty((len(texts), bands * BAND_ROWS), np.uint64)
+            for i, factor in enumerate(mix):
+                mixed = runs * factor
+                mixed ^= mixed >> np.uint64(31)
+                mixed[~counts] = np.iinfo(np.uint64).max
+                least[:, i] = np.minimum.reduceat(mixed, starts)
+            found.append((least.reshape(-1, bands, BAND_ROWS) * mix[:BAND_ROWS]).sum(axis=2)
+                         + np.arange(bands, dtype=np.uint64))
+        values = np.concatenate(found).view(np.int64)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * bands, pa.int32()), values.ravel())
 
     members = save_step(texts.select("hash", F.explode(buckets(F.col("text").cast("binary"))).alias("bucket"))
                         .distinct(), "bands")
@@ -80,8 +118,8 @@ def similar_links(texts: DataFrame, similarity: float, recall: float, shingle_wo
     wanted = texts.join(met.select("hash").distinct(), "hash", "left_semi").groupBy("hash").agg(F.first("text").alias("text"))
 
     def link(table: pa.Table) -> pa.Table:
-        a, b = _linked(table["hash"].to_numpy(), [shingles(t.encode(), shingle_words)
-                                                  for t in table["text"].to_pylist()], similarity)
+        sets = [s for texts in in_blocks(table["text"].cast("binary")) for s in shingle_sets(texts, shingle_words)]
+        a, b = _linked(table["hash"].to_numpy(), sets, similarity)
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return met.join(wanted, "hash").groupBy("bucket", "block").applyInArrow(link, "a long, b long")

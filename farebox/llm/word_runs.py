@@ -7,18 +7,22 @@ keep equal runs, because the choice depends on nothing but the words around.
 
 from __future__ import annotations
 
-from itertools import repeat
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.common import save_step
+from farebox.llm.common import run_hashes, save_step
+
 
-#: Odd factor of the polynomial hash that sums up a run's words.
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
+def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values."""
+    size = 1
+    while size < width:
+        step = min(size, width - size)
+        values, size = np.minimum(values[:-step], values[step:]), size + step
+    return values
 
 
 def chosen_runs(text: bytes | None, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -28,17 +32,16 @@ def chosen_runs(text: bytes | None, words: int) -> tuple[np.ndarray, np.ndarray]
     lower-cased and words are separated by ASCII white space.
     """
     parts = (text or b"").lower().split()
-    n = len(parts) - words + 1
-    if n < 1:
+    if len(parts) < words:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, parts, repeat(0)), np.uint64, len(parts))
-    runs = np.zeros(n, np.uint64)
-    for i in range(words):
-        runs = runs * FACTOR + hashes[i:i + n]
-    near = np.lib.stride_tricks.sliding_window_view(runs, min(n, words + 1))
-    chosen = np.unique(near.argmin(axis=1) + np.arange(len(near)))
-    found, at = np.unique(runs[chosen], return_index=True)
-    return chosen[at] + 1, found.view(np.int64)
+    runs = run_hashes(np.fromiter(map(xxhash.xxh64_intdigest, parts), np.uint64, len(parts)), words)
+    width = min(len(runs), words + 1)
+    least = sliding_least(runs, width)
+    new = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
+    found, at = np.unique(least[new], return_index=True)
+    first = new[at]
+    near = runs[first[:, None] + np.arange(width)]
+    return first + near.argmin(axis=1) + 1, found.view(np.int64)
 
 
 def shared_runs(docs: DataFrame, id_col: str, text_col: str, words: int = 25) -> DataFrame:
