@@ -17,12 +17,18 @@ from farebox.operators.regression import SUMS, merge_stats, ols_from_sums, suffi
 from farebox.plans.common import output_folder
 from farebox.schemas import TRIP_KEY
 from farebox.plans.outputs import save_intermediate
-from farebox.sources.tables import fare_lines_typed, trip_lines
+from farebox.sources.tables import distinct_lines, fare_lines_typed, read_table, trip_lines
 
 
 def global_row_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every trip line numbered within its file and across files in file order."""
-    return numbered(trip_lines(spark, tables_dir))
+    return numbered(_saved_line_ids(trip_lines(spark, tables_dir), "global_row_numbers", tables_dir))
+
+
+def _saved_line_ids(lines: DataFrame, job: str, tables_dir: str) -> DataFrame:
+    """``src_file, line_no`` of distinct lines, saved, so that numbering does not read the table again."""
+    folder = output_folder(lines.sparkSession, job, tables_dir)
+    return save_intermediate(lines.select("src_file", "line_no"), f"{folder}/line_ids")
 
 
 def file_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,37 +76,45 @@ def alignment_flags_with_extras(spark: SparkSession, tables_dir: str) -> DataFra
 
 def misaligned_files_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file pair: lengths, disagreeing positions and the first of them."""
-    trips = trip_lines(spark, tables_dir)
-    fares = fare_lines_typed(spark, tables_dir)
-    t_len = counts_of(trips.select("src_file", "line_no")).select(
-        pair_of(F.col("src_file")).alias("pair"), F.col("src_file").alias("trip_src_file"),
-        F.col("n_rows").alias("trip_rows"))
-    f_len = counts_of(fares.select("src_file", "line_no")).select(
-        pair_of(F.col("src_file")).alias("pair"), F.col("n_rows").alias("fare_rows"))
-    z = zip_files(trips, fares, TRIP_KEY, TRIP_KEY).select("pair", "row_no",
-                                                            keys_differ().alias("u"))
-    flags = z.groupBy("pair").agg(
-        F.sum("u").cast(T.LongType()).alias("n_unequal"),
-        F.min(F.when(F.col("u") == 1, F.col("row_no"))).alias("first_unequal"))
-    return (t_len.join(f_len, "pair").join(flags, "pair", "left")
-            .select("trip_src_file", "trip_rows", "fare_rows",
-                    F.least("trip_rows", "fare_rows").alias("n_compared"),
-                    F.coalesce(F.col("n_unequal"), F.lit(0)).cast(T.LongType()).alias("n_unequal"),
-                    F.col("first_unequal").cast(T.LongType()),
-                    ((F.coalesce(F.col("n_unequal"), F.lit(0)) == 0)
-                     & (F.col("trip_rows") == F.col("fare_rows"))).alias("aligned")))
+    z = _zip_keys(spark, tables_dir, how="full")
+    both = F.col("trip_src_file").isNotNull() & F.col("fare_src_file").isNotNull()
+    differs = both & (keys_differ() == 1)
+    return (z.groupBy("pair").agg(
+        F.max("trip_src_file").alias("trip_src_file"),
+        F.count("trip_src_file").alias("trip_rows"), F.count("fare_src_file").alias("fare_rows"),
+        F.count_if(differs).alias("n_unequal"),
+        F.min(F.when(differs, F.col("row_no"))).cast(T.LongType()).alias("first_unequal"))
+        .where("trip_rows > 0 AND fare_rows > 0")
+        .select("trip_src_file", "trip_rows", "fare_rows",
+                F.least("trip_rows", "fare_rows").alias("n_compared"), "n_unequal", "first_unequal",
+                ((F.col("n_unequal") == 0) & (F.col("trip_rows") == F.col("fare_rows"))).alias("aligned")))
 
 
 def alignment_verdict_sampled(spark: SparkSession, tables_dir: str, k: int = 50000,
                               seed: int = 242) -> DataFrame:
-    """One verdict per file pair from min(k, L) sampled positions (vendor ignored)."""
-    z = _zip_keys(spark, tables_dir)
-    drawn = sample_per_group(z, ["pair"], ["row_no"], k, seed, out="_slot")
-    same = F.lit(True)
-    for c in ["medallion", "hack_license", "pickup_datetime"]:
-        same = same & F.col(f"trip_{c}").eqNullSafe(F.col(f"fare_{c}"))
-    return (drawn.groupBy("pair", "trip_src_file").agg(
-        F.count(F.lit(1)).alias("n_checked"), F.bool_and(same).alias("all_equal"))
+    """One verdict per file pair from min(k, L) sampled positions (vendor ignored).
+
+    Positions are drawn from the line numbers alone; keys are fetched only for
+    the drawn lines.
+    """
+    trips, fares = read_table(spark, tables_dir, "trip_data"), read_table(spark, tables_dir, "trip_fare")
+    ids = [_saved_line_ids(distinct_lines(lines.select("src_file", "line_no")), job, tables_dir)
+           for lines, job in ((trips, "verdict_trips"), (fares, "verdict_fares"))]
+    folder = output_folder(spark, "alignment_verdict_sampled", tables_dir)
+    positions = save_intermediate(zip_files(*ids, [], []), f"{folder}/positions")
+    drawn = save_intermediate(sample_per_group(positions, ["pair"], ["row_no"], k, seed, out="_slot"),
+                              f"{folder}/drawn")
+    keys = ["medallion", "hack_license", "pickup_datetime"]
+
+    def keys_of(lines: DataFrame, side: str) -> DataFrame:
+        named = lines.select(*[F.col(c).alias(f"{side}_{c}") for c in ["src_file", "line_no", *keys]])
+        line = [f"{side}_src_file", f"{side}_line_no"]
+        return named.join(drawn.select(*line), line, "left_semi").dropDuplicates(line)
+
+    fetched = (drawn.join(keys_of(trips, "trip"), ["trip_src_file", "trip_line_no"])
+               .join(keys_of(fares, "fare"), ["fare_src_file", "fare_line_no"]))
+    return (fetched.groupBy("pair", "trip_src_file").agg(
+        F.count(F.lit(1)).alias("n_checked"), (F.max(keys_differ(keys=keys)) == 0).alias("all_equal"))
         .select("trip_src_file", file_month(F.col("trip_src_file")).alias("file_month"),
                 "n_checked", "all_equal"))
 
@@ -108,7 +122,9 @@ def alignment_verdict_sampled(spark: SparkSession, tables_dir: str, k: int = 500
 def sample_rows_per_file(spark: SparkSession, tables_dir: str, k: int = 50000,
                          seed: int = 242) -> DataFrame:
     """A repeatable uniform sample of min(k, L) positions per trip file."""
-    rows = file_positions(trip_lines(spark, tables_dir).select("src_file", "line_no"))
+    ids = _saved_line_ids(trip_lines(spark, tables_dir), "sample_rows_per_file", tables_dir)
+    folder = output_folder(spark, "sample_rows_per_file", tables_dir)
+    rows = save_intermediate(file_positions(ids), f"{folder}/positions")
     drawn = sample_per_group(rows, ["src_file"], ["row_no"], k, seed, out="_slot")
     return drawn.select("src_file", "row_no", "line_no")
 
@@ -207,22 +223,22 @@ def alignment_shift_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
                      *[F.col(k).alias(f"trip_{k}") for k in TRIP_KEY])
     f = fares.select("pair", "row_no", *[F.col(k).alias(f"fare_{k}") for k in TRIP_KEY])
 
-    def matches(shift: int) -> DataFrame:
-        moved = t.withColumn("row_no", F.col("row_no") - F.lit(shift))
-        return (f.join(moved, ["pair", "row_no"])
-                .select("pair", "row_no", (keys_differ() == 0).alias(f"_m{shift + 1}")))
-
-    files = t.select("pair", "trip_src_file").distinct()
-    flags = (f.select("pair", "row_no").join(files, "pair")
-             .join(matches(0), ["pair", "row_no"], "left")
-             .join(matches(1), ["pair", "row_no"], "left")
-             .join(matches(-1), ["pair", "row_no"], "left"))
-    same, plus, minus = (F.coalesce(F.col(c), F.lit(False)) for c in ("_m1", "_m2", "_m0"))
+    # Every trip line meets the fare lines at its own position and one to either side.
+    near = t.withColumn("shift", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1)))).withColumn(
+        "row_no", F.col("row_no") - F.col("shift"))
+    equal = F.coalesce(keys_differ() == 0, F.lit(False))
+    flags = f.join(near, ["pair", "row_no"]).groupBy("pair", "row_no").agg(
+        F.max("trip_src_file").alias("trip_src_file"),
+        *[F.bool_or(equal & (F.col("shift") == i)).alias(name)
+          for i, name in ((0, "same"), (1, "plus"), (-1, "minus"))])
+    lengths = fares.groupBy("pair").agg(F.count(F.lit(1)).alias("fare_rows"))
+    same, plus, minus = F.col("same"), F.col("plus"), F.col("minus")
     return (flags.groupBy("pair", "trip_src_file").agg(
-        F.count(F.lit(1)).alias("fare_rows"),
         F.count(F.when(same, 1)).alias("n_same"),
         F.count(F.when(plus, 1)).alias("n_plus_one"),
         F.count(F.when(minus, 1)).alias("n_minus_one"),
         F.min(F.when(plus & ~same, F.col("row_no"))).alias("first_missing"),
         F.min(F.when(minus & ~same, F.col("row_no"))).alias("first_stray"))
-        .drop("pair"))
+        .join(lengths, "pair")
+        .select("trip_src_file", "fare_rows", "n_same", "n_plus_one", "n_minus_one",
+                "first_missing", "first_stray"))
