@@ -79,9 +79,19 @@ SIGN = (r"(?i)licen[cs]e|copyright|permission|warranty|redistribut|public domain
         r"(?:mit|expat|isc|apache|asl|mpl|mozilla|bsd|new|modified|revised|simplified|[23]|two|three)\b")
 
 
+#: Marks of comments and quotations at the start of a line.
+LINE_MARKS = r"(?m)^[ \t]*+(?:(?:#++|//++|--++|;++|%++|>++|<!--++|(?:rem|REM|dnl)\b)[ \t]*+){1,3}"
+#: The opening of a block comment, and the asterisks that begin the lines after it.
+BLOCK_MARKS = r"/\*++|(?!\A)\G([^\n]*+\n)[ \t]*+\*++/?"
+#: A line break before a capital, unless it parts the name of a licence.
+LINE_END = (r"(?<!\b(?:the|an?|of|under|GNU|General|Lesser|Public|Creative|Commons|Apache|Mozilla|MIT|BSD)\r?)"
+            r"\n(?=[ \t]*[A-Z*-])(?![ \t]*Version\b)")
+
+
 def plain_sentences(text: F.Column) -> F.Column:
-    """The sentences of a text, lower-cased, as words and numbers with single spaces."""
-    cut = F.split(text, r"(?<=[.!?;:])(?<!\b[vV]\.)(?<!-Identifier:)[ \t\r\n]+|\n[ \t\r]*\n|\n(?=[ \t]*[A-Z*-])")
+    """The sentences of a text, lower-cased, as words and numbers with single spaces, without comment marks."""
+    unmarked = F.regexp_replace(F.regexp_replace(text, BLOCK_MARKS, "$1"), LINE_MARKS, "")
+    cut = F.split(unmarked, r"(?<=[.!?;:])(?<!\b[vV]\.)(?<!-Identifier:)[ \t\r\n]+|\n[ \t\r]*\n|" + LINE_END)
     return F.transform(cut, lambda sentence: F.trim(F.regexp_replace(
         F.regexp_replace(F.lower(sentence), r"(?<!\d)\.|\.(?!\d)", " "), r"[^\p{L}\d.]+", " ")))
 
