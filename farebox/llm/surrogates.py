@@ -7,6 +7,10 @@ is written; the surrogate is then written the way the mention was.  Before
 any text changes, the surrogates of all entities are checked against each other
 and against the entities themselves, and drawn anew where they collide, so
 different entities stay different.
+
+Phone numbers are known by a country code, a leading 0 or the grouping 3-3-4.
+Numbers without any of these, such as Spanish ones written without country
+code, look like other numbers and stay.
 """
 
 from __future__ import annotations
@@ -40,12 +44,26 @@ ENDINGS = {("m", "latin"): "er", ("f", "latin"): "er", ("m", "cyrillic"): "ов"
 
 TITLE = "(?=[{}])(?:{})".format("".join(sorted({t[0] for titles in TITLES.values() for t in titles})),
                                 "|".join(t for titles in TITLES.values() for t in titles))
+#: Country codes of phone numbers, but for 1.
+COUNTRY = (r"(?:7|2[07]|2[1-689]\d|3[0-469]|3[578]\d|4[013-9]|42\d|5[1-8]|5[09]\d|6[0-6]|6[7-9]\d|8[1246]|8[03578]\d"
+           r"|9[0-58]|9[679]\d)")
+#: A digit of a phone number with what may part it from the one before.
+NEXT = r"(?:(?: ?[(/–-] ?|\)[ -]?|[ .\u00a0\u202f])?\d)"
+ALONE = r"(?<![\p{L}\d.,:/+-])"
+#: Numbers with a country code; where a country has one length, digits after it are not taken in.
+ABROAD = (rf"(?:(?<![\d+])\+|{ALONE}00)(?:(?:33|34)(?: ?\(0\))?{NEXT}{{9}}(?!\d)|44(?: ?\(0\))?{NEXT}{{10}}(?!\d)"
+          rf"|1{NEXT}{{10}}(?!\d)|{COUNTRY}{NEXT}{{7,14}}(?!\d))")
+#: Numbers with a leading 0, in pairs or in any grouping, but no dates.
+DATE = r"\d\d[./-]\d\d[./-](?:\d{4}|\d\d(?![./-]?\d))"
+AT_HOME = (rf"{ALONE}(?!{DATE})(?:0[1-9](?:[ .\u00a0\u202f-]?\d\d){{4}}(?![\p{{L}}\d])"
+           rf"|\(?0[1-9]{NEXT}{{7,10}}(?![\p{{L}}\d]))")
 #: One pattern for each kind of mention, in the order in which they are tried.
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
     "phone": r"(?:\+\d{1,3}[ .-]?)?+\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)"
-             r"|(?<![\d.-])(?:\+\d{1,3}[ .-]?)?\d{3}[ .-]\d{3}[ .-]\d{4}(?![\d-])",
+             r"|(?<![\d.-])(?:\+\d{1,3}[ .-]?)?\d{3}[ .-]\d{3}[ .-]\d{4}(?![\d-])"
+             rf"|{ABROAD}|{AT_HOME}",
     "secret": r"(?<![A-Za-z0-9])(?=[a-fA-F]*+\d)[a-fA-F0-9]{32,}+(?![A-Za-z0-9])",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     "name": r"(?<!\p{L})" + TITLE + r"\.? \p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?+",
@@ -110,7 +128,10 @@ def _entities(mentions: DataFrame) -> DataFrame:
     marked = mentions.withColumn("kind", kind).withColumn("who", F.coalesce(*who))
     surname = F.lower(F.regexp_extract(m, r"(\p{L}+)$", 1))
     surname = F.when(F.col("who.script") == "cyrillic", F.regexp_replace(surname, "а$", "")).otherwise(surname)
-    return marked.withColumn("entity", F.when(F.col("kind") == "phone", F.right(_digits(m), F.lit(10)))
+    # The same with and without country code and leading 0.
+    subscriber = F.regexp_replace(F.regexp_replace(F.regexp_replace(m, r"\(0\)", ""), r"[^\d+]", ""),
+                                  rf"^(?:(?:\+|00)(?:1|{COUNTRY}))?0?", "")
+    return marked.withColumn("entity", F.when(F.col("kind") == "phone", subscriber)
                              .when(F.col("kind") == "card", _digits(m)).when(F.col("kind") == "name", surname)
                              .otherwise(F.lower(m)))
 
@@ -135,7 +156,8 @@ def _draw(entities: DataFrame, key: str, drawing: int) -> DataFrame:
         F.col("kind") == "email", F.concat(
             _of_shape(F.substring_index(e, "@", 1), digest), more, F.lit("@"), new_domain))
         .when(F.col("kind") == "address", F.concat_ws(".", *[_number(digest, at, 254) + 1 for at in (1, 7, 13, 19)]))
-        .when(F.col("kind") == "phone", F.left(stream, F.lit(10)))
+        .when(F.col("kind") == "phone", F.concat(
+            F.translate(F.left(stream, F.lit(1)), "0", "7"), F.substring(stream, F.lit(2), F.length(e) - 1)))
         .when(F.col("kind") == "card", F.concat(body, last.cast("string")))
         .when(F.col("kind") == "secret", F.left(F.repeat(digest, F.ceil(F.length(e) / 64).cast("int")), F.length(e)))
         .otherwise(F.concat(*syllables)))
