@@ -119,7 +119,10 @@ def _pick(of: dict, gender: Column, script: Column, digest: Column, at: int) ->
 
 
 def _entities(mentions: DataFrame) -> DataFrame:
-    """Kind and identity of each mention; for names the identity is the surname with its gender and script."""
+    """Kind and identity of each mention; for names that of the surname, and in ``given`` that of the person.
+
+    A person is a surname, gender, script and given name; without a given name ``given`` is null.
+    """
     m = F.col("mention")
     kind = reduce(lambda rest, k: F.when(m.rlike(f"^(?:{KINDS[k]})$"), k).otherwise(rest), reversed(KINDS), F.lit("name"))
     title = F.regexp_extract(m, r"^(\p{L}+)", 1)
@@ -131,7 +134,9 @@ def _entities(mentions: DataFrame) -> DataFrame:
     # The same with and without country code and leading 0.
     subscriber = F.regexp_replace(F.regexp_replace(F.regexp_replace(m, r"\(0\)", ""), r"[^\d+]", ""),
                                   rf"^(?:(?:\+|00)(?:1|{COUNTRY}))?0?", "")
-    return marked.withColumn("entity", F.when(F.col("kind") == "phone", subscriber)
+    first = F.lower(F.regexp_extract(m, r"^\p{L}+\.? (\p{L}+) \p{L}+$", 1))
+    person = F.when((F.col("kind") == "name") & (first != ""), F.concat_ws("|", surname, "who.gender", "who.script", first))
+    return marked.withColumn("given", person).withColumn("entity", F.when(F.col("kind") == "phone", subscriber)
                              .when(F.col("kind") == "card", _digits(m)).when(F.col("kind") == "name", surname)
                              .otherwise(F.lower(m)))
 
@@ -152,7 +157,10 @@ def _draw(entities: DataFrame, key: str, drawing: int) -> DataFrame:
     syllables = [F.when(e.rlike(r"\p{IsCyrillic}"), F.element_at(F.array(*map(F.lit, SYLLABLES["cyrillic"])), n + 1))
                  .otherwise(F.element_at(F.array(*map(F.lit, SYLLABLES["latin"])), n + 1))
                  for n in (_number(digest, 1 + 6 * i, 16) for i in range(3 + drawing // 2))]
-    return entities.withColumn("surrogate", F.when(
+    person = F.split(e, r"\|")
+    given = F.concat(F.regexp_extract(e, r"^(.*\|)", 1), F.lower(_pick(
+        GIVEN_NAMES, F.get(person, F.lit(1)), F.get(person, F.lit(2)), digest, 43)), *syllables[:drawing // 2])
+    return entities.withColumn("surrogate", F.when(F.col("kind") == "given", given).when(
         F.col("kind") == "email", F.concat(
             _of_shape(F.substring_index(e, "@", 1), digest), more, F.lit("@"), new_domain))
         .when(F.col("kind") == "address", F.concat_ws(".", *[_number(digest, at, 254) + 1 for at in (1, 7, 13, 19)]))
@@ -187,9 +195,7 @@ def _written(mentions: DataFrame) -> Column:
     digits = _digits(m)
     country = F.left(digits, F.greatest(F.length(digits) - F.length(s), F.lit(0)))
     ending = F.coalesce(*[F.when((who["gender"] == g) & (who["script"] == t), e) for (g, t), e in ENDINGS.items()])
-    given = F.when(m.rlike(r"^\p{L}+\.? \p{L}+ \p{L}+$"), F.concat(
-        _pick(GIVEN_NAMES, who["gender"], who["script"], F.sha2(F.regexp_extract(m, r" (\p{L}+) ", 1), 256), 1),
-        F.lit(" "))).otherwise("")
+    given = F.coalesce(F.concat(F.initcap(F.substring_index("new_given", "|", -1)), F.lit(" ")), F.lit(""))
     name = F.concat(F.regexp_extract(m, r"^(\p{L}+\.? )", 1), given, F.initcap(F.concat(s, ending)))
     plain = F.col("kind").isin("phone", "card") & s.rlike(r"^\d+$")
     return (F.when(plain, _with_digits(m, F.concat(country, s)))
@@ -213,8 +219,11 @@ def replace_personal_data(docs: DataFrame, text_col: str, key: str) -> DataFrame
         text_col, F.lit(MENTION), F.lit(0))).otherwise(none))
     lists = save_step(found.where(F.size(mentions) > 0).select(F.col(mentions).alias("mentions")).distinct(), "mentions")
     known = _entities(lists.select(F.explode("mentions").alias("mention")).distinct())
-    surrogates = entity_surrogates(save_step(known.select("kind", "entity").distinct(), "entities"), key)
-    forms = known.join(surrogates, ["kind", "entity"])
+    people = known.where("given is not null").select(F.lit("given").alias("kind"), F.col("given").alias("entity"))
+    entities = save_step(known.select("kind", "entity").union(people).distinct(), "entities")
+    surrogates = entity_surrogates(entities, key)
+    new_given = surrogates.where("kind = 'given'").select(F.col("entity").alias("given"), F.col("surrogate").alias("new_given"))
+    forms = known.join(surrogates, ["kind", "entity"]).join(new_given, "given", "left")
     forms = forms.select("mention", _written(forms).alias("written"))
     texts = (lists.select("mentions", F.posexplode("mentions").alias("place", "mention")).join(forms, "mention")
              .groupBy("mentions").agg(F.array_sort(F.collect_list(F.struct("place", "written"))).alias("w"))
