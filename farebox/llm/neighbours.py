@@ -95,8 +95,8 @@ def nearest_neighbours(vectors: DataFrame, id_col: str, vector_col: str, query_e
     inner product in double precision; equal scores are ranked by ``vec_id``.
     A query's own id is no candidate; with fewer than ``k`` candidates all are
     returned.  Rows without an id and vectors that are null, empty, zero, of
-    another length than the first (by id), or that hold null or non-finite
-    components take no part.  Repeated rows count once; of different vectors
+    another length than most (the longer one where two are equally frequent), or
+    that hold null or non-finite components take no part.  Repeated rows count once; of different vectors
     with one id the smallest counts.  Other columns are ignored.
 
     All rows are indexed, in trees of about ``block_rows`` vectors dealt out by
@@ -111,14 +111,14 @@ def nearest_neighbours(vectors: DataFrame, id_col: str, vector_col: str, query_e
               .where(F.col("id").isNotNull() & (F.size(v) > 0)
                      & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < math.inf))
                      & F.exists(v, lambda x: x != 0))
-              .groupBy("id").agg(F.min("v").alias("v")))
+              .groupBy("id", F.size(v).alias("size")).agg(F.min("v").alias("v")))
     usable = save_step(usable, "vectors")
-    shape = usable.agg(F.count("*"), F.min_by(F.size("v"), "id")).first()
+    shape = usable.groupBy("size").count().orderBy(F.desc("count"), F.desc("size")).select("count", "size").first()
     result = "query_id long, vec_id long, score double"
-    if not shape[0]:
+    if shape is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     size = shape[1]
-    usable = usable.where(F.size("v") == size)
+    usable = usable.where(F.col("size") == size).select("id", "v")
     longest = usable.agg(F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))).first()[0]
     directions = np.random.default_rng(seed).normal(size=(size + 1, projections))
     stop = chi_square_quantile(certainty, projections)

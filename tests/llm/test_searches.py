@@ -65,3 +65,11 @@ def test_neighbours_reach_the_recall(spark):
     assert [r["vec_id"] for r in neighbours.nearest_neighbours(
         table.where("vec_id < 5"), "vec_id", "embedding", 20).orderBy("rank").collect()].__len__() == 4
     assert neighbours.nearest_neighbours(table.limit(0), "vec_id", "embedding", 20).count() == 0
+
+
+def test_a_vector_cut_short_leaves_the_others_in(spark):
+    # Made-up vectors; the first by id and a copy of another are cut short.
+    rows = [(0, [1.0])] + [(i, [float(i), 1.0, 2.0]) for i in range(1, 7)] + [(2, [2.0, 1.0])]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id", "embedding", 2)
+    near = {(r["query_id"], r["vec_id"]) for r in found.collect()}
+    assert near == {(q, i) for q in (2, 4, 6) for i in range(1, 7) if i != q}
