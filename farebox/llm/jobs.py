@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm import (
     decontamination, language, licences, neighbours, paragraphs, piece_codec, pieces, scoring, simhash,
-    surrogates, urls, word_runs,
+    surrogates, toxicity, urls, word_runs,
 )
 from farebox.llm.common import text_checksum
 from farebox.sources.tables import read_table
@@ -101,3 +101,13 @@ def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences stated in documents, one row for each document and licence."""
     docs = read_table(spark, tables_dir, "documents")
     return licences.find_licences(docs, "doc_id", "text")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic; the labels of a fifth of them are held out from learning."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.pmod(text_checksum(F.col("doc_id")), F.lit(5)) == 0
+    model = toxicity.learn_toxicity(docs, read_table(spark, tables_dir, "labels").where(~held_out), "doc_id", "text", "toxic")
+    score = F.col("toxicity")
+    return toxicity.with_toxicity(docs.withColumn("held_out", held_out), "text", model).select(
+        "doc_id", "held_out", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
