@@ -37,7 +37,7 @@ TO_END = (0, 2 * INSERT, INSERT, 0)
 LAST_EDITS = ("", "UA", "A", "")
 
 #: Turns that one lattice holds, and turns of a conversation that are joined to their edits at once.
-LATTICE_TURNS, PART_TURNS = 32, 1024
+LATTICE_TURNS, PART_TURNS = 4, 1024
 #: Edits as the lattice writes them (re-roled: u, a; inserted: U, A), and as an audit names them.
 WRITTEN, NAMED = "uaUA", "RRII"
 
@@ -100,26 +100,27 @@ def _lattice(codes: str, after: tuple[int, ...]) -> Lattice:
 
 
 @lru_cache(100_000)
-def _edits(codes: str, after: tuple[int, ...], state: int) -> tuple[str, int]:
-    return _lattice(codes, after).edits(state)
+def _edits(codes: str, after: tuple[int, ...], state: int) -> tuple[int, str, int]:
+    return _lattice(codes, after).cost(state), *_lattice(codes, after).edits(state)
 
 
 def cheapest_repair(parts: Sequence[str]) -> tuple[int, list[str]]:
     """Cost and written edits of the cheapest repair, the edits in as many parts as the codes are given in."""
     pieces = [(n, part[i:i + LATTICE_TURNS]) for n, part in enumerate(parts) for i in range(0, len(part), LATTICE_TURNS)]
-    after, total, ends = TO_END, 0, []
-    for _, codes in reversed(pieces):
-        ends.append(after)
+    after, total, ends = TO_END, 0, [TO_END]
+    for _, codes in reversed(pieces[1:]):
         costs = [_lattice(codes, after).cost(state) for state in range(4)]
         total += min(costs)
         after = tuple(cost - min(costs) for cost in costs)  # only differences matter, so lattices recur
+        ends.append(after)
     written, state = [[] for _ in parts], START
-    for (n, codes), end in zip(pieces, reversed(ends)):
-        edits, state = _edits(codes, end, state)
+    for i, ((n, codes), end) in enumerate(zip(pieces, reversed(ends))):
+        cost, edits, state = _edits(codes, end, state)
+        total += 0 if i else cost
         written[n].append(edits)
     if parts:
         written[-1].append(LAST_EDITS[state])
-    return total + after[START], ["".join(w) for w in written]
+    return total, ["".join(w) for w in written]
 
 
 def illegal_neighbours(parts: Sequence[str]) -> int:
