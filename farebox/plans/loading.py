@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 
 from farebox.functions import file_month
 from farebox.plans.common import output_folder
-from farebox.schemas import TRIP_DATA_LINES, TRIP_FARE_LINES, TRIP_FARE_FIELDS, check_schema
-from farebox.plans.outputs import load_table, save_intermediate
+from farebox.schemas import TRIP_DATA, TRIP_DATA_LINES, TRIP_FARE_LINES, TRIP_FARE_FIELDS, check_schema
+from farebox.operators.positions import number_lines_in_file_order
+from farebox.plans.outputs import load_table, of_this_run, save_intermediate
 from farebox.sources.tables import distinct_lines, read_table, with_file_month
+from farebox.sources.text import scan_trip_data, scan_trip_fare
 
 
 def load_trip_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,6 +48,37 @@ def load_report(spark: SparkSession) -> DataFrame:
     return per_file("trip", "trip_data").unionByName(per_file("fare", "trip_fare"))
 
 
+#: Stands for null in no delivered file: only a field without any character is null there.
+NO_NULL_TEXT = "\x00"
+
+
+def path_below(folder: str, file_uri: F.Column) -> F.Column:
+    """The path of a file below ``folder``, from its URI (where special characters are written as %XX)."""
+    local = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", folder.rstrip("/")) + "/"
+    path = F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B")))
+    return F.substring(path, F.locate(local, path) + len(local), F.length(path))
+
+
+def load_delivered_files(spark: SparkSession, folder: str, work: str) -> DataFrame:
+    """Load the comma-delimited trip and fare files below ``folder`` and return the trip lines.
+
+    The named tables ``delivered_trips`` and ``delivered_fares`` are replaced.
+    Each line carries ``src_file`` (its file's path below ``folder``),
+    ``row_no`` (its place among the file's data lines, however the file was
+    split for reading) and ``file_month``.  Every field keeps its value: null
+    and empty text, outer spaces, separators and quotes.  Saved data goes to
+    new folders below ``work``.
+    """
+    loaded = {}
+    for name, scan in (("delivered_trips", scan_trip_data), ("delivered_fares", scan_trip_fare)):
+        scanned = scan(spark, folder, null_text=NO_NULL_TEXT).drop("src_file", "file_month")
+        numbered = number_lines_in_file_order(scanned, of_this_run(f"{work}/{name}_scan"))
+        rows = with_file_month(numbered.withColumn("src_file", path_below(folder, F.col("src_file"))))
+        loaded[name] = load_table(rows.select("src_file", F.col("line_no").alias("row_no"), "file_month", *scanned.columns),
+                                  name, f"{work}/{name}", partition_by=["file_month"])
+    return loaded["delivered_trips"].select("src_file", "row_no", "file_month", *TRIP_DATA.names)
+
+
 TRIP_TABLE_COLUMNS = ["src_file", "line_no", "file_month", "medallion", "hack_license",
                       "vendor_id", "pickup_datetime", "trip_time_in_secs"]
 
