@@ -2,6 +2,8 @@
 
 ``run`` prints the first rows of the job's result, with ``--out`` writes the
 whole result as Parquet, and with ``--explain`` prints the physical plan.
+What the job saved on the way is deleted at the end, except for named tables,
+text outputs and steps that a later run resumes from.
 """
 
 from __future__ import annotations
@@ -9,7 +11,7 @@ from __future__ import annotations
 import argparse
 
 from farebox.plans.catalog import jobs
-from farebox.session import build_session
+from farebox.session import build_session, remove_saved_steps
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -41,6 +43,7 @@ def main(argv: list[str] | None = None) -> None:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
+    remove_saved_steps(spark)
 
 
 if __name__ == "__main__":

@@ -42,7 +42,11 @@ def file_offsets(lines: DataFrame) -> DataFrame:
     The running sum runs over one row per file, a table bounded by the number
     of files.
     """
-    counts = file_row_counts(lines)
+    return offsets_from_counts(file_row_counts(lines))
+
+
+def offsets_from_counts(counts: DataFrame) -> DataFrame:
+    """:func:`file_offsets` from the number of lines in each file (``src_file, file_month, n_rows``)."""
     order = Window.orderBy(*file_order_columns(F.col("src_file"))).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     hi = F.sum("n_rows").over(order)

@@ -1,4 +1,4 @@
-"""Exact row numbers and repeatable samples without one-task windows.
+"""Exact row numbers without one-task windows.
 
 A window ``row_number() OVER (PARTITION BY file ORDER BY line_no)`` sorts a
 whole file in one task, which does not survive files of billions of lines.
@@ -12,11 +12,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.functions import uniform01
-
 _BLOCK = "_blk"
 _OFFSET = "_blk_offset"
 
@@ -41,39 +39,3 @@ def blocked_row_number(df: DataFrame, partition_by: Sequence[str], order_key: st
     return (blocked.join(offsets, [*parts, _BLOCK])
             .withColumn(out, F.col(_OFFSET) + F.row_number().over(inner))
             .drop(_BLOCK, _OFFSET))
-
-
-def sample_per_group(df: DataFrame, group_by: Sequence[str], id_cols: Sequence[str],
-                     k: int | Column, seed: int, out: str = "slot",
-                     salt: Sequence[Column] = ()) -> DataFrame:
-    """Exactly ``min(k, group size)`` distinct rows per group, uniformly at random.
-
-    Each row gets ``u`` = a hash of (seed, salt, group, ids), so the draw is
-    repeatable and independent of partitioning.  Rows with the k smallest u
-    win, and ``out`` numbers them 1..k in u order.  To avoid ranking whole
-    groups, only rows with ``u < (k + 6*sqrt(k) + 20) / size`` are ranked;
-    that keeps at least k rows except with probability below 1e-8, and a group
-    where it does not is ranked in full, so the result is always exact.  The
-    final ranking sorts about k rows per group, never a whole large group.
-    """
-    groups = list(group_by)
-    k_col = k if isinstance(k, Column) else F.lit(int(k))
-    hashed = df.withColumn(
-        "_u", uniform01(F.lit(seed), *salt, *[F.col(c) for c in groups + list(id_cols)]))
-    sizes = (hashed.groupBy(*groups).agg(F.count(F.lit(1)).alias("_size"))
-             .withColumn("_k", k_col))
-    margin = F.col("_k") + F.lit(6.0) * F.sqrt(F.col("_k")) + F.lit(20.0)
-    sizes = sizes.withColumn("_p", F.least(F.lit(1.0), margin / F.col("_size")))
-    kept = hashed.join(sizes, groups).where(F.col("_u") < F.col("_p"))
-    short = (kept.groupBy(*groups).agg(F.count(F.lit(1)).alias("_kept"))
-             .join(sizes, groups)
-             .where(F.col("_kept") < F.least(F.col("_k"), F.col("_size")))
-             .select(*groups))
-    # Groups whose pre-filter kept too few rows are ranked in full.
-    full = hashed.join(short, groups, "left_semi").join(sizes.select(*groups, "_k"), groups)
-    candidates = kept.join(short, groups, "left_anti").select(*full.columns).unionByName(full)
-    order = Window.partitionBy(*groups).orderBy("_u", *id_cols)
-    return (candidates.withColumn(out, F.row_number().over(order))
-            .where(F.col(out) <= F.col("_k"))
-            .drop("_u", "_k"))
-

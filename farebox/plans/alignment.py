@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions import file_month, net_fare, pair_of
-from farebox.operators.basics import gather_rows
+from farebox.operators.lookups import draw_positions, line_blocks, lines_at, values_of
 from farebox.operators.positions import (
     file_offsets as offsets_of, file_positions, file_row_counts as counts_of,
-    global_row_numbers as numbered, keys_differ, locate_rows, with_pair, zip_files,
+    global_row_numbers as numbered, keys_differ, locate_rows, offsets_from_counts, with_pair, zip_files,
 )
-from farebox.operators.ranking import sample_per_group
 from farebox.operators.regression import SUMS, merge_stats, ols_from_sums, sufficient_stats
 from farebox.plans.common import output_folder
 from farebox.schemas import TRIP_KEY
 from farebox.plans.outputs import save_intermediate
-from farebox.sources.tables import distinct_lines, fare_lines_typed, read_table, trip_lines
+from farebox.sources.tables import fare_lines_typed, read_table, trip_lines
 
 
 def global_row_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,30 +89,35 @@ def misaligned_files_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                 ((F.col("n_unequal") == 0) & (F.col("trip_rows") == F.col("fare_rows"))).alias("aligned")))
 
 
+def _blocks_of(lines: DataFrame, job: str, tables_dir: str) -> DataFrame:
+    """:func:`farebox.operators.lookups.line_blocks` of a table, saved: a row for some 30,000 lines."""
+    return save_intermediate(line_blocks(lines), f"{output_folder(lines.sparkSession, job, tables_dir)}/blocks")
+
+
 def alignment_verdict_sampled(spark: SparkSession, tables_dir: str, k: int = 50000,
                               seed: int = 242) -> DataFrame:
     """One verdict per file pair from min(k, L) sampled positions (vendor ignored).
 
-    Positions are drawn from the line numbers alone; keys are fetched only for
-    the drawn lines.
+    Positions are drawn from the files' lengths alone; keys are fetched only
+    for the drawn lines.
     """
-    trips, fares = read_table(spark, tables_dir, "trip_data"), read_table(spark, tables_dir, "trip_fare")
-    ids = [_saved_line_ids(distinct_lines(lines.select("src_file", "line_no")), job, tables_dir)
-           for lines, job in ((trips, "verdict_trips"), (fares, "verdict_fares"))]
+    lines = {"trip": read_table(spark, tables_dir, "trip_data"), "fare": read_table(spark, tables_dir, "trip_fare")}
+    blocks = {side: _blocks_of(rows, f"verdict_{side}s", tables_dir) for side, rows in lines.items()}
+    sizes = {side: with_pair(b.groupBy("src_file").agg(F.sum("n").alias(f"{side}_rows"))).withColumnRenamed(
+        "src_file", f"{side}_src_file") for side, b in blocks.items()}
+    pairs = sizes["trip"].join(sizes["fare"], "pair").withColumn("size", F.least("trip_rows", "fare_rows"))
     folder = output_folder(spark, "alignment_verdict_sampled", tables_dir)
-    positions = save_intermediate(zip_files(*ids, [], []), f"{folder}/positions")
-    drawn = save_intermediate(sample_per_group(positions, ["pair"], ["row_no"], k, seed, out="_slot"),
-                              f"{folder}/drawn")
+    drawn = save_intermediate(
+        draw_positions(pairs, ["pair", "trip_src_file", "fare_src_file"], "size", k, seed), f"{folder}/drawn")
     keys = ["medallion", "hack_license", "pickup_datetime"]
 
-    def keys_of(lines: DataFrame, side: str) -> DataFrame:
-        named = lines.select(*[F.col(c).alias(f"{side}_{c}") for c in ["src_file", "line_no", *keys]])
-        line = [f"{side}_src_file", f"{side}_line_no"]
-        return named.join(drawn.select(*line), line, "left_semi").dropDuplicates(line)
+    def keys_of(side: str) -> DataFrame:
+        wanted = lines_at(lines[side], blocks[side], drawn.select(
+            "pair", "row_no", F.col(f"{side}_src_file").alias("src_file")))
+        found = wanted.join(values_of(lines[side], wanted, keys), ["src_file", "line_no"])
+        return found.select("pair", "row_no", *[F.col(c).alias(f"{side}_{c}") for c in ["src_file", *keys]])
 
-    fetched = (drawn.join(keys_of(trips, "trip"), ["trip_src_file", "trip_line_no"])
-               .join(keys_of(fares, "fare"), ["fare_src_file", "fare_line_no"]))
-    return (fetched.groupBy("pair", "trip_src_file").agg(
+    return (keys_of("trip").join(keys_of("fare"), ["pair", "row_no"]).groupBy("pair", "trip_src_file").agg(
         F.count(F.lit(1)).alias("n_checked"), (F.max(keys_differ(keys=keys)) == 0).alias("all_equal"))
         .select("trip_src_file", file_month(F.col("trip_src_file")).alias("file_month"),
                 "n_checked", "all_equal"))
@@ -122,11 +126,11 @@ def alignment_verdict_sampled(spark: SparkSession, tables_dir: str, k: int = 500
 def sample_rows_per_file(spark: SparkSession, tables_dir: str, k: int = 50000,
                          seed: int = 242) -> DataFrame:
     """A repeatable uniform sample of min(k, L) positions per trip file."""
-    ids = _saved_line_ids(trip_lines(spark, tables_dir), "sample_rows_per_file", tables_dir)
-    folder = output_folder(spark, "sample_rows_per_file", tables_dir)
-    rows = save_intermediate(file_positions(ids), f"{folder}/positions")
-    drawn = sample_per_group(rows, ["src_file"], ["row_no"], k, seed, out="_slot")
-    return drawn.select("src_file", "row_no", "line_no")
+    trips = read_table(spark, tables_dir, "trip_data")
+    blocks = _blocks_of(trips, "sample_rows_per_file", tables_dir)
+    sizes = blocks.groupBy("src_file").agg(F.sum("n").alias("size"))
+    drawn = draw_positions(sizes, ["src_file"], "size", k, seed)
+    return lines_at(trips, blocks, drawn).select("src_file", "row_no", "line_no")
 
 
 def zip_trips_fares_full(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,21 +177,34 @@ def net_fare_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     return saved.select("src_file", "file_month", "line_no", "net_fare")
 
 
-def values_at(trips: DataFrame, fares: DataFrame, offsets: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``global_row, src_file, row_no, x, y`` for the distinct global rows in ``wanted``.
-
-    x is the trip time there and y the net fare at the same position of the
-    paired fare file.  Both files' lines are numbered, reduced to the wanted
-    positions, and only then joined.
-    """
-    located = locate_rows(wanted, offsets).withColumn("pair", pair_of("src_file"))
-    x = gather_rows(file_positions(trips.select("src_file", "line_no", "trip_time_in_secs")), located)
-    y = gather_rows(file_positions(fares.select("src_file", "line_no", net_fare().alias("y")))
-                    .withColumn("pair", pair_of("src_file")), located, ["pair", "row_no"])
-    return (located.join(x.select("src_file", "row_no", F.col("trip_time_in_secs").alias("x")),
-                         ["src_file", "row_no"], "left")
-            .join(y.select("pair", "row_no", "y"), ["pair", "row_no"], "left")
-            .select("global_row", "src_file", "row_no", "x", "y"))
+class PositionedValues:
+    """Trip time and net fare by position over all files, for a few positions at a time."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, job: str) -> None:
+        self.trips = read_table(spark, tables_dir, "trip_data")
+        self.fares = read_table(spark, tables_dir, "trip_fare").withColumn("y", net_fare())
+        self.trip_blocks, self.fare_blocks = (
+            _blocks_of(rows, f"{job}_{side}", tables_dir) for side, rows in (("trips", self.trips), ("fares", self.fares)))
+        counts = self.trip_blocks.groupBy("src_file").agg(F.sum("n").alias("n_rows"))
+        self.offsets = offsets_from_counts(counts.select("src_file", file_month("src_file").alias("file_month"), "n_rows"))
+        #: Lines of all trip files together.
+        self.n = self.offsets.agg(F.max("hi")).first()[0] or 0
+
+    def at(self, wanted: DataFrame) -> DataFrame:
+        """``global_row, src_file, row_no, x, y`` for the distinct global rows in ``wanted``.
+
+        x is the trip time there and y the net fare at the same position of
+        the paired fare file, null where that file has no such line.
+        """
+        located = with_pair(locate_rows(wanted, self.offsets))
+        trip_lines_there = lines_at(self.trips, self.trip_blocks, located)
+        x = trip_lines_there.join(values_of(self.trips, trip_lines_there, ["trip_time_in_secs"]), ["src_file", "line_no"])
+        fare_files = with_pair(self.fare_blocks.select("src_file").distinct())
+        fare_lines_there = lines_at(self.fares, self.fare_blocks, located.select("global_row", "pair", "row_no").join(
+            fare_files, "pair"))
+        y = fare_lines_there.join(values_of(self.fares, fare_lines_there, ["y"]), ["src_file", "line_no"])
+        return (x.select("global_row", "src_file", "row_no", F.col("trip_time_in_secs").alias("x"))
+                .join(y.select("global_row", "y"), "global_row", "left"))
 
 
 def locate_global_rows(spark: SparkSession, tables_dir: str, every: int = 97) -> DataFrame:
@@ -196,12 +213,9 @@ def locate_global_rows(spark: SparkSession, tables_dir: str, every: int = 97) ->
     The positions are every global row g with ``g mod every = 1``, a stand-in
     for a bootstrap's drawn rows.
     """
-    trips = trip_lines(spark, tables_dir)
-    offsets = offsets_of(trips.select("src_file", "line_no"))
-    n_rows = offsets.agg(F.max("hi")).first()[0] or 0
+    values = PositionedValues(spark, tables_dir, "locate_global_rows")
     # Positions are generated in parallel, never as one array.
-    wanted = spark.range(1, n_rows + 1, every).select(F.col("id").alias("global_row"))
-    return values_at(trips, fare_lines_typed(spark, tables_dir), offsets, wanted)
+    return values.at(spark.range(1, values.n + 1, every).select(F.col("id").alias("global_row")))
 
 
 def alignment_shift_repair(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,12 +16,11 @@ from pyspark.sql import types as T
 
 from farebox.operators import bootstrap as blb
 from farebox.operators.basics import attach_values
-from farebox.operators.positions import file_offsets
+from farebox.operators.lookups import draw_positions
 from farebox.operators.regression import ols_fit
-from farebox.plans.alignment import values_at
+from farebox.plans.alignment import PositionedValues
 from farebox.plans.common import PAIR_ID, output_folder, regression_pairs
 from farebox.plans.outputs import save_intermediate, saved_or_compute
-from farebox.sources.tables import fare_lines_typed, trip_lines
 
 BAGS = 10
 REPS = 100
@@ -36,8 +35,15 @@ class LittleBootstrap:
                  method: str = "multinomial", population: DataFrame | None = None):
         self.spark, self.tables_dir = spark, tables_dir
         self.bags, self.reps, self.gamma, self.seed, self.method = bags, reps, gamma, seed, method
-        pairs = regression_pairs(spark, tables_dir) if population is None else population
-        self.population = pairs.select(*PAIR_ID, "x", "y")
+        self.given = population
+
+    @cached_property
+    def population(self) -> DataFrame:
+        """The narrow pairs, saved once: the fingerprint, the draw and the estimate all read them."""
+        if self.given is not None:
+            return self.given.select(*PAIR_ID, "x", "y")
+        pairs = regression_pairs(self.spark, self.tables_dir).select(*PAIR_ID, "x", "y")
+        return save_intermediate(pairs, f"{output_folder(self.spark, 'blb', self.tables_dir)}/pairs")
 
     @cached_property
     def fingerprint(self) -> tuple[int, int | None]:
@@ -114,18 +120,13 @@ def blb_bag_row_union(spark: SparkSession, tables_dir: str) -> DataFrame:
 def blb_values_by_position(spark: SparkSession, tables_dir: str, bags: int = BAGS, gamma: float = GAMMA,
                            seed: int = 0) -> DataFrame:
     """Bags of global trip rows, with trip time and net fare fetched once for all bags."""
-    trips = trip_lines(spark, tables_dir)
-    offsets = file_offsets(trips.select("src_file", "line_no"))
-    n = offsets.agg(F.max("hi")).first()[0] or 0
-    rows = spark.range(1, n + 1).select(F.col("id").alias("global_row"))
-    m = blb.bag_size(n, gamma)
+    values = PositionedValues(spark, tables_dir, "blb_values_by_position")
+    sizes = spark.range(1, bags + 1).select(F.col("id").cast(T.IntegerType()).alias("bag"), F.lit(values.n).alias("n"))
     base = output_folder(spark, "blb_values_by_position", tables_dir)
-    slots = save_intermediate(blb.subsamples(rows, ["global_row"], m, bags, seed, n), f"{base}/slots")
-    if blb.short_bags(slots, m, bags):
-        slots = save_intermediate(blb.subsamples(rows, ["global_row"], m, bags, seed, prefilter=False),
-                                  f"{base}/slots")
-    values = values_at(trips, fare_lines_typed(spark, tables_dir), offsets, slots.select("global_row").distinct())
-    return attach_values(slots, values).select("bag", "slot", "global_row", "src_file", "row_no", "x", "y")
+    slots = save_intermediate(draw_positions(sizes, ["bag"], "n", blb.bag_size(values.n, gamma), seed).select(
+        "bag", "slot", F.col("row_no").alias("global_row")), f"{base}/slots")
+    fetched = save_intermediate(values.at(slots.select("global_row").distinct()), f"{base}/values")
+    return attach_values(slots, fetched).select("bag", "slot", "global_row", "src_file", "row_no", "x", "y")
 
 
 def blb_standard_errors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ Job = Callable[[SparkSession, str], DataFrame]
 _MODULES = [deciles, lines, regression, alignment, bootstrap, loading, quality, streams, trips, year]
 _HELPERS = {"net_fares", "export_join", "read_export_points", "iterative_fit",
             "ols_two_predictors_of", "write_fare_outcomes", "load_report",
-            "reload_month", "values_at", "path_below", "load_delivered_files", "deliver_months", "results_to_date", "reload_months", "ingest_new_files", "read_ingested"}
+            "reload_month", "reload_months", "ingest_new_files", "read_ingested", "path_below",
+            "load_delivered_files", "deliver_months", "results_to_date"}
 
 
 def jobs() -> dict[str, Job]:

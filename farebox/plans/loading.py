@@ -9,11 +9,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions import file_month
 from farebox.plans.common import output_folder
 from farebox.schemas import TRIP_DATA, TRIP_DATA_LINES, TRIP_FARE_LINES, TRIP_FARE_FIELDS, check_schema
 from farebox.operators.positions import number_lines_in_file_order
-from farebox.plans.outputs import load_table, of_this_run, save_intermediate
+from farebox.plans.outputs import load_table, save_intermediate
+from farebox.session import new_folder, remove_folder
 from farebox.sources.tables import distinct_lines, read_table, with_file_month
 from farebox.sources.text import scan_trip_data, scan_trip_fare
 
@@ -72,10 +72,12 @@ def load_delivered_files(spark: SparkSession, folder: str, work: str) -> DataFra
     loaded = {}
     for name, scan in (("delivered_trips", scan_trip_data), ("delivered_fares", scan_trip_fare)):
         scanned = scan(spark, folder, null_text=NO_NULL_TEXT).drop("src_file", "file_month")
-        numbered = number_lines_in_file_order(scanned, of_this_run(f"{work}/{name}_scan"))
+        scan_folder = new_folder(f"{work}/{name}_scan")
+        numbered = number_lines_in_file_order(scanned, scan_folder)
         rows = with_file_month(numbered.withColumn("src_file", path_below(folder, F.col("src_file"))))
         loaded[name] = load_table(rows.select("src_file", F.col("line_no").alias("row_no"), "file_month", *scanned.columns),
                                   name, f"{work}/{name}", partition_by=["file_month"])
+        remove_folder(spark, scan_folder)
     return loaded["delivered_trips"].select("src_file", "row_no", "file_month", *TRIP_DATA.names)
 
 

@@ -21,8 +21,9 @@ from farebox.operators.regression import ols_two_predictors as two_predictor_fit
 from farebox.plans.common import PAIR_ID, joined_pairs, output_folder, regression_pairs
 from farebox.schemas import TRIP_DATA_LINES, TRIP_FARE_LINES, TRIP_KEY, check_schema
 from farebox.plans.outputs import (
-    load_table, of_this_run, save_intermediate, write_delimited, write_result_text,
+    load_table, save_intermediate, write_delimited, write_result_text,
 )
+from farebox.session import new_folder
 from farebox.sources.tables import fare_lines_typed, read_table, trip_lines, with_file_month
 from farebox.sources.text import scan_lines
 
@@ -61,7 +62,7 @@ def export_join(spark: SparkSession, tables_dir: str,
                        "export_trip_fare", f"{base}/tables/trip_fare")
     pairs = join_trip_fare(trips, fares, ["trip_time_in_secs"], ["tolls_amount", "total_amount"])
     saved = save_intermediate(pairs.select(*EXPORT_COLUMNS, *PAIR_ID), f"{base}/pairs")
-    text_dir = of_this_run(f"{base}/text") if own_text else f"{base}/text"
+    text_dir = new_folder(f"{base}/text") if own_text else f"{base}/text"
     write_delimited(saved.select(*EXPORT_COLUMNS), text_dir)
     return saved, text_dir
 

@@ -22,11 +22,11 @@ from pyspark.sql import types as T
 
 from farebox.functions import net_fare
 from farebox.operators.joins import join_trip_fare
-from farebox.operators.quantiles import exact_deciles, merge_frequencies, value_frequencies
+from farebox.operators.quantiles import exact_deciles, value_frequencies
 from farebox.operators.regression import merge_stats, ols_from_sums, sufficient_stats
 from farebox.plans.common import output_folder
-from farebox.plans.outputs import of_this_run
 from farebox.schemas import LINE_ID, TRIP_KEY
+from farebox.session import new_folder
 from farebox.sources.tables import distinct_lines, read_table, with_file_month
 
 #: The measure that each side brings to the regression.
@@ -138,6 +138,6 @@ def year_to_date_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     All months that wait in the tables are taken in as one delivery; see
     :func:`deliver_months` for months that arrive later or again.
     """
-    state = of_this_run(output_folder(spark, "year_to_date_results", tables_dir))
+    state = new_folder(output_folder(spark, "year_to_date_results", tables_dir))
     deliver_months(spark, state, read_table(spark, tables_dir, "trip_data"), read_table(spark, tables_dir, "trip_fare"))
     return results_to_date(spark, state)

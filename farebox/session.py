@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -55,6 +56,47 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+#: Folders that this process has made for saved steps, and those of them that named tables now use.
+_made: set[str] = set()
+_tables: dict[str, str] = {}
+
+
+def new_folder(path: str, table: str | None = None) -> str:
+    """A folder name next to ``path`` that no other run uses, noted for :func:`remove_saved_steps`.
+
+    With ``table`` the folder will hold that named table and stays until the
+    table moves to another one.
+    """
+    folder = f"{path}-{uuid.uuid4().hex}"
+    _made.add(folder)
+    if table:
+        _tables[table] = folder
+    return folder
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that :func:`new_folder` has named in this process; any other path is refused."""
+    if folder not in _made:
+        raise ValueError(f"not made by this run: {folder}")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    _made.remove(folder)
+
+
+def remove_saved_steps(spark: SparkSession) -> int:
+    """Delete what the jobs of this process have saved on the way to their results; return the number of folders.
+
+    Call it when the results have been written or shown: a DataFrame that a
+    job returned may read such a folder and can't be used afterwards.  The
+    folders of named tables, text outputs, and the steps that a later run
+    resumes from stay.
+    """
+    left = _made - set(_tables.values())
+    for folder in left:
+        remove_folder(spark, folder)
+    return len(left)
+
+
 def job_folder(spark: SparkSession, job: str, *key_parts: object) -> str:
     """A stable folder for one job and one input, below :func:`shared_root`.
 

@@ -9,24 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.operators import bootstrap as blb
-from farebox.operators.ranking import sample_per_group
 from farebox.operators.regression import hc0_standard_errors
 from farebox.plans.bootstrap import LittleBootstrap
 
 
-def test_sample_sizes_are_exact_and_repeatable(spark):
-    df = spark.range(0, 5000).select(
-        (F.col("id") % 3).alias("g"), F.col("id").alias("row_no"))
-    a = sample_per_group(df, ["g"], ["row_no"], 400, seed=242, out="slot")
-    counts = {r["g"]: r["count"] for r in a.groupBy("g").count().collect()}
-    assert counts == {0: 400, 1: 400, 2: 400}
-    assert a.select("g", "row_no").distinct().count() == 1200
-    b = sample_per_group(df.repartition(7), ["g"], ["row_no"], 400, seed=242, out="slot")
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
-    c = sample_per_group(df, ["g"], ["row_no"], 10_000, seed=1, out="slot")
-    assert c.count() == 5000
-
-
 def test_multinomial_weights_laws(spark):
     n, m = 60_000, 737
     w = blb.resample_weights(spark, n, m, bags=2, reps=5, seed=7, chunk=100)

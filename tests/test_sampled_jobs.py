@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from farebox.operators.regression import sufficient_stats
-from farebox.plans import alignment, bootstrap, regression
-from farebox.plans.common import regression_pairs
+from farebox.plans import alignment, bootstrap
 from farebox.sources.tables import fare_lines_typed, trip_lines
 
 

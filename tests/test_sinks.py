@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from decimal import Decimal
 
+import pytest
+
+from farebox import session
+from farebox.plans import alignment, loading
 from farebox.sources.sinks import (
     is_complete, save_intermediate, saved_or_compute, write_delimited, write_result_text,
 )
@@ -45,3 +50,20 @@ def test_sinks_keep_existing_output_unless_asked(spark, scratch):
     with pytest.raises(AnalysisException):
         save_intermediate(spark.range(3), path)
     assert save_intermediate(spark.range(3), path, mode="overwrite").count() == 3
+
+
+def test_saved_steps_are_removed_at_the_end(spark, sf0001, scratch):
+    fare = loading.load_trip_tables(spark, sf0001)
+    first = fare.inputFiles()[0]
+    again = loading.load_trip_tables(spark, sf0001)
+    steps = alignment.net_fare_column(spark, sf0001)
+    assert fare.count() == again.count() == steps.count()
+    used = steps.inputFiles()[0].removeprefix("file://")
+    assert session.remove_saved_steps(spark) >= 2
+    # Tables stay where they are now; what they used before is gone, and so are the steps.
+    assert again.count() == spark.table("trip_fare").count() > 0
+    assert not os.path.exists(used) and not os.path.exists(first.removeprefix("file://"))
+    (open(f"{scratch}/kept", "w")).close()
+    with pytest.raises(ValueError):
+        session.remove_folder(spark, scratch)
+    assert os.listdir(scratch) == ["kept"]
