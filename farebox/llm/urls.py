@@ -1,11 +1,12 @@
 """Allow and block rules for URLs, matched by a sort-merge range join.
 
 A rule names a host and the start of a path and holds for the host and all of
-its subdomains.  Written with the host's labels reversed (``net,example/en/``),
-everything below a rule lies in one interval of the sorted keys, and the
-intervals of two rules are nested or apart.  One sorted sweep therefore
-answers every URL: it carries the stack of rules that are open at the last rule
-passed and closes those that have ended before the URL.
+its subdomains.  Hosts are written with their labels reversed (``net,example``),
+so the beginnings of a host name all rules for it, and each beginning that has
+rules is swept on its own.  There, all paths below a rule lie in one interval of
+the sorted keys, and the intervals of two rules are nested or apart.  One sorted
+sweep therefore answers every URL: it carries the stack of rules that are open
+at the last rule passed and closes those that have ended before the URL.
 """
 
 from __future__ import annotations
@@ -51,7 +52,8 @@ def judge_urls(pages: DataFrame, url_col: str, rules: DataFrame, default: str =
     of that host.
     """
     known = _stacked(rules)
-    host, path = free_name(pages, "_host"), free_name(pages, "_path")
+    host, path, own_host, own_path, hit = (
+        free_name(pages, name) for name in ("_host", "_path", "_own_host", "_own_path", "_hit"))
     marked = pages.withColumns({host: url_host(F.col(url_col)), path: url_path(F.col(url_col))})
     urls = marked.select(F.col(host).alias("host"), F.col(path).alias("path")).distinct()
     deepest = known.agg(F.max("labels")).first()[0] or 0
@@ -75,16 +77,18 @@ def judge_urls(pages: DataFrame, url_col: str, rules: DataFrame, default: str =
         F.col("path").alias("key"), F.lit(1).alias("order"),
         F.lit(None).cast(known.schema["open"].dataType).alias("open"), "host")
     sweep = Window.partitionBy("site", "part").orderBy("key", "order")
-    passed = opened.union(asked).withColumn("open", F.last("open", ignorenulls=True).over(sweep))
+    # Dealt by both: rows that a join has dealt by site alone would bring a popular site into one task.
+    swept = opened.union(asked).repartition("site", "part")
+    passed = swept.withColumn("open", F.last("open", ignorenulls=True).over(sweep))
     innermost = F.try_element_at(F.filter("open", lambda r: F.startswith(F.col("key"), r["path"])), F.lit(-1))
     best = (passed.where(F.col("host").isNotNull() & F.col("open").isNotNull())
             .select("host", F.col("key").alias("path"), innermost.alias("hit")).where("hit is not null")
             .groupBy("host", "path").agg(F.max_by("hit", F.struct(
                 F.length("hit.rule"), F.length("hit.rule") - F.length("hit.path"))).alias("hit"))
-            .select(F.col("host").alias("_h"), F.col("path").alias("_p"), "hit"))
-    judged = marked.join(best, (F.col(host) == F.col("_h")) & (F.col(path) == F.col("_p")), "left")
-    result = {"host": F.col(host), "path": F.col(path), "rule": F.col("hit.rule"),
-              "verdict": F.coalesce("hit.verdict", F.lit(default))}
+            .select(F.col("host").alias(own_host), F.col("path").alias(own_path), F.col("hit").alias(hit)))
+    judged = marked.join(best, (F.col(host) == F.col(own_host)) & (F.col(path) == F.col(own_path)), "left")
+    result = {"host": F.col(host), "path": F.col(path), "rule": F.col(f"{hit}.rule"),
+              "verdict": F.coalesce(f"{hit}.verdict", F.lit(default))}
     kept = [c for c in pages.columns if c.lower() not in result]
     return judged.select(*kept, *[c.alias(name) for name, c in result.items()])
 

@@ -73,3 +73,19 @@ def test_a_vector_cut_short_leaves_the_others_in(spark):
     found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id", "embedding", 2)
     near = {(r["query_id"], r["vec_id"]) for r in found.collect()}
     assert near == {(q, i) for q in (2, 4, 6) for i in range(1, 7) if i != q}
+
+
+def test_a_popular_host_ending_is_swept_in_several_tasks(spark):
+    # Made-up hosts, nearly all of them below one ending.
+    links = [(i, f"http://h{i}.example.net/p{i % 7}", "own", "own") for i in range(4000)]
+    pages = spark.createDataFrame(links, "id long, url string, hit string, _h string")
+    rules = urls.url_rules(spark, [("net/", "block"), ("example.net/p3", "allow")])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        judged = urls.judge_urls(pages, "url", rules, rows_per_sweep=200)
+        plan = judged._jdf.queryExecution().executedPlan().toString()
+        assert judged.where("hit = 'own' and _h = 'own'").groupBy("verdict").count().count() == 2
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    dealt = plan[plan.index("Window"):]
+    assert "hashpartitioning(site" in dealt and "part" in dealt[dealt.index("hashpartitioning(site"):].split(")")[0]
