@@ -1,7 +1,7 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
 One table of bit masks serves all languages: bit ``l`` of a slot belongs to
-language ``l``'s Bloom filter.  The masks at an n-gram's slots, combined with
+language ``l``'s Bloom filter (a slot has several masks where there are many).  The masks at an n-gram's slots, combined with
 AND, name at once every language that contains it.  A text is given the
 language that contains the largest share of its n-grams, after the share that
 the filter would report by chance is taken off.
@@ -25,7 +25,8 @@ SLOT_BITS = 20
 SPREAD = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 #: Characters handled at a time, which bounds the memory of one long text.
 BLOCK = 1 << 20
-MOST_LANGUAGES = 63
+#: Languages in one mask.
+MASK_BITS = 63
 
 
 @cache
@@ -57,21 +58,23 @@ def slots(codes: np.ndarray) -> list[np.ndarray]:
 
 @dataclass
 class LanguageFilter:
-    """The bit-sliced filter: ``masks`` by slot, and the languages by bit, most frequent first."""
+    """The bit-sliced filter: rows of ``masks`` by slot, and the languages by bit, most frequent first."""
 
     languages: list[str]
     masks: np.ndarray
 
     def __post_init__(self) -> None:
-        filled = [np.count_nonzero(self.masks >> i & 1) / len(self.masks) for i in range(len(self.languages))]
+        filled = [np.count_nonzero(self.masks[i // MASK_BITS] >> i % MASK_BITS & 1) / (1 << SLOT_BITS)
+                  for i in range(len(self.languages))]
         self.by_chance = np.array(filled) ** len(SPREAD)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and the corrected share of n-grams that it contains, from 0 to 1."""
         hits, total = np.zeros(len(self.languages)), 0
         for codes in grams(text or ""):
-            found = np.bitwise_and.reduce([self.masks[s] for s in slots(codes)])
-            hits += [np.count_nonzero(found & (1 << i)) for i in range(len(self.languages))]
+            probes = slots(codes)
+            found = [np.bitwise_and.reduce([mask[s] for s in probes]) for mask in self.masks]
+            hits += [np.count_nonzero(found[i // MASK_BITS] & (1 << i % MASK_BITS)) for i in range(len(self.languages))]
             total += len(codes)
         if not total or not self.languages:
             return UNKNOWN, 0.0
@@ -92,13 +95,11 @@ def learn_languages(texts: DataFrame, text_col: str, lang_col: str, texts_per_la
     """
     labelled = texts.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     sizes = {r["lang"]: r["count"] for r in
-             labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MOST_LANGUAGES + 1)}
+             labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()}  # one row for each language
     languages = list(sizes)
-    if len(languages) > MOST_LANGUAGES:
-        raise ValueError(f"one filter holds {MOST_LANGUAGES} languages; the labels have more")
-    empty = np.zeros(1 << SLOT_BITS, np.int64)
+    masks = np.zeros((-(-len(languages) // MASK_BITS), 1 << SLOT_BITS), np.int64)
     if not languages:
-        return LanguageFilter([], empty)
+        return LanguageFilter([], masks)
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items()
                            for x in (lang, min(1.0, texts_per_language / n))])
     drawn = labelled.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
@@ -114,22 +115,23 @@ def learn_languages(texts: DataFrame, text_col: str, lang_col: str, texts_per_la
         found = np.stack(slots(codes.to_numpy().view(np.uint64)), axis=1).astype(np.int32)
         return pa.array(list(found), pa.list_(pa.int32()))
 
-    bit = F.create_map(*[F.lit(x) for i, lang in enumerate(languages) for x in (lang, 1 << i)])
+    number = F.create_map(*[F.lit(x) for i, lang in enumerate(languages) for x in (lang, i)])
     size = F.create_map(*[F.lit(x) for lang, n in sizes.items()
                           for x in (lang, float(min(n, texts_per_language)))])
     counted = (drawn.select("lang", F.explode(text_grams("text")).alias("gram")).groupBy("gram", "lang").count()
-               .select("gram", F.element_at(bit, F.col("lang")).alias("bit"), "count",
+               .select("gram", F.element_at(number, F.col("lang")).alias("number"), "count",
                        (F.col("count") / F.element_at(size, F.col("lang"))).alias("share")))
-    known = (counted.groupBy("gram").agg(F.collect_list(F.struct("bit", "count", "share")).alias("langs"),
+    known = (counted.groupBy("gram").agg(F.collect_list(F.struct("number", "count", "share")).alias("langs"),
                                          F.max("share").alias("most"))
-             .select("gram", F.aggregate(
-                 F.filter("langs", lambda x: (x["count"] >= least_texts) & (x["share"] >= least_share * F.col("most"))),
-                 F.lit(0).cast("long"), lambda mask, x: mask.bitwiseOR(x["bit"])).alias("mask"))
-             .where("mask <> 0"))
-    table = (known.select(F.explode(gram_slots("gram")).alias("slot"), "mask")
-             .groupBy("slot").agg(F.bit_or("mask").alias("mask")).toArrow())  # at most one row for each slot
-    empty[table["slot"].to_numpy()] = table["mask"].to_numpy()
-    return LanguageFilter(languages, empty)
+             .select("gram", F.inline(F.filter(
+                 "langs", lambda x: (x["count"] >= least_texts) & (x["share"] >= least_share * F.col("most"))))))
+    mask = F.floor(F.col("number") / MASK_BITS).alias("mask")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("number") % MASK_BITS)
+    table = (known.groupBy("gram", mask).agg(F.bit_or(bit).alias("bits"))
+             .select(F.explode(gram_slots("gram")).alias("slot"), "mask", "bits")
+             .groupBy("slot", "mask").agg(F.bit_or("bits").alias("bits")).toArrow())  # at most one row for each slot and mask
+    masks[table["mask"].to_numpy(), table["slot"].to_numpy()] = table["bits"].to_numpy()
+    return LanguageFilter(languages, masks)
 
 
 def with_language(docs: DataFrame, text_col: str, model: LanguageFilter, name: str = "language") -> DataFrame:
