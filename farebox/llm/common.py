@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,11 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.session import shared_root
+from farebox.session import new_folder, shared_root
 
 #: Odd factor of the polynomial hash that sums up a run of words.
 RUN_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Letters and marks of scripts that put no space between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = "[\u0e01-\u0e4e\u0e81-\u0ecd\u1000-\u103f\u1780-\u17d3\u3041-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff]"
 
 
 def save_step(df: DataFrame, name: str) -> DataFrame:
@@ -23,7 +24,7 @@ def save_step(df: DataFrame, name: str) -> DataFrame:
     Later steps then start from files that survive the loss of an executor,
     and Spark knows their size when it chooses a join.
     """
-    path = f"{shared_root(df.sparkSession)}/farebox/steps/{name}-{uuid.uuid4().hex}"
+    path = new_folder(f"{shared_root(df.sparkSession)}/farebox/steps/{name}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -41,6 +42,11 @@ def lower_ascii(text: F.Column) -> F.Column:
     return F.translate(text, UPPER, UPPER.lower())
 
 
+def with_words_apart(text: F.Column) -> F.Column:
+    """``text`` with spaces around every character of a script that has none between words."""
+    return F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
+
+
 def text_checksum(doc_id: F.Column) -> F.Column:
     """CRC-32 of an id written as text; a null id counts as empty text."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")))

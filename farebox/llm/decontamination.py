@@ -17,12 +17,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.llm.common import UNSPACED
+
 WORD = re.compile(r"[^\W_]+")
+ONE_UNSPACED = re.compile(UNSPACED)
+WORD_OR_UNSPACED = re.compile(rf"{UNSPACED}|(?:(?!{UNSPACED})[^\W_])+")
 
 
 def plain_words(text: str | None) -> str:
-    """Lower-cased words and numbers with single spaces between and around them."""
-    return f" {' '.join(WORD.findall((text or '').lower()))} "
+    """Lower-cased words and numbers with single spaces between and around them.
+
+    In scripts without spaces every character is a word.
+    """
+    text = (text or "").lower()
+    word = WORD_OR_UNSPACED if ONE_UNSPACED.search(text) else WORD
+    return f" {' '.join(word.findall(text))} "
+
+
+def length_in_words(plain: str) -> float:
+    """Words in a result of :func:`plain_words`; two characters of a script without spaces count as one."""
+    return plain.count(" ") - 1 - len(ONE_UNSPACED.findall(plain)) / 2
 
 
 def least_distance(item: str, text: str) -> int:
@@ -100,13 +114,15 @@ def with_passages(docs: DataFrame, text_col: str, items: DataFrame, item_id_col:
     Every entry has ``item_id`` and ``edits``.  Texts and items are compared
     by their lower-cased words, so case, punctuation and white space don't
     matter; an item may differ by ``error_rate`` edits for each of its
-    characters.  Items of fewer than ``least_words`` words, empty and null ones
-    occur anywhere by chance and are not searched for.  A null or empty text
+    characters.  Items of fewer than ``least_words`` words (or twice as many
+    characters in scripts without spaces), empty and null ones occur anywhere
+    by chance and are not searched for.  A null or empty text
     contains nothing; a repeated item is found as often as it is given; rows
     and all other columns stay as they are.
 
-    The items are the search's fixed query set: they are sent to the tasks in
-    blocks of at most ``block_chars`` characters (or one item).
+    The items are the search's fixed query set, a benchmark that doesn't grow
+    with the documents: they are sent to the tasks in blocks of at most
+    ``block_chars`` characters (or one item), and every block reads all texts.
     """
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())]))
 
@@ -125,7 +141,7 @@ def with_passages(docs: DataFrame, text_col: str, items: DataFrame, item_id_col:
     found, block, chars = [], [], 0
     for row in items.select(F.col(item_id_col).cast("long"), item_text_col).toLocalIterator():
         item = plain_words(row[1])
-        if item.count(" ") - 1 < least_words:
+        if length_in_words(item) < least_words:
             continue
         if block and chars + len(item) > block_chars:
             found.append(search(block))
