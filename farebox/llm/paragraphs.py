@@ -18,13 +18,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.common import free_name, run_hashes, save_step
+from farebox.llm.common import UNSPACED, free_name, run_hashes, save_step, with_words_apart
 from farebox.llm.components import connected_components
 
 #: Minima in one band; two keep the bands few at a high recall.
 BAND_ROWS = 2
 #: Text hashed at a time, which bounds the memory of a batch of long paragraphs.
 BLOCK_BYTES = 1 << 21
+#: Characters that count as one more row where the size of a block of texts is bounded.
+CHARS_A_ROW = 10_000
 
 
 def bands_for(similarity: float, recall: float) -> int:
@@ -74,8 +76,9 @@ def split_paragraphs(docs: DataFrame, id_col: str, text_col: str, least_words: i
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("lines"),
                        F.monotonically_increasing_id().alias("row"))
     lines = rows.select("id", "row", F.posexplode(F.split("lines", "\n")).alias("paragraph", "text"))
-    spaces = F.regexp_count("text", F.lit(r"[^ \t-\r]++"))
-    return lines.where(F.length("text") >= 2 * least_words - 1).where(spaces >= least_words).select(
+    words = F.regexp_count("text", F.lit(r"[^ \t-\r]++"))
+    unspaced = F.regexp_count("text", F.lit(UNSPACED)) >= 2 * least_words
+    return lines.where(F.length("text") >= 2 * least_words - 1).where((words >= least_words) | unspaced).select(
         "id", "row", (F.col("paragraph") + 1).alias("paragraph"), "text", F.xxhash64("text").alias("hash"))
 
 
@@ -85,8 +88,8 @@ def similar_links(texts: DataFrame, similarity: float, recall: float, shingle_wo
 
     ``texts`` has ``hash`` and ``text``.  Links that texts of one band bucket
     have through each other are not all returned, only a spanning tree.  A
-    bucket of more than ``block_rows`` texts is split so that any two of its
-    texts still meet in one task.
+    bucket of more than ``block_rows`` texts (fewer, if they are long) is split
+    so that any two of its texts still meet in one task.
     """
     bands = bands_for(similarity, recall)
     mix = np.random.default_rng(7).integers(1, 2**63, bands * BAND_ROWS, np.uint64) | np.uint64(1)
@@ -107,15 +110,17 @@ def similar_links(texts: DataFrame, similarity: float, recall: float, shingle_wo
         values = np.concatenate(found).view(np.int64)
         return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * bands, pa.int32()), values.ravel())
 
-    members = save_step(texts.select("hash", F.explode(buckets(F.col("text").cast("binary"))).alias("bucket"))
+    weight = 1 + F.floor(F.length("text") / CHARS_A_ROW).cast("int")
+    members = save_step(texts.select("hash", F.explode(buckets(with_words_apart(F.col("text")).cast("binary"))).alias("bucket"), weight.alias("weight"))
                         .distinct(), "bands")
-    sizes = members.groupBy("bucket").count().where("count > 1").select(
-        "bucket", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("weight").alias("weight")).where("n > 1").select(
+        "bucket", F.least("n", F.ceil(F.col("weight") / block_rows)).cast("int").alias("blocks"))
     met = members.join(sizes, "bucket").withColumn("own", F.pmod(F.xxhash64("hash"), F.col("blocks")).cast("int"))
     met = save_step(met.select("hash", "bucket", F.explode(F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1),
         lambda i: F.struct(F.least(i, "own").alias("i"), F.greatest(i, "own").alias("j")))).alias("block")), "collisions")
-    wanted = texts.join(met.select("hash").distinct(), "hash", "left_semi").groupBy("hash").agg(F.first("text").alias("text"))
+    wanted = texts.join(met.select("hash").distinct(), "hash", "left_semi").groupBy("hash").agg(
+        with_words_apart(F.first("text")).alias("text"))
 
     def link(table: pa.Table) -> pa.Table:
         sets = [s for texts in in_blocks(table["text"].cast("binary")) for s in shingle_sets(texts, shingle_words)]
@@ -157,7 +162,8 @@ def repeated_paragraphs(docs: DataFrame, id_col: str, text_col: str, least_words
     Returns ``id_col``, ``row`` (tells repeated ids apart), ``paragraph`` (line
     number from 1), ``class_id`` and ``removed``, which is false for the first
     occurrence by id, row and line and true for all others.  Lines of fewer
-    than ``least_words`` words are no evidence of copying and never listed;
+    than ``least_words`` words (in scripts without spaces twice as many
+    characters) are no evidence of copying and never listed;
     null and empty texts have none; a row with a null id comes last in its
     class.  Other columns are ignored.
     """

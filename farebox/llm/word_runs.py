@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.common import run_hashes, save_step
+from farebox.llm.common import run_hashes, save_step, with_words_apart
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -45,7 +45,7 @@ def chosen_runs(text: bytes | None, words: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def shared_runs(docs: DataFrame, id_col: str, text_col: str, words: int = 25) -> DataFrame:
-    """Runs of ``words`` words that occur in more than one row.
+    """Runs of ``words`` words that occur in more than one row; in scripts without spaces a character is a word.
 
     Any passage of ``2 * words`` words or more that two rows share contains at
     least one of them.  Returns ``id_col``, ``row`` (tells repeated ids apart),
@@ -63,7 +63,7 @@ def shared_runs(docs: DataFrame, id_col: str, text_col: str, words: int = 25) ->
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), runs)
 
     rows = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"),
-                       runs_of(F.col(text_col).cast("binary")).alias("runs"))
+                       runs_of(with_words_apart(F.col(text_col)).cast("binary")).alias("runs"))
     runs = save_step(rows.select("id", "row", F.inline("runs")), "word-runs")
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", "row")
     shared = (runs.groupBy("hash").agg(F.min(place).alias("first"), F.max("row").alias("last_row"),

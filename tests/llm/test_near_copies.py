@@ -103,3 +103,36 @@ def test_passages_inside_longer_lines_are_found(spark):
 def test_odd_texts_share_no_runs(spark, odd_texts):
     assert word_runs.shared_runs(odd_texts, "doc_id", "text").count() == 0
     assert word_runs.shared_runs(odd_texts.limit(0), "doc_id", "text").count() == 0
+
+
+@pytest.mark.parametrize("first", ["一", "ก"])
+def test_lines_without_spaces_are_compared_by_characters(spark, first):
+    # Made-up lines in Chinese and Thai letters.
+    rng = random.Random(9)
+    letters = [chr(ord(first) + i) for i in range(45)]
+    line = lambda n: "".join(rng.choice(letters) for _ in range(n))
+    copied, passage = line(120), line(60)
+    docs = [(1, copied), (2, copied), (3, copied[:60] + line(1) + copied[61:]), (4, line(120)), (5, "一二三。\n" * 3),
+            (6, line(30) + passage + line(30)), (7, line(45) + passage + line(20))]
+    table = spark.createDataFrame(docs, "id long, text string")
+    assert {r["id"] for r in paragraphs.repeated_paragraphs(table, "id", "text").collect()} == {1, 2, 3}
+    assert {r["id"] for r in word_runs.shared_runs(table, "id", "text").collect()} == {1, 2, 3, 6, 7}
+
+
+def test_paragraph_classes_equal_all_pairs(spark):
+    # Made-up lines in families of copies with ever more words changed.
+    rng = random.Random(12)
+    words = [f"w{i}" for i in range(2000)]
+    texts = []
+    for _ in range(40):
+        base = rng.sample(words, 60)
+        for changes in (0, 1, 2, 3, 5, 9):
+            texts.append(" ".join(rng.choice(words) if i in rng.sample(range(60), changes) else w for i, w in enumerate(base)))
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(56)} for t in texts]
+    links = [(i, j) for i in range(len(sets)) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    want = groups_of(len(texts), links)
+    rows = paragraphs.repeated_paragraphs(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), "id", "text").collect()
+    found = {r["id"]: r["class_id"] for r in rows}
+    kept = sum(i in found and found.get(i) == found.get(j) for i, j in links)
+    assert kept >= 0.95 * len(links) > 50
+    assert all(want[i] == want[j] for i in found for j in found if found[i] == found[j])
