@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.common import larger_batches, save_step
@@ -98,8 +98,8 @@ def score_texts(docs: DataFrame, text_col: str, learn_col: str, keep: list[str],
     ``score``.  A null or empty text is an end mark alone; repeated rows are
     scored each; an empty table gives an empty result.
 
-    The ``common_words`` most frequent words, a table of fixed size, are sent
-    to the tasks and cover most of a text; all other words reach their counts
+    The most frequent words, at most ``common_words`` of them, are sent to the
+    tasks and cover most of a text; all other words reach their counts
     by a join, and none of those is frequent enough to make it uneven.
     """
     counted = save_step(word_counts(docs, text_col, learn_col), "word-counts")
@@ -119,7 +119,10 @@ def score_texts(docs: DataFrame, text_col: str, learn_col: str, keep: list[str],
             yield from table.append_column("log_p", pa.array(found / math.log(10))).to_batches()
 
     words = save_step(counted.mapInArrow(search, "word string, n long, log_p double"), "word-scores")
-    common = words.orderBy(F.desc("n"), "word").limit(common_words).toArrow()
+    # The least count that no more than common_words words reach, from a table of the different counts.
+    reached = words.groupBy("n").count().withColumn("words", F.sum("count").over(Window.orderBy(F.desc("n"))))
+    least = reached.where(F.col("words") <= common_words).agg(F.min("n")).first()[0]
+    common = words.where(F.col("n") >= F.lit(least)).toArrow()
     known = {w.encode(): (n > 0, math.log10(n + 0.1), p) for w, n, p in
              zip(*(common[c].to_pylist() for c in ("word", "n", "log_p")))}
     end_mark = (int(texts > 0), math.log10(texts + 0.1), (math.log(texts + 1) - total) / math.log(10))
