@@ -7,16 +7,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.plans import (
-    alignment, bootstrap, deciles, lines, loading, quality, regression, streams, trips, year,
+    activity, alignment, bootstrap, deciles, lines, loading, quality, regression, streams, trips, year,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [deciles, lines, regression, alignment, bootstrap, loading, quality, streams, trips, year]
+_MODULES = [activity, deciles, lines, regression, alignment, bootstrap, loading, quality, streams, trips, year]
 _HELPERS = {"net_fares", "export_join", "read_export_points", "iterative_fit",
             "ols_two_predictors_of", "write_fare_outcomes", "load_report",
             "reload_month", "reload_months", "ingest_new_files", "read_ingested", "path_below",
-            "load_delivered_files", "deliver_months", "results_to_date"}
+            "load_delivered_files", "deliver_months", "results_to_date",
+            "cleaned_ids", "reconciled_lines"}
 
 
 def jobs() -> dict[str, Job]:

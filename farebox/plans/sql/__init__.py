@@ -3,11 +3,12 @@
 Each file ``<job>.sql`` runs over the tables registered as views under their
 own names (``trip_data``, ``trip_fare``, ``fare_lines``, ``term_lines``,
 ``freq_parts``) and returns the job's rows.  The tests compare every job
-with its statement.
+with its statement.  A job's name in braces stands for that job's statement.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -19,4 +20,5 @@ def names() -> list[str]:
 
 def load(name: str) -> str:
     """The statement of job ``name``."""
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    return re.sub(r"\{(\w+)\}", lambda inner: load(inner[1]), text)

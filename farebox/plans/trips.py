@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,17 +26,26 @@ LOWER, UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 PLAUSIBLE_SECONDS, PLAUSIBLE_FARE = (60, 3600), 100
 
 
+def cleaned_ids() -> list[Column]:
+    """Cab, driver and vendor in capitals and without padding."""
+    return [F.translate(ascii_trim(c), LOWER, UPPER).alias(c) for c in DRIVER_KEY]
+
+
 def reconcile_trips_and_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every trip line with at most one fare line, and the lines of either side left over.
+    """Every trip line with at most one fare line, and the lines of either side left over."""
+    return reconciled_lines(spark, tables_dir)
+
+
+def reconciled_lines(spark: SparkSession, tables_dir: str, trip_cols: Sequence[str] = ()) -> DataFrame:
+    """Trip lines matched to fare lines one to one, with further columns of the trip line.
 
     Ids match despite case and padding.  Lines of one key pair up in the order
     of file and line number, so repeated keys never multiply rows.  A key names
     one cab at one second and holds few lines; lines with a null key part match
     nothing and skip the shuffle.
     """
-    def side(lines: DataFrame, prefix: str, value: str) -> tuple[DataFrame, DataFrame]:
-        ids = [F.translate(ascii_trim(c), LOWER, UPPER).alias(c) for c in DRIVER_KEY]
-        rows = lines.select(*ids, "pickup_datetime", value,
+    def side(lines: DataFrame, prefix: str, *values: str) -> tuple[DataFrame, DataFrame]:
+        rows = lines.select(*cleaned_ids(), "pickup_datetime", *values,
                             *[F.col(c).alias(f"{prefix}_{c}") for c in LINE_ID])
         whole = F.lit(True)
         for part in TRIP_KEY:
@@ -42,7 +53,7 @@ def reconcile_trips_and_fares(spark: SparkSession, tables_dir: str) -> DataFrame
         order = Window.partitionBy(*TRIP_KEY).orderBy(*[f"{prefix}_{c}" for c in LINE_ID])
         return rows.where(whole).withColumn("_turn", F.row_number().over(order)), rows.where(~whole)
 
-    trips, odd_trips = side(trip_lines(spark, tables_dir), "trip", "trip_time_in_secs")
+    trips, odd_trips = side(trip_lines(spark, tables_dir), "trip", "trip_time_in_secs", *trip_cols)
     fares, odd_fares = side(fare_lines_typed(spark, tables_dir).withColumn("net_fare", net_fare()),
                             "fare", "net_fare")
     rows = (trips.join(fares, [*TRIP_KEY, "_turn"], "full").drop("_turn")
@@ -50,7 +61,7 @@ def reconcile_trips_and_fares(spark: SparkSession, tables_dir: str) -> DataFrame
             .unionByName(odd_fares, allowMissingColumns=True))
     status = (F.when(F.col("fare_line_no").isNull(), "trip_only")
               .when(F.col("trip_line_no").isNull(), "fare_only").otherwise("paired"))
-    return rows.select(status.alias("status"), *PAIR_ID, *TRIP_KEY, "trip_time_in_secs", "net_fare")
+    return rows.select(status.alias("status"), *PAIR_ID, *TRIP_KEY, "trip_time_in_secs", "net_fare", *trip_cols)
 
 
 def net_fare_decile_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
