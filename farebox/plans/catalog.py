@@ -7,17 +7,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.plans import (
-    activity, alignment, bootstrap, deciles, guide, lines, loading, quality, recovery, regression, streams, trips, year,
+    activity, alignment, bootstrap, deciles, guide, lines, loading, models, quality, recovery, regression, streams, trips, year,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [activity, guide, recovery, deciles, lines, regression, alignment, bootstrap, loading, quality, streams, trips, year]
+_MODULES = [activity, guide, models, recovery, deciles, lines, regression, alignment, bootstrap, loading, quality, streams, trips, year]
 _HELPERS = {"net_fares", "export_join", "read_export_points", "iterative_fit",
             "ols_two_predictors_of", "write_fare_outcomes", "load_report",
             "reload_month", "reload_months", "ingest_new_files", "read_ingested", "path_below",
             "load_delivered_files", "deliver_months", "results_to_date",
-            "cleaned_ids", "reconciled_lines"}
+            "cleaned_ids", "reconciled_lines", "with_fare_features", "train_fare_model", "predict_net_fares",
+            "quantile_lines"}
 
 
 def jobs() -> dict[str, Job]:
