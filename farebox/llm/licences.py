@@ -28,11 +28,20 @@ SENTENCES = {
     "bsd-as-is": "this software is provided by the copyright holders and contributors as is",
     "unlicense": "this is free and unencumbered software released into the public domain",
     "cc0-name": "to the extent possible under law",
+    "boost-grant": "permission is hereby granted free of charge to any person or organization obtaining a copy of the software",
+    "zlib-as-is": "this software is provided as is without any express or implied warranty",
+    "zlib-grant": "permission is granted to anyone to use this software for any purpose",
+    "apache-2-title": "apache license version 2.0 january 2004",
+    "gpl-2-title": "gnu general public license version 2 june 1991",
+    "gpl-3-title": "gnu general public license version 3 29 june 2007",
+    "lgpl-2.1-title": "gnu lesser general public license version 2.1 february 1999",
+    "lgpl-3-title": "gnu lesser general public license version 3 29 june 2007",
+    "agpl-3-title": "gnu affero general public license version 3 19 november 2007",
 }
 #: Words after which a sentence names the licence that it grants, unless they are denied.
 GRANT = (r"(?<!\bnot )(?<!\bnot be )(?<!\bnever )(?<!\bno longer )\b(?:(?:licen[cs]ed|released|(?:re)?distributed?|published|"
          r"provided|offered|shared|available|modif(?:y|ied)|cop(?:y|ied)|used?)(?: \p{L}+){0,4}? under"
-         r"|subject to|covered by|governed by|spdx license identifier)\b")
+         r"|subject to|covered by|governed by|bound by|spdx license identifier)\b")
 #: Words after which other licences are only compared or referred to.
 ASIDE = r" (?:which|unlike|not|instead|rather|compatible|see)\b.*"
 CC = r"\b(?:creative commons|cc)(?: licen[cs]e)? (?:attribution|by)"
@@ -46,6 +55,9 @@ NAMES = {
     "LGPL": (r"\b(?:(?:lesser|library) general public|lgpl)", ["", "2.0", "2.1", "3.0"]),
     "AGPL": (r"\b(?:affero general public|agpl)", ["", "3.0"]),
     "MPL": (r"\b(?:mozilla public|mpl)", ["", "1.0", "1.1", "2.0"]),
+    "EPL": (r"\b(?:eclipse public|epl)", ["", "1.0", "2.0"]),
+    "EUPL": (r"\b(?:european union public|eupl)", ["", "1.0", "1.1", "1.2"]),
+    "BSL": (r"\bboost software", ["", "1.0"]),
     "CC-BY": (CC + CC_END, CC_VERSIONS), "CC-BY-SA": (CC + SA + CC_END, CC_VERSIONS),
     "CC-BY-ND": (CC + ND + CC_END, CC_VERSIONS), "CC-BY-NC": (CC + NC + CC_END, CC_VERSIONS),
     "CC-BY-NC-SA": (CC + NC + SA, CC_VERSIONS), "CC-BY-NC-ND": (CC + NC + ND, CC_VERSIONS),
@@ -57,17 +69,21 @@ FIXED_NAMES = {
     "BSD-3-Clause": r"\bbsd (?:3|three) clause|\b(?:3|three) clause bsd|\b(?:new|modified|revised) bsd",
     "BSD-2-Clause": r"\bbsd (?:2|two) clause|\b(?:2|two) clause bsd|\bsimplified bsd|\bfreebsd licen[cs]e",
     "BSD": r"(?:^|\b(?:the|an?|or|and)) bsd licen[cs]e",
+    "Zlib": r"\bzlib(?: libpng)?(?= licen[cs]e| and\b| or\b|$)",
     "Unlicense": r"\bunlicense\b",
     "CC0-1.0": r"\bcc ?0\b|\bcreative commons zero\b",
 }
 #: What may stand between a licence's name and its version, and the version.
-VERSION = r"(?:(?: (?:licen[cs]es?|[al]?gpl|mpl|version|ver|v)){0,4} ?v?(\d+(?:\.\d+)*)|\b)"
+VERSION = r"(?:(?: (?:licen[cs]es?|[al]?gpl|mpl|eupl|version|ver|v)){0,4} ?v?(\d+(?:\.\d+)*)|\b)"
 #: Licence and the sentences that state it, in order.
 RULES = [
     ("MIT", ["mit-grant", "mit-notice", "as-is"]), ("ISC", ["isc-grant", "as-is"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names", "bsd-as-is"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-as-is"]),
     ("Unlicense", ["unlicense"]), ("CC0-1.0", ["cc0-name"]),
+    ("BSL-1.0", ["boost-grant"]), ("Zlib", ["zlib-as-is", "zlib-grant"]), ("Apache-2.0", ["apache-2-title"]),
+    ("GPL-2.0", ["gpl-2-title"]), ("GPL-3.0", ["gpl-3-title"]), ("LGPL-2.1", ["lgpl-2.1-title"]),
+    ("LGPL-3.0", ["lgpl-3-title"]), ("AGPL-3.0", ["agpl-3-title"]),
     *[(name, [f"named {name}"]) for name in FIXED_NAMES],
     *[(f"{name}-{v}".rstrip("-"), [f"named {name}-{v}"]) for name, (_, versions) in NAMES.items() for v in versions],
 ]
@@ -76,11 +92,13 @@ REPLACED = [(i, j) for i, (_, long) in enumerate(RULES) for j, (_, short) in enu
 #: A word of every known sentence; texts without any of them are passed over.
 SIGN = (r"(?i)licen[cs]e|copyright|permission|warranty|redistribut|public domain|neither the name|under law"
         r"|gpl|creative\s+commons|\bcc[ -]?(?:by|0)|(?:under|to|by)\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?"
-        r"(?:mit|expat|isc|apache|asl|mpl|mozilla|bsd|new|modified|revised|simplified|[23]|two|three)\b")
+        r"(?:mit|expat|isc|apache|asl|mpl|mozilla|epl|eupl|eclipse|boost|zlib|bsd|new|modified|revised|simplified|[23]|two|three)\b")
 
 
 #: Marks of comments and quotations at the start of a line.
 LINE_MARKS = r"(?m)^[ \t]*+(?:(?:#++|//++|--++|;++|%++|>++|<!--++|(?:rem|REM|dnl)\b)[ \t]*+){1,3}"
+#: A line such as "License: MIT" in a package description.
+LICENCE_FIELD = r"(?mi)^[ \t]*+licen[cs]e:[ \t]++(\S[^\n]*+)"
 #: The opening of a block comment, and the asterisks that begin the lines after it.
 BLOCK_MARKS = r"/\*++|(?!\A)\G([^\n]*+\n)[ \t]*+\*++/?"
 #: A line break before a capital, unless it parts the name of a licence.
@@ -91,6 +109,7 @@ LINE_END = (r"(?<!\b(?:the|an?|of|under|GNU|General|Lesser|Public|Creative|Commo
 def plain_sentences(text: F.Column) -> F.Column:
     """The sentences of a text, lower-cased, as words and numbers with single spaces, without comment marks."""
     unmarked = F.regexp_replace(F.regexp_replace(text, BLOCK_MARKS, "$1"), LINE_MARKS, "")
+    unmarked = F.regexp_replace(unmarked, LICENCE_FIELD, "SPDX-License-Identifier: $1\n")
     cut = F.split(unmarked, r"(?<=[.!?;:])(?<!\b[vV]\.)(?<!-Identifier:)[ \t\r\n]+|\n[ \t\r]*\n|" + LINE_END)
     return F.transform(cut, lambda sentence: F.trim(F.regexp_replace(
         F.regexp_replace(F.lower(sentence), r"(?<!\d)\.|\.(?!\d)", " "), r"[^\p{L}\d.]+", " ")))
