@@ -3,7 +3,8 @@
 Each file ``<job>.sql`` runs over the tables registered as views under their
 own names (``trip_data``, ``trip_fare``, ``fare_lines``, ``term_lines``,
 ``freq_parts``) and returns the job's rows.  The tests compare every job
-with its statement.  A job's name in braces stands for that job's statement.
+with its statement.  ``({job})`` stands for that job's statement
+as a subquery.
 """
 
 from __future__ import annotations
@@ -21,4 +22,4 @@ def names() -> list[str]:
 def load(name: str) -> str:
     """The statement of job ``name``."""
     text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
-    return re.sub(r"\{(\w+)\}", lambda inner: load(inner[1]), text)
+    return re.sub(r"\(\{([a-z_]+)\}\)", lambda inner: f"({load(inner[1])})", text)
