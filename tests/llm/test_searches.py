@@ -67,6 +67,22 @@ def test_neighbours_reach_the_recall(spark):
     assert neighbours.nearest_neighbours(table.limit(0), "vec_id", "embedding", 20).count() == 0
 
 
+def test_one_long_vector_hides_no_neighbour():
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(4000, 384))
+    vectors[0] *= 100
+    lengths = (vectors ** 2).sum(axis=1)
+    directions = np.random.default_rng(42).normal(size=(385, 12))
+    projected = vectors @ directions[:-1] + np.outer(np.sqrt(lengths.max() - lengths), directions[-1])
+    tree = neighbours.ProjectedTree(np.arange(4000), vectors, projected)
+    for q in range(0, 4000, 400):
+        ids, _ = tree.nearest(q, vectors[q], vectors[q] @ directions[:-1], 20, lengths.max() + lengths[q],
+                              neighbours.chi_square_quantile(0.97, 12))
+        scores = vectors @ vectors[q]
+        scores[q] = -math.inf
+        assert ids.tolist() == np.argsort(-scores)[:20].tolist()
+
+
 def test_a_vector_cut_short_leaves_the_others_in(spark):
     # Made-up vectors; the first by id and a copy of another are cut short.
     rows = [(0, [1.0])] + [(i, [float(i), 1.0, 2.0]) for i in range(1, 7)] + [(2, [2.0, 1.0])]
