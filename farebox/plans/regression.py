@@ -202,7 +202,9 @@ def ols_two_predictors_of(pairs: DataFrame) -> DataFrame:
 
 def ols_iterative_two_predictors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net fare on trip time and surcharge by L-BFGS; reaches the closed form."""
-    pairs = _two_predictor_pairs(spark, tables_dir)
+    # Every step of the fit reads the points, so the join runs once.
+    pairs = save_intermediate(_two_predictor_pairs(spark, tables_dir).select("x", "surcharge", "y"),
+                              f"{output_folder(spark, 'ols_iterative_two_predictors', tables_dir)}/points")
     if two_predictor_fit(pairs, "x", "surcharge", "y").isEmpty():  # collinear: no single solution
         return spark.createDataFrame([], "term string, estimate double")
     return iterative_fit(pairs, ["x", "surcharge"], "y", ["trip_time", "surcharge"])
