@@ -7,13 +7,12 @@ double-counts a line:
 
 * aggregates run in ``complete`` mode and each micro-batch overwrites the
   output with the full current table;
-* appended outputs go either to the file sink, whose log makes them
-  exactly-once, or to ``foreachBatch`` folders named by batch id, which a
+* appended outputs go to ``foreachBatch`` folders named by batch id, which a
   re-run of that batch overwrites.
 
 Exact copies of a line (same ``src_file`` and ``line_no``) may arrive in
 different batches; streaming ``dropDuplicates`` keeps the ids it has seen in
-the state store.  No watermark is set: a fare may arrive long before or
+the state store, and the trip-fare join keeps its lines as a table.  No watermark is set: a fare may arrive long before or
 after its trip, and no line may be dropped as late.  State therefore grows
 with the number of distinct lines; use the RocksDB state store provider
 (see :mod:`farebox.session`).
@@ -21,12 +20,15 @@ with the number of distinct lines; use the RocksDB state store provider
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions import net_fare
+from farebox.operators.joins import join_trip_fare
 from farebox.operators.parsing import classify_fare_lines
 from farebox.operators.quantiles import exact_deciles
 from farebox.operators.regression import SUMS, constant_x, fit_from_sums, merge_stats, sufficient_stats
@@ -105,29 +107,58 @@ JOIN_COLUMNS = [*TRIP_KEY, "trip_time_in_secs", "tolls_amount", "total_amount",
                 "trip_src_file", "trip_line_no", "fare_src_file", "fare_line_no"]
 
 
-def _pair_stream(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
-    trips = (read_stream(spark, source, "trip_data", TRIP_DATA_LINES, max_files)
-             .dropDuplicates(LINE_ID)
-             .select(*TRIP_KEY, "trip_time_in_secs", F.col("src_file").alias("trip_src_file"),
-                     F.col("line_no").alias("trip_line_no")))
-    fares = (read_stream(spark, source, "trip_fare", TRIP_FARE_LINES, max_files)
-             .dropDuplicates(LINE_ID)
-             .select(*TRIP_KEY, "tolls_amount", "total_amount",
-                     F.col("src_file").alias("fare_src_file"),
-                     F.col("line_no").alias("fare_line_no")))
-    # A null key part matches nothing: such lines never enter the join state.
-    keyed = F.lit(True)
-    for k in TRIP_KEY:
-        keyed = keyed & F.col(k).isNotNull()
-    return trips.where(keyed).join(fares.where(keyed), TRIP_KEY, "inner").select(*JOIN_COLUMNS)
+PAIR_SCHEMA = ("medallion string, hack_license string, vendor_id string, pickup_datetime timestamp_ntz, "
+               "trip_time_in_secs int, tolls_amount decimal(10,2), total_amount decimal(10,2), "
+               "trip_src_file string, trip_line_no bigint, fare_src_file string, fare_line_no bigint")
+
+
+def _join_arriving(spark: SparkSession, source: str, out: str, max_files: int | None,
+                   publish: Callable[[DataFrame, int], None]) -> None:
+    """Call ``publish`` with the pairs that each batch of trip and fare lines completes, and the batch's id.
+
+    The lines of every batch are kept as a table below ``out``, so a line that
+    comes late still meets all lines before it.  New trips are joined with all
+    fares, and earlier trips with the new fares; each pair forms once.
+    """
+    # A null key part matches nothing: such lines are not kept.
+    keyed = " and ".join(f"{k} is not null" for k in TRIP_KEY)
+
+    def side(table: str, schema: T.StructType, *values: str) -> DataFrame:
+        return read_stream(spark, source, table, schema, max_files).where(keyed).select(
+            F.lit(table).alias("side"), *LINE_ID, *TRIP_KEY, *values)
+
+    lines = side("trip_data", TRIP_DATA_LINES, "trip_time_in_secs").unionByName(
+        side("trip_fare", TRIP_FARE_LINES, "tolls_amount", "total_amount"), allowMissingColumns=True)
+
+    def pairs(trips: DataFrame, fares: DataFrame) -> DataFrame:
+        return join_trip_fare(trips.where("side = 'trip_data'"), fares.where("side = 'trip_fare'"),
+                              ["trip_time_in_secs"], ["tolls_amount", "total_amount"], distinct=False).select(*JOIN_COLUMNS)
+
+    def join(batch: DataFrame, batch_id: int) -> None:
+        new, earlier = batch.dropDuplicates(["side", *LINE_ID]), None
+        if batch_id:
+            earlier = spark.read.parquet(f"{out}/lines").where(F.col("batch_id") < batch_id).select(*batch.columns)
+            seen = batch.sparkSession.read.parquet(f"{out}/lines").where(F.col("batch_id") < batch_id)
+            new = new.join(seen.select("side", *LINE_ID), ["side", *LINE_ID], "left_anti")
+        folder = f"{out}/lines/batch_id={batch_id}"
+        new.write.mode("overwrite").parquet(folder)
+        new = spark.read.schema(batch.schema).parquet(folder)
+        found = pairs(new, new)
+        if earlier is not None:
+            found = found.unionByName(pairs(new, earlier)).unionByName(pairs(earlier, new))
+        publish(found, batch_id)
+
+    _run(lines.writeStream.outputMode("append").foreachBatch(join), f"{out}/checkpoint")
 
 
 def stream_trip_fare_join(spark: SparkSession, source: str, out: str,
                           max_files: int | None = MAX_FILES) -> DataFrame:
-    """Stream-stream inner join on the trip key; each pair appended exactly once."""
-    _run(_pair_stream(spark, source, max_files).writeStream.outputMode("append")
-         .format("parquet").option("path", f"{out}/pairs"), f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/pairs").select(*JOIN_COLUMNS)
+    """Inner join of both streams on the trip key; each pair appended exactly once."""
+    def publish(pairs: DataFrame, batch_id: int) -> None:
+        pairs.write.mode("overwrite").parquet(f"{out}/pairs/batch_id={batch_id}")
+
+    _join_arriving(spark, source, out, max_files, publish)
+    return _read_or_empty(spark, f"{out}/pairs", PAIR_SCHEMA).select(*JOIN_COLUMNS)
 
 
 def stream_regression_sums(spark: SparkSession, source: str, out: str,
@@ -142,8 +173,7 @@ def stream_regression_sums(spark: SparkSession, source: str, out: str,
         (sufficient_stats(pairs, "x", "y").write.mode("overwrite")
          .parquet(f"{out}/sums/batch_id={batch_id}"))
 
-    _run(_pair_stream(spark, source, max_files).writeStream.outputMode("append")
-         .foreachBatch(publish), f"{out}/checkpoint")
+    _join_arriving(spark, source, out, max_files, publish)
     parts = _read_or_empty(spark, f"{out}/sums",
                            "n bigint, sx decimal(38,0), sy decimal(38,2), "
                            "sxy decimal(38,2), sxx decimal(38,0)")

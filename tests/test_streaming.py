@@ -59,3 +59,10 @@ def test_stream_over_several_runs(spark, sf0001, scratch, name, tables):
     job = getattr(jobs, name)
     df = _arrive_in_three_runs(sf0001, landing, tables, lambda: job(spark, landing, out, max_files=1))
     _check(spark, sf0001, df, name)
+
+
+def test_the_join_keeps_its_lines_as_a_table(spark, sf0001, scratch):
+    out = f"{scratch}/kept_lines"
+    pairs = jobs.stream_trip_fare_join(spark, sf0001, out).count()
+    assert pairs and pairs == jobs.stream_trip_fare_join(spark, sf0001, out).count()
+    assert os.path.isdir(f"{out}/lines") and not os.path.exists(f"{out}/checkpoint/state")
