@@ -19,8 +19,8 @@ from farebox.schemas import LINE_ID
 
 #: Line numbers in one of Spark's bitmaps.
 BLOCK_LINES = 32768
-#: Positions drawn by one task at a time.
-DRAWS_AT_ONCE = 1 << 16
+#: Positions drawn in one chunk, and chunks for each task.
+DRAWS_AT_ONCE, CHUNKS_PER_TASK = 1 << 16, 4
 
 
 def line_blocks(lines: DataFrame) -> DataFrame:
@@ -72,8 +72,9 @@ def draw_positions(sizes: DataFrame, by: Sequence[str], size: str, k: int, seed:
     few = total <= 2 * k
     tries = F.when(few, total).otherwise(F.lit(2 * k + 100)).cast("long")
     chunks = (sizes.where(total > 0).select(*by, total.alias("_size"), tries.alias("_tries"))
-              .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_tries") - 1) / DRAWS_AT_ONCE))))
-              .repartition(*by, "_chunk"))
+              .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_tries") - 1) / DRAWS_AT_ONCE)))))
+    # A chunk is one small row until it is drawn; without a number of tasks, adaptive execution would merge them all.
+    chunks = chunks.repartition(chunks.count() // CHUNKS_PER_TASK + 1, *by, "_chunk")
     draws = chunks.select(*by, "_size", F.explode(F.sequence(
         F.col("_chunk") * DRAWS_AT_ONCE + 1, F.least("_tries", (F.col("_chunk") + 1) * DRAWS_AT_ONCE))).alias("_draw"))
     few, chance = F.col("_size") <= 2 * k, F.xxhash64(F.lit(seed), *by, "_draw")

@@ -52,3 +52,11 @@ def test_every_position_is_equally_likely(spark):
         counts = [r["count"] for r in draw_positions(groups, ["id"], "n", k, seed=5).groupBy("row_no").count().collect()]
         expected = 4000 * k / 20
         assert len(counts) == 20 and all(abs(c - expected) < 5 * math.sqrt(expected) for c in counts)
+
+
+def test_many_files_are_drawn_by_several_tasks(spark):
+    sizes = spark.range(40).selectExpr("cast(id as string) as src_file", "100L as size")
+    drawn = draw_positions(sizes, ["src_file"], "size", 10, 1)
+    # Only a fixed number of tasks is left as it is by adaptive execution.
+    assert "REPARTITION_BY_NUM" in drawn._jdf.queryExecution().executedPlan().toString()
+    assert drawn.count() == 400
