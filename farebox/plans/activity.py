@@ -15,10 +15,12 @@ from farebox.plans.common import output_folder
 from farebox.plans.outputs import save_intermediate
 from farebox.plans.trips import cleaned_ids, reconciled_lines
 from farebox.schemas import TRIP_KEY
-from farebox.sources.tables import trip_lines
+from farebox.sources.tables import read_table
 
 SECOND = 1_000_000
 HOUR = 3600 * SECOND
+#: Length of a stretch: most ids have many trips in one, and a placeholder id still has many stretches.
+DAY = 24 * HOUR
 #: A pause longer than this ends a driver's shift.
 LONGEST_PAUSE = 6 * HOUR
 
@@ -36,12 +38,12 @@ def driver_shift_earnings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("trips"), F.max("dropoff_datetime").alias("dropoff_datetime"),
         F.sum("net_fare").alias("fares"))
     moments = moments.select("*", micros("pickup_datetime").alias("begin"), micros("dropoff_datetime").alias("end"))
-    moments = save_intermediate(moments.withColumn("hour", F.floor(F.col("begin") / HOUR)),
+    moments = save_intermediate(moments.withColumn("day", F.floor(F.col("begin") / DAY)),
                                 f"{output_folder(spark, 'driver_shift_earnings', tables_dir)}/moments")
     driver, order = ["hack_license"], ["begin", "medallion"]
-    rows = running(moments, driver, "hour", order, F.max, {"busy_until": F.col("end")}, itself=False)
+    rows = running(moments, driver, "day", order, F.max, {"busy_until": F.col("end")}, itself=False)
     first = F.col("busy_until").isNull() | (F.col("begin") - F.col("busy_until") > LONGEST_PAUSE)
-    rows = running(rows, driver, "hour", order, F.max, {"shift": F.when(first, F.col("begin"))})
+    rows = running(rows, driver, "day", order, F.max, {"shift": F.when(first, F.col("begin"))})
     busy = F.greatest(F.lit(0), F.col("end") - F.greatest("begin", "busy_until"))
     length = F.max("end") - F.min("begin")
     return rows.groupBy("hack_license", "shift").agg(
@@ -57,7 +59,8 @@ def trips_at_once_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     An id with several trips at once can't be one cab or person.  Lines of one
     trip key are one trip; lines without a drop-off after their pickup are left out.
     """
-    trips = (trip_lines(spark, tables_dir).where("dropoff_datetime > pickup_datetime")
+    # Copies of a line share its key, so they need no step of their own.
+    trips = (read_table(spark, tables_dir, "trip_data").where("dropoff_datetime > pickup_datetime")
              .select(*cleaned_ids(), "pickup_datetime", "dropoff_datetime")
              .groupBy(*TRIP_KEY).agg(F.max("dropoff_datetime").alias("dropoff_datetime"))
              .select("medallion", "hack_license", micros("pickup_datetime").alias("begin"), micros("dropoff_datetime").alias("end")))
@@ -69,11 +72,13 @@ def trips_at_once_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.lit(None).cast(T.LongType()).alias("end")))).alias("change"))
     moments = (changes.select("id_kind", "id", "change.*").groupBy("id_kind", "id", "moment")
                .agg(F.sum("begun").alias("begun"), F.sum("ended").alias("ended"), F.max("end").alias("end"))
-               .withColumn("hour", F.floor(F.col("moment") / HOUR)))
-    moments = save_intermediate(moments, f"{output_folder(spark, 'trips_at_once_by_id', tables_dir)}/moments")
+               .withColumn("day", F.floor(F.col("moment") / DAY)))
+    folder = output_folder(spark, "trips_at_once_by_id", tables_dir)
+    moments = save_intermediate(moments, f"{folder}/moments")
     who = ["id_kind", "id"]
-    rows = running(moments, who, "hour", ["moment"], F.sum, {"under_way": F.col("begun") - F.col("ended")})
-    rows = running(rows, who, "hour", ["moment"], F.min, {"next_begin": F.when(F.col("begun") > 0, F.col("moment"))},
+    rows = running(moments, who, "day", ["moment"], F.sum, {"under_way": F.col("begun") - F.col("ended")})
+    rows = save_intermediate(rows, f"{folder}/under_way")  # the next step reads them twice
+    rows = running(rows, who, "day", ["moment"], F.min, {"next_begin": F.when(F.col("begun") > 0, F.col("moment"))},
                    itself=False, backwards=True)
     # Where one trip is under way after a pickup, it is the one that begins there, and ``end`` is its end.
     shared = (F.col("under_way") > 1) | (F.col("next_begin") < F.col("end"))
