@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 
 
 def gather_rows(df: DataFrame, positions: DataFrame, on: Sequence[str] = ("src_file", "row_no")) -> DataFrame:
-    """Rows of ``df`` at the given positions (a semi-join; no position repeats a row)."""
-    return df.join(positions.select(*on).distinct(), list(on), "left_semi")
+    """Rows of ``df`` at the given positions (a semi-join; no position repeats a row).
+
+    A task keeps its positions in memory and lets the rows pass by unsorted.
+    """
+    return df.join(positions.select(*on).distinct().hint("shuffle_hash"), list(on), "left_semi")
 
 
 def attach_values(slots: DataFrame, values: DataFrame, on: str = "global_row") -> DataFrame:

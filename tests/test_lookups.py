@@ -29,6 +29,17 @@ def test_lines_at_positions_with_gaps_and_repeats(spark):
     assert sorted(r["v"] for r in values) == sorted(2 * n for n in want.values())
 
 
+def test_lines_are_found_without_sorting_the_table(spark):
+    # Made-up lines with gaps.
+    lines = spark.range(1, 5000, 3).select(F.lit("a").alias("src_file"), F.col("id").alias("line_no"), F.lit("x").alias("v"))
+    wanted = spark.createDataFrame([("a", 2), ("a", 1000)], "src_file string, row_no long")
+    found = lines_at(lines, spark.createDataFrame(line_blocks(lines).collect(), line_blocks(lines).schema), wanted)
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
+    values = values_of(lines, found, ["v"])
+    assert "ShuffledHashJoin" in values._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["line_no"] for r in values.collect()) == [4, 2998]
+
+
 def test_draws_are_exact_repeatable_and_even(spark):
     sizes = spark.createDataFrame([("empty", 0), ("one", 1), ("few", 700), ("many", 10_000), ("huge", 10 ** 12)], "g string, n long")
     drawn = draw_positions(sizes, ["g"], "n", 400, seed=242)
