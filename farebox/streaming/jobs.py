@@ -118,7 +118,8 @@ def _join_arriving(spark: SparkSession, source: str, out: str, max_files: int |
 
     The lines of every batch are kept as a table below ``out``, so a line that
     comes late still meets all lines before it.  New trips are joined with all
-    fares, and earlier trips with the new fares; each pair forms once.
+    fares, and earlier trips with the new fares; each pair forms once.  Copies
+    within a batch are kept and count once in the join, which brings them together anyway.
     """
     # A null key part matches nothing: such lines are not kept.
     keyed = " and ".join(f"{k} is not null" for k in TRIP_KEY)
@@ -132,10 +133,10 @@ def _join_arriving(spark: SparkSession, source: str, out: str, max_files: int |
 
     def pairs(trips: DataFrame, fares: DataFrame) -> DataFrame:
         return join_trip_fare(trips.where("side = 'trip_data'"), fares.where("side = 'trip_fare'"),
-                              ["trip_time_in_secs"], ["tolls_amount", "total_amount"], distinct=False).select(*JOIN_COLUMNS)
+                              ["trip_time_in_secs"], ["tolls_amount", "total_amount"]).select(*JOIN_COLUMNS)
 
     def join(batch: DataFrame, batch_id: int) -> None:
-        new, earlier = batch.dropDuplicates(["side", *LINE_ID]), None
+        new, earlier = batch, None
         if batch_id:
             earlier = spark.read.parquet(f"{out}/lines").where(F.col("batch_id") < batch_id).select(*batch.columns)
             seen = batch.sparkSession.read.parquet(f"{out}/lines").where(F.col("batch_id") < batch_id)

@@ -73,6 +73,12 @@ def test_position_pairing_equals_key_join_on_aligned_files(spark):
     assert by_key.count() == 58
 
 
+def test_joins_move_each_side_once(spark, sf0001):
+    # Removing copies of a line, numbering and joining all use one distribution by trip key.
+    pairs = regression.trip_fare_join(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert pairs.count("Exchange hashpartitioning") == 2
+
+
 def test_one_driver_three_trips(spark):
     # Made-up ids: one driver and cab with three trips and their three fares.
     rows = [(f"f{i}", i, "M", "H", "V", f"2013-01-01 0{i}:00:00") for i in range(1, 4)]
