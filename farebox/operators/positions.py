@@ -137,7 +137,8 @@ def number_lines_in_file_order(scanned: DataFrame, saved_path: str) -> DataFrame
     order = Window.partitionBy("_path").orderBy("_split").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     splits = splits.withColumn("_offset", F.sum("_n").over(order) - F.col("_n"))
-    return (saved.join(splits, ["_path", "_split"])
+    # One row for each split that was read: sent to every task, so the lines themselves stay where they are.
+    return (saved.join(F.broadcast(splits), ["_path", "_split"])
             .withColumn("line_no", F.col("_offset") + F.col("_id") - F.col("_first") + F.lit(1))
             .withColumn("src_file", F.col("_path"))
             .drop("_path", "_split", "_id", "_n", "_first", "_offset"))

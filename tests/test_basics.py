@@ -44,3 +44,15 @@ def test_scan_and_number_fare_files_in_file_order(spark, scratch):
         assert numbered.schema["total_amount"].dataType.simpleString() == "decimal(10,2)"
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_numbering_leaves_the_lines_where_they_are(spark, scratch):
+    # Made-up lines; without automatic broadcasts a join would deal out both of its sides.
+    spark.range(30).selectExpr("concat('M', id) as medallion").write.text(f"{scratch}/in")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = number_lines_in_file_order(spark.read.text(f"{scratch}/in"), f"{scratch}/saved")
+        assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
+        assert numbered.count() == 30
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
