@@ -18,7 +18,7 @@ from farebox.plans.bootstrap import LittleBootstrap
 from farebox.plans.common import PAIR_ID, joined_pairs, output_folder, regression_pairs
 from farebox.plans.outputs import save_intermediate
 from farebox.schemas import DRIVER_KEY, LINE_ID, TRIP_KEY
-from farebox.sources.tables import fare_lines_typed, trip_lines
+from farebox.sources.tables import lines_by_key, read_table
 
 LOWER, UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -41,24 +41,27 @@ def reconciled_lines(spark: SparkSession, tables_dir: str, trip_cols: Sequence[s
 
     Ids match despite case and padding.  Lines of one key pair up in the order
     of file and line number, so repeated keys never multiply rows.  A key names
-    one cab at one second and holds few lines; lines with a null key part match
-    nothing and skip the shuffle.
+    one cab at one second and holds few lines; the lines of both sides come
+    together by key once.  Lines with a null key part match nothing.
     """
-    def side(lines: DataFrame, prefix: str, *values: str) -> tuple[DataFrame, DataFrame]:
-        rows = lines.select(*cleaned_ids(), "pickup_datetime", *values,
-                            *[F.col(c).alias(f"{prefix}_{c}") for c in LINE_ID])
-        whole = F.lit(True)
-        for part in TRIP_KEY:
-            whole = whole & F.col(part).isNotNull()
-        order = Window.partitionBy(*TRIP_KEY).orderBy(*[f"{prefix}_{c}" for c in LINE_ID])
-        return rows.where(whole).withColumn("_turn", F.row_number().over(order)), rows.where(~whole)
-
-    trips, odd_trips = side(trip_lines(spark, tables_dir), "trip", "trip_time_in_secs", *trip_cols)
-    fares, odd_fares = side(fare_lines_typed(spark, tables_dir).withColumn("net_fare", net_fare()),
-                            "fare", "net_fare")
-    rows = (trips.join(fares, [*TRIP_KEY, "_turn"], "full").drop("_turn")
-            .unionByName(odd_trips, allowMissingColumns=True)
-            .unionByName(odd_fares, allowMissingColumns=True))
+    def side(table: str, prefix: str) -> DataFrame:
+        return read_table(spark, tables_dir, table).withColumns({
+            f"{prefix}_{c}": F.col(c) for c in LINE_ID})
+
+    trips = side("trip_data", "trip").select(*cleaned_ids(), "pickup_datetime", "trip_src_file", "trip_line_no",
+                                             "trip_time_in_secs", *trip_cols)
+    fares = side("trip_fare", "fare").select(*cleaned_ids(), "pickup_datetime", "fare_src_file", "fare_line_no",
+                                             net_fare().alias("net_fare"))
+    lines = trips.unionByName(fares, allowMissingColumns=True)
+    whole = F.lit(True)
+    for part in TRIP_KEY:
+        whole = whole & F.col(part).isNotNull()
+    so_far = Window.partitionBy(*TRIP_KEY).orderBy(*PAIR_ID).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    turn = F.when(F.col("trip_line_no").isNull(), F.count("fare_line_no").over(so_far)).otherwise(F.count("trip_line_no").over(so_far))
+    keyed = lines_by_key(lines.where(whole), TRIP_KEY, PAIR_ID).withColumn("_turn", turn)
+    # A turn has at most one line of each side, so the greatest value is the only one.
+    rows = (keyed.groupBy(*TRIP_KEY, "_turn").agg(*[F.max(c).alias(c) for c in lines.columns if c not in TRIP_KEY])
+            .drop("_turn").unionByName(lines.where(~whole).distinct()))
     status = (F.when(F.col("fare_line_no").isNull(), "trip_only")
               .when(F.col("trip_line_no").isNull(), "fare_only").otherwise("paired"))
     return rows.select(status.alias("status"), *PAIR_ID, *TRIP_KEY, "trip_time_in_secs", "net_fare", *trip_cols)

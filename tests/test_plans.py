@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators.joins import join_trip_fare
 from farebox.operators.positions import zip_files
-from farebox.plans import alignment, deciles, lines, regression
+from farebox.plans import alignment, deciles, lines, regression, trips
 from farebox.schemas import TRIP_KEY
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
@@ -79,6 +79,12 @@ def test_joins_move_each_side_once(spark, sf0001):
     assert pairs.count("Exchange hashpartitioning") == 2
 
 
+def test_lines_are_matched_where_they_came_together(spark, sf0001):
+    # Lines with a whole key move once, those without one apart from them.
+    matched = trips.reconcile_trips_and_fares(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert matched.count("Exchange hashpartitioning") == 2
+
+
 def test_one_driver_three_trips(spark):
     # Made-up ids: one driver and cab with three trips and their three fares.
     rows = [(f"f{i}", i, "M", "H", "V", f"2013-01-01 0{i}:00:00") for i in range(1, 4)]
