@@ -139,6 +139,19 @@ def test_salted_join_equals_plain_join(spark):
 
 
 
+def test_one_line_with_many_partners_is_shared_out(spark):
+    left = spark.createDataFrame([(1, 0)], "k int, lid int")
+    right = spark.createDataFrame([(1, i) for i in range(1000)], "k int, rid int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = salted_join(left, right, ["k"], ["lid"], 20).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sum(r["count"] for r in pairs) == 1000
+    assert max(r["count"] for r in pairs) < 500
+
+
 @settings(max_examples=8, deadline=None)
 @given(a=st.lists(st.integers(0, 3), min_size=1, max_size=40),
        b=st.lists(st.integers(0, 3), min_size=1, max_size=40),
