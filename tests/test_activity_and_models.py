@@ -109,6 +109,21 @@ def test_model_beats_the_line_and_is_saved(spark, sf001, scratch):
     assert found.where("predicted is null or isnan(predicted)").isEmpty()
 
 
+def test_inputs_of_the_forest_are_worked_out_once(spark, scratch):
+    trips = [(60 * i, i / 4, 1, -74.0, 40.7, -73.9, 40.8, 1 + i % 2, "N", "V", at(i % 24), at(i % 24), 3.0 + i / 2) for i in range(80)]
+    names = [*models.MEASURES, "rate_code", "store_and_fwd_flag", "vendor_id", "pickup_datetime", "dropoff_datetime", "y"]
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(code):
+        read.add(1)
+        return code
+    pairs = spark.createDataFrame(trips, names)
+    path = models.train_fare_model(pairs.withColumn("rate_code", counted("rate_code")), f"{scratch}/model")
+    assert read.value == 80
+    assert models.predict_net_fares(pairs, path).where("isnan(predicted) or predicted is null").isEmpty()
+
+
 def test_jobs_on_empty_tables(spark, scratch):
     tables = write_tables(spark, scratch, [])
     for job in (activity.driver_shift_earnings, activity.trips_at_once_by_id, recovery.recover_unmatched_fares,
