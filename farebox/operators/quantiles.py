Deciles of groups: count values once, without joining groups to ranges

Symptom: fare_guide_by_area shuffled 487 MB and read 640 MB of shuffled data for 78 MB of trips and fares.
Evidence: the plan joined all counted values to their group's range and then to its deciles, and a null check that a join pushed below the counts had the values counted twice.
Fix: all groups share one range, each value works out from its running count which deciles it holds, and the guide puts its numbers together by one grouping instead of joins.
Effect: at 1 GB of input CPU 1220 -> 710 s, shuffle 4.18 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.80 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 683 -> 405 MB; at 6 GB of input CPU 3881 -> 3082 s, shuffle 21.65 -> 16.81 GB, spill 0.00 -> 0.03 GB, read 5.37 -> 4.78 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 1496 -> 942 MB; with hot keys, at 1 GB of input CPU 952 -> 706 s, shuffle 3.59 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.75 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 581 -> 436 MB.

@@ -13,10 +13,10 @@ other ranks), so both are written here over the frequency table:
   decile 0 is null when the minimum repeats).
 
 Running counts never use a single-partition window over all distinct values.
-Values map to integer keys (cents for money), the key range of each group is
-cut into at most ``max_buckets`` buckets, the running count is taken over
-bucket totals (at most ``max_buckets`` rows per group), and only the buckets
-that hold a decile are opened, each holding at most ``width`` distinct values.
+Values map to integer keys (cents for money), the key range is cut into at
+most ``max_buckets`` buckets, the running count is taken over bucket totals
+(at most ``max_buckets`` rows per group), and only the buckets that hold a
+decile are opened, each holding at most ``width`` distinct values per group.
 """
 
 from __future__ import annotations
@@ -33,6 +33,9 @@ from farebox.functions import decimal_key
 _ALL = "_all"
 _GRP = "_grp"
 
+#: Keys that a bucket of a group spans at least; a task sorts that many counts at ease.
+GROUP_BUCKET = 65536
+
 
 def value_frequencies(df: DataFrame, value: str, by: Sequence[str] = (),
                       out_value: str = "value", freq: str = "freq") -> DataFrame:
@@ -68,6 +71,7 @@ def cumulative_frequencies(freqs: DataFrame, value: str = "value", freq: str = "
         Window.unboundedPreceding, Window.currentRow)
     out = (bucketed.join(totals.select(*groups, "_bucket", "_lo"), [*groups, "_bucket"])
            .withColumn("cum_freq", (F.col("_lo") + F.sum(freq).over(running)).cast(T.LongType()))
+           .where(F.col(value).isNotNull())
            .select(*groups, value, F.col(freq), "cum_freq"))
     return _ungrouped(out, by, [value, freq, "cum_freq"])
 
@@ -82,54 +86,41 @@ def exact_deciles(freqs: DataFrame, value: str = "value", freq: str = "freq",
     Each decile d reads one 0-based position p(d) of the sorted values:
     ``(2*d*(n-1) + parts) div (2*parts)`` for the rank rule, and
     ``d*(n-1) div parts`` (the last position the cumulative-frequency rule may
-    reach) for the other.  p(d) never decreases with d, so every bucket
-    ``[lo, hi)`` of positions knows from lo, hi and n which deciles it holds;
-    no decile is paired with buckets that do not hold it.
+    reach) for the other.  p(d) never decreases with d, so a bucket, and then
+    a value, that covers the positions ``[lo, hi)`` knows from lo, hi and n
+    which deciles it holds; deciles are never joined to values.
     """
     if rule not in ("rank", "cumfreq"):
         raise ValueError(f"unknown decile rule {rule!r}")
     groups, base = _grouped(freqs.where(F.col(freq) > 0), by)
     bucketed, n = _bucketize(base, groups, value, freq, max_buckets)
-    totals = _bucket_totals(bucketed, groups, value, freq)
-    if isinstance(n, Column):
-        totals = totals.withColumn("_n", n)
-    else:
-        totals = totals.join(n, groups)
-    lo, hi, n1 = F.col("_lo"), F.col("_hi"), F.col("_n") - F.lit(1)
-    P = F.lit(parts).cast(T.LongType())
+    totals = _bucket_totals(bucketed, groups, value, freq).withColumn("_n", n)
+    first, last = _deciles_held(F.col("_lo"), F.col("_hi"), rule, parts)
+    rows = _open_buckets(bucketed, totals.where(first <= last), groups, value, freq)
+    first, last = _deciles_held(F.col("_cum") - F.col(freq), F.col("_cum"), rule, parts)
+    found = rows.where((first <= last) & F.col(value).isNotNull()).withColumn("decile", F.explode(F.sequence(
+        first.cast(T.IntegerType()), last.cast(T.IntegerType()))))
+    answer = F.col(value)
+    if rule == "cumfreq":
+        # The value counts if its running count stays within p + 1, else the one before it.
+        position = F.floor(F.col("decile") * (F.col("_n") - F.lit(1)) / F.lit(parts))
+        answer = F.when(F.col("_cum") <= position + F.lit(1), answer).otherwise(F.col("_before"))
+    return _ungrouped(found.select(*groups, "decile", answer.alias(out)), by, ["decile", out])
+
+
+def _deciles_held(lo: Column, hi: Column, rule: str, parts: int) -> tuple[Column, Column]:
+    """First and last decile whose position lies in ``[lo, hi)`` of ``_n`` sorted values; first > last for none."""
+    n1, P = F.col("_n") - F.lit(1), F.lit(parts).cast(T.LongType())
     if rule == "rank":
         first = _ceil_div(F.lit(2) * P * lo - P, F.lit(2) * n1)
         last = _ceil_div(F.lit(2) * P * hi - P, F.lit(2) * n1) - F.lit(1)
-        position = F.floor((F.lit(2) * F.col("decile") * n1 + P) / (F.lit(2) * P))
     else:
         first = _ceil_div(lo * P, n1)
         last = _ceil_div(hi * P, n1) - F.lit(1)
-        position = F.floor(F.col("decile") * n1 / P)
     # With n = 1 every decile reads position 0.
     first = F.when(n1 == 0, F.when(lo == 0, F.lit(0)).otherwise(F.lit(parts + 1))).otherwise(first)
     last = F.when(n1 == 0, F.lit(parts)).otherwise(last)
-    first, last = F.greatest(first, F.lit(0)), F.least(last, F.lit(parts))
-    hit = (totals.where(first <= last)
-           .select(*groups, "_bucket", "_lo", "_prev_bmax", "_n",
-                   F.explode(F.sequence(first.cast(T.IntegerType()),
-                                        last.cast(T.IntegerType()))).alias("decile"))
-           .withColumn("_p", position.cast(T.LongType())))
-    rows = _open_buckets(bucketed, hit, groups, value, freq)
-    found = rows.join(hit.select(*groups, "_bucket", "decile", "_p", "_prev_bmax"),
-                      [*groups, "_bucket"])
-    if rule == "rank":
-        # The value at position p: the first whose running count passes p.
-        result = (found.where(F.col("_cum") > F.col("_p"))
-                  .groupBy(*groups, "decile").agg(F.min(value).alias(out)))
-    else:
-        # The largest value whose running count stays within p + 1, else the
-        # largest value of the buckets before.
-        within = F.when(F.col("_cum") <= F.col("_p") + F.lit(1), F.col(value))
-        result = (found.groupBy(*groups, "decile", "_prev_bmax")
-                  .agg(F.max(within).alias("_v"))
-                  .select(*groups, "decile", F.greatest("_v", "_prev_bmax").alias(out)))
-    result = result.withColumn("decile", F.col("decile").cast(T.IntegerType()))
-    return _ungrouped(result, by, ["decile", out])
+    return F.greatest(first, F.lit(0)), F.least(last, F.lit(parts))
 
 
 def _ceil_div(a: Column, b: Column) -> Column:
@@ -195,35 +186,27 @@ def _ungrouped(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFra
 
 
 def _bucketize(df: DataFrame, groups: list[str], value: str, freq: str,
-               max_buckets: int) -> tuple[DataFrame, Column | DataFrame]:
-    """Add ``_bucket``: at most ``max_buckets`` equal-width key ranges per group.
+               max_buckets: int) -> tuple[DataFrame, Column]:
+    """Add ``_bucket``: at most ``max_buckets`` equal-width key ranges over all groups.
 
-    Without groups the range and count are scalar subqueries (one row each);
-    with groups they are a per-group table joined on the group key.  Returns
-    the bucketed rows and the count n: a column without groups, else a
-    per-group table.
+    The range comes from a scalar subquery (one row), so no group's rows are
+    joined to its own range.  With groups a bucket is at least
+    :data:`GROUP_BUCKET` keys wide, so most groups have a single one.  Returns the
+    bucketed rows and the count n of a group, to be added to :func:`_bucket_totals`.
     """
     keyed = df.withColumn("_key", decimal_key(value, df.schema[value].dataType))
-
-    def width(lo: Column, hi: Column) -> Column:
-        return F.greatest(F.lit(1), F.ceil((hi - lo + F.lit(1)) / F.lit(max_buckets))).cast(T.LongType())
-    if groups == [_ALL]:
-        stats = keyed.agg(F.min("_key").alias("_kmin"), F.max("_key").alias("_kmax"),
-                          F.sum(freq).cast(T.LongType()).alias("_n"))
-        # One scalar subquery carries all three statistics.
-        one = stats.select(F.struct(F.col("_kmin").alias("kmin"),
-                                    width(F.col("_kmin"), F.col("_kmax")).alias("width"),
-                                    F.col("_n").alias("n"))).scalar()
-        bucketed = keyed.withColumn("_bucket", F.floor((F.col("_key") - one["kmin"]) / one["width"]))
-        return bucketed.drop("_key"), one["n"]
-    stats = keyed.groupBy(*groups).agg(F.min("_key").alias("_kmin"), F.max("_key").alias("_kmax"),
-                                       F.sum(freq).cast(T.LongType()).alias("_n"))
-    stats = stats.select(*groups, "_kmin", "_n",
-                         width(F.col("_kmin"), F.col("_kmax")).alias("_width"))
-    bucketed = (keyed.join(stats.drop("_n"), groups)
-                .withColumn("_bucket", F.floor((F.col("_key") - F.col("_kmin")) / F.col("_width")))
-                .drop("_key", "_kmin", "_width"))
-    return bucketed, stats.select(*groups, "_n")
+    narrowest = 1 if groups == [_ALL] else GROUP_BUCKET
+    width = F.ceil((F.col("_kmax") - F.col("_kmin") + F.lit(1)) / F.lit(max_buckets))
+    stats = keyed.agg(F.min("_key").alias("_kmin"), F.max("_key").alias("_kmax"),
+                      F.sum(freq).cast(T.LongType()).alias("_n"))
+    # One scalar subquery carries all three statistics.
+    one = stats.select(F.struct(F.col("_kmin").alias("kmin"),
+                                F.greatest(F.lit(narrowest), width).cast(T.LongType()).alias("width"),
+                                F.col("_n").alias("n"))).scalar()
+    # Never null: a null check that a join adds would be pushed below the counts, and they would be counted twice.
+    bucket = F.coalesce(F.floor((F.col("_key") - one["kmin"]) / one["width"]), F.lit(0))
+    bucketed = keyed.withColumn("_bucket", bucket).drop("_key")
+    return bucketed, one["n"] if groups == [_ALL] else F.sum("_cnt").over(Window.partitionBy(*groups))
 
 
 def _bucket_totals(bucketed: DataFrame, groups: list[str], value: str, freq: str) -> DataFrame:
@@ -239,10 +222,9 @@ def _bucket_totals(bucketed: DataFrame, groups: list[str], value: str, freq: str
 
 def _open_buckets(bucketed: DataFrame, hit: DataFrame, groups: list[str],
                   value: str, freq: str) -> DataFrame:
-    """Running counts inside the buckets listed in ``hit`` (cum from the bucket's lo)."""
-    wanted = hit.select(*groups, "_bucket", "_lo").distinct()
-    running = Window.partitionBy(*groups, "_bucket").orderBy(value).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return (bucketed.join(wanted, [*groups, "_bucket"])
-            .withColumn("_cum", F.col("_lo") + F.sum(freq).over(running)))
-
+    """The values of the buckets in ``hit`` with their running count ``_cum`` and the value ``_before`` each."""
+    inside = Window.partitionBy(*groups, "_bucket").orderBy(value)
+    running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (bucketed.join(hit.select(*groups, "_bucket", "_lo", "_prev_bmax", "_n"), [*groups, "_bucket"])
+            .withColumn("_cum", F.col("_lo") + F.sum(freq).over(running))
+            .withColumn("_before", F.coalesce(F.lag(value).over(inside), F.col("_prev_bmax"))))

@@ -38,11 +38,15 @@ def fare_guide_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def deciles(value: str, names: dict[int, str]) -> DataFrame:
         found = deciles_of(trips, value, by=list(AREAS)).where(F.col("decile").isin(*names))
-        return found.groupBy(*AREAS).agg(*[F.max(F.when(F.col("decile") == d, F.col("value"))).alias(n) for d, n in names.items()])
-
-    return (trips.groupBy(*AREAS).agg(F.count(F.lit(1)).alias("n"))
-            .join(deciles("net_fare", {1: "low_fare", 5: "usual_fare", 9: "high_fare"}), list(AREAS))
-            .join(deciles("trip_time_in_secs", {5: "usual_time"}), list(AREAS), "left"))
+        return found.select(*AREAS, *[F.when(F.col("decile") == d, F.col("value")).alias(n) for d, n in names.items()])
+
+    # Put together by one grouping: a join would have the trips of each value counted again, without null areas.
+    counted = trips.select(*AREAS, F.lit(1).alias("n"))
+    fares = deciles("net_fare", {1: "low_fare", 5: "usual_fare", 9: "high_fare"})
+    times = deciles("trip_time_in_secs", {5: "usual_time"})
+    found = counted.unionByName(fares, allowMissingColumns=True).unionByName(times, allowMissingColumns=True)
+    return found.groupBy(*AREAS).agg(F.sum("n").alias("n"), *[
+        F.max(c).alias(c) for c in ("low_fare", "usual_fare", "high_fare", "usual_time")])
 
 
 def month_arrival_check(spark: SparkSession, tables_dir: str) -> DataFrame:

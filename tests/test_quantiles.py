@@ -70,6 +70,38 @@ def test_grouped_deciles_keep_null_group(spark):
     assert out[(None, 0)] == 10 and out[(None, 10)] == 20
 
 
+@pytest.mark.parametrize("rule", ["rank", "cumfreq"])
+def test_grouped_deciles_over_many_buckets(spark, rule):
+    # Groups of very unequal size and range, one of a single value and one of a null name.
+    groups = {"wide": [(i * 7919) % 1000003 - 400000 for i in range(900)] + [7] * 300, "narrow": [3, 3, 5, 9], "one": [-70000],
+              None: [10 ** 9, -(10 ** 9), 0, 0]}
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in [*values, None]], "g string, v int")
+    freqs = value_frequencies(df, "v", by=["g"])
+    for buckets in (3, 65536):
+        found = exact_deciles(freqs, by=["g"], rule=rule, max_buckets=buckets).collect()
+        assert len(found) == 11 * len(groups)
+        for g, values in groups.items():
+            assert [v for _, v in sorted((r["decile"], r["value"]) for r in found if r["g"] == g)] == _brute(values, rule)
+
+
+def test_values_of_groups_are_counted_once(spark):
+    # A second join, or a null check on the bucket below the counts, would have them made again.
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "g string, v int")
+    plan = deciles_of(df, "v", by=["g"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and "isnotnull(FLOOR" not in plan
+
+
+def test_counts_without_a_value_take_positions_but_are_no_decile(spark):
+    freqs = spark.createDataFrame([("a", None, 5), ("a", 1, 3), ("a", 2, 3)], "g string, value int, freq bigint")
+    for by in ([], ["g"]):
+        found = exact_deciles(freqs, by=by).select("decile", "value").collect()
+        assert sorted(map(tuple, found)) == [(5, 1), (6, 1), (7, 1), (8, 2), (9, 2), (10, 2)]
+        below = exact_deciles(freqs, by=by, rule="cumfreq").select("decile", "value").collect()
+        assert sorted(map(tuple, below)) == [(5, None), (6, None), (7, 1), (8, 1), (9, 1), (10, 2)]
+        running = cumulative_frequencies(freqs, by=by).select("value", "cum_freq").collect()
+        assert sorted(map(tuple, running)) == [(1, 8), (2, 11)]
+
+
 def test_result_does_not_depend_on_partitioning(spark):
     df = _values(spark, [(i * 31) % 997 for i in range(3000)])
     one = _deciles(df.coalesce(1))
