@@ -8,7 +8,7 @@ file.  Pairing by position is then an equi-join on (pair, row_no).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -114,7 +114,8 @@ def keys_differ(prefix_a: str = "trip_", prefix_b: str = "fare_",
     return F.when(same, 0).otherwise(1).cast(T.IntegerType())
 
 
-def number_lines_in_file_order(scanned: DataFrame, saved_path: str) -> DataFrame:
+def number_lines_in_file_order(scanned: DataFrame, saved_path: str,
+                               name_files: Callable[[DataFrame], DataFrame] = lambda files: files) -> DataFrame:
     """Add ``line_no`` (1-based data line in its file) to rows of a delimited-file scan.
 
     Text scans carry no line numbers, and a DataFrame has no order, so the
@@ -125,6 +126,8 @@ def number_lines_in_file_order(scanned: DataFrame, saved_path: str) -> DataFrame
     count and first id give, with a running sum over splits of a file, the
     line number ``offset + id - first_id + 1``.  Blank lines get no number.
     Returns the saved rows with ``src_file`` (the full file path) and ``line_no``.
+    ``name_files`` may change ``src_file`` and add columns that follow from it; it
+    gets one row for each split, so a name is not worked out again for every line.
     """
     from farebox.sources.sinks import save_intermediate
 
@@ -136,9 +139,10 @@ def number_lines_in_file_order(scanned: DataFrame, saved_path: str) -> DataFrame
                                                   F.min("_id").alias("_first"))
     order = Window.partitionBy("_path").orderBy("_split").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    splits = splits.withColumn("_offset", F.sum("_n").over(order) - F.col("_n"))
+    before = F.sum("_n").over(order) - F.col("_n") - F.col("_first") + F.lit(1)
+    splits = name_files(splits.select("_path", "_split", before.alias("_before"), F.col("_path").alias("src_file")))
+    replaced = [c for c in splits.columns if c not in ("_path", "_split")]
     # One row for each split that was read: sent to every task, so the lines themselves stay where they are.
-    return (saved.join(F.broadcast(splits), ["_path", "_split"])
-            .withColumn("line_no", F.col("_offset") + F.col("_id") - F.col("_first") + F.lit(1))
-            .withColumn("src_file", F.col("_path"))
-            .drop("_path", "_split", "_id", "_n", "_first", "_offset"))
+    return (saved.drop(*replaced).join(F.broadcast(splits), ["_path", "_split"])
+            .withColumn("line_no", F.col("_before") + F.col("_id"))
+            .drop("_path", "_split", "_id", "_before"))

@@ -73,8 +73,8 @@ def load_delivered_files(spark: SparkSession, folder: str, work: str) -> DataFra
     for name, scan in (("delivered_trips", scan_trip_data), ("delivered_fares", scan_trip_fare)):
         scanned = scan(spark, folder, null_text=NO_NULL_TEXT).drop("src_file", "file_month")
         scan_folder = new_folder(f"{work}/{name}_scan")
-        numbered = number_lines_in_file_order(scanned, scan_folder)
-        rows = with_file_month(numbered.withColumn("src_file", path_below(folder, F.col("src_file"))))
+        rows = number_lines_in_file_order(scanned, scan_folder, lambda files: with_file_month(
+            files.withColumn("src_file", path_below(folder, F.col("src_file")))))
         loaded[name] = load_table(rows.select("src_file", F.col("line_no").alias("row_no"), "file_month", *scanned.columns),
                                   name, f"{work}/{name}", partition_by=["file_month"])
         remove_folder(spark, scan_folder)

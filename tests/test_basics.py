@@ -46,6 +46,20 @@ def test_scan_and_number_fare_files_in_file_order(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_files_are_named_once_for_each_split(spark, scratch):
+    # Made-up lines.
+    spark.range(30).selectExpr("concat('M', id) as medallion").coalesce(2).write.text(f"{scratch}/in")
+    numbered = number_lines_in_file_order(
+        spark.read.text(f"{scratch}/in"), f"{scratch}/saved",
+        lambda files: files.withColumns({"src_file": F.substring_index("src_file", "/", -1), "length": F.length("src_file")}))
+    rows = numbered.collect()
+    assert {r["src_file"] for r in rows} == {f for f in os.listdir(f"{scratch}/in") if f.startswith("part-")}
+    assert all(r["length"] > len(r["src_file"]) for r in rows)
+    assert sorted(r["line_no"] for r in rows) == sorted([*range(1, 16)] * 2)
+    above_the_join = numbered._jdf.queryExecution().optimizedPlan().toString().partition("Join")[0]
+    assert "substring_index(" not in above_the_join
+
+
 def test_numbering_leaves_the_lines_where_they_are(spark, scratch):
     # Made-up lines; without automatic broadcasts a join would deal out both of its sides.
     spark.range(30).selectExpr("concat('M', id) as medallion").write.text(f"{scratch}/in")
